@@ -46,3 +46,44 @@ def build_forecast_wide(spark: SparkSession, base: str) -> DataFrame:
 def build_star_activity_wide(spark: SparkSession, base: str) -> DataFrame:
     wide = feeds.star_activity_wide(star_activity(spark, base))
     return publish_table(wide, MARTS, "star_activity_wide")
+
+
+def forecast_feed_build(spark: SparkSession, base: str, low: int = 1, high: int = 40) -> DataFrame:
+    """Flat forecast, checked; then the wide table, checked and published only if clean.
+
+    ``low``/``high`` bound the flat forecast's row count (a single fetch holds
+    up to 40 slots). Returns the fifteen-row check report.
+    """
+    from quarry.jobs.builds import Step, gated_build
+    from quarry.jobs.quality import forecast_checks
+
+    raw = read_table(spark, base, "forecasts")
+    steps = [
+        Step("flatten_forecast", (), lambda built: feeds.flatten_forecast(raw)),
+        Step("forecast_wide", ("flatten_forecast",),
+             lambda built: feeds.forecast_wide(built["flatten_forecast"]), store=(MARTS, "forecast_wide")),
+    ]
+    return gated_build(spark, steps, forecast_checks(low, high))
+
+
+def star_feed_build(spark: SparkSession, base: str, low: int = 1, high: int = 100) -> DataFrame:
+    """Flat stars and branches, star activity and its wide table, each gated on its checks.
+
+    ``low``/``high`` bound the number of star rows. Returns the nineteen-row
+    check report; the wide table is published only when all its checks pass.
+    """
+    from quarry.jobs.builds import Step, gated_build
+    from quarry.jobs.quality import star_checks
+
+    stars = read_table(spark, base, "stargazers")
+    branches = read_table(spark, base, "branches")
+    steps = [
+        Step("flatten_stars", (), lambda built: feeds.flatten_stars(stars)),
+        Step("flatten_branches", (), lambda built: feeds.flatten_branches(branches)),
+        Step("star_activity", ("flatten_stars", "flatten_branches"),
+             lambda built: feeds.star_activity(built["flatten_stars"], built["flatten_branches"])),
+        Step("star_activity_wide", ("star_activity",),
+             lambda built: feeds.star_activity_wide(built["star_activity"]),
+             store=(MARTS, "star_activity_wide")),
+    ]
+    return gated_build(spark, steps, star_checks(low, high))
