@@ -15,7 +15,9 @@ same marts and report as an uninterrupted run.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,10 +57,15 @@ def _read_progress(spark: SparkSession) -> list:
         return []
 
 
+_RECORD_LOCK = threading.Lock()
+
+
 def _record(spark: SparkSession, run_id: str, base: str, step: str) -> None:
+    """Append one finished step to the progress log (appends are serialised)."""
     row = [(run_id, base, step, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-    spark.createDataFrame(row, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(
-        _progress_location(spark))
+    with _RECORD_LOCK:
+        spark.createDataFrame(row, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(
+            _progress_location(spark))
 
 
 def _open_run(spark: SparkSession, base: str) -> tuple[str | None, set[str]]:
@@ -102,12 +109,20 @@ def refresh_shop_warehouse(spark: SparkSession, base: str, resume: bool = False,
         counts = reports.table_row_counts({name: read_table(spark, base, name) for name in SHOP_TABLES})
         publish_table(counts, MARTS, "load_row_counts")
         _record(spark, run_id, base, "load")
-    for name, build in MART_BUILDERS.items():
-        if name in finished or (steps is not None and name not in steps):
-            continue
-        build(spark, base)
+    todo = [name for name in MART_BUILDERS
+            if name not in finished and (steps is None or name in steps)]
+
+    def build(name: str) -> str:
+        MART_BUILDERS[name](spark, base)
         _record(spark, run_id, base, name)
-    if steps is not None and not set(MART_BUILDERS) <= set(steps) | finished:
+        return name
+
+    # The marts read only raw tables, so they are independent Spark jobs and
+    # are submitted together; the scheduler shares the executors among them.
+    with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
+        for done in pool.map(build, todo):
+            finished = finished | {done}
+    if not set(MART_BUILDERS) <= finished:
         return None
     result = None
     if check:

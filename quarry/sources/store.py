@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quarry.session import warehouse_root
 
@@ -25,11 +26,18 @@ def table_location(spark: SparkSession, namespace: str, name: str, root: str | N
     return os.path.join(root or warehouse_root(spark), namespace, name)
 
 
-def register_table(spark: SparkSession, namespace: str, name: str, location: str) -> None:
-    """Point the catalog entry ``namespace.name`` at the Parquet folder ``location``."""
+def register_table(spark: SparkSession, namespace: str, name: str, location: str,
+                   schema: StructType | None = None, partition_by: list[str] | None = None) -> None:
+    """Point the catalog entry ``namespace.name`` at the Parquet folder ``location``.
+
+    Passing the schema spares the catalog a pass over the files' footers.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
-    spark.catalog.createTable(f"{namespace}.{name}", path=location, source="parquet")
+    if schema is None or partition_by:
+        spark.catalog.createTable(f"{namespace}.{name}", path=location, source="parquet")
+    else:
+        spark.catalog.createTable(f"{namespace}.{name}", path=location, source="parquet", schema=schema)
 
 
 def publish_table(df: DataFrame, namespace: str, name: str, root: str | None = None,
@@ -46,8 +54,9 @@ def publish_table(df: DataFrame, namespace: str, name: str, root: str | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
-    register_table(spark, namespace, name, location)
-    return spark.read.parquet(location).select(*df.columns)
+    register_table(spark, namespace, name, location, df.schema, partition_by)
+    return spark.read.schema(df.schema).parquet(location).select(*df.columns) if not partition_by else \
+        spark.read.parquet(location).select(*df.columns)
 
 
 def read_published(spark: SparkSession, namespace: str, name: str, root: str | None = None) -> DataFrame:
