@@ -97,3 +97,7 @@ def table_row_counts(spark: SparkSession, base: str) -> DataFrame:
 def channel_performance_approx(spark: SparkSession, base: str) -> DataFrame:
     return reports.channel_performance_approx(shop.clean_sessions(read_table(spark, base, "website_sessions")),
                                               read_table(spark, base, "shop_orders"))
+
+
+def pageview_surrogate_key(spark: SparkSession, base: str) -> DataFrame:
+    return reports.pageview_sequence(read_table(spark, base, "website_pageviews"))

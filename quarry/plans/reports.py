@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import DEFAULT_SOURCE, as_decimal, percent, rounded_ratio
+from quarry.operators.keys import dense_key
 from quarry.plans import shop
 
 
@@ -244,3 +245,17 @@ def channel_performance_approx(staged_sessions: DataFrame, orders: DataFrame, rs
                    F.coalesce(F.sum(F.col("price_usd") - F.col("cogs_usd")),
                               F.lit(0).cast("decimal(17,2)")).alias("margin")))
     return shop.channel_ratios(totals)
+
+
+def pageview_sequence(pageviews: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Number every pageview 1..N by time, ties broken by pageview id.
+
+    The ordering is total (the id is unique), so the numbering is fully
+    determined and independent of partitioning. Rows are range-partitioned on
+    (time, id) and numbered per partition plus per-partition offsets; since
+    the range key is unique, a burst of pageviews at one instant (a crawler)
+    still splits evenly across partitions.
+    """
+    columns = ["website_pageview_id", "created_at", "website_session_id", "pageview_url"]
+    return dense_key(pageviews.select(*columns), "pageview_seq",
+                     order_by=["created_at", "website_pageview_id"], partitions=partitions)

@@ -27,6 +27,7 @@ QUERIES = {
     "repository_star_trend": jobs.repository_star_trend,
     "orphan_keys_report": jobs.orphan_keys_report,
     "table_row_counts": jobs.table_row_counts,
+    "pageview_surrogate_key": jobs.pageview_surrogate_key,
     "forecast_time_key_repeats": quality.forecast_time_key_repeats,
     "stars_without_login": quality.stars_without_login,
     "sessions_with_unknown_device": quality.sessions_with_unknown_device,
@@ -78,3 +79,13 @@ def test_approximate_channel_table_is_close(spark, data_dir, scale):
         assert (est["avg_order_value"] is None) == (est["orders"] == 0)
         close += all(abs(est[c] - row[c]) <= 0.05 * row[c] for c in ("sessions", "orders"))
     assert close >= 0.95 * len(exact)
+
+
+def test_pageview_sequence_does_not_depend_on_partitioning(spark, data_dir):
+    from quarry.plans import reports
+    from quarry.sources.tables import read_table
+    pageviews = read_table(spark, os.path.join(data_dir, "odd"), "website_pageviews")
+    runs = [reports.pageview_sequence(pageviews.repartition(n), partitions=p) for n, p in ((3, 2), (11, 7))]
+    first, second = ({r["website_pageview_id"]: r["pageview_seq"] for r in run.collect()} for run in runs)
+    assert first == second
+    assert sorted(first.values()) == list(range(1, len(first) + 1))
