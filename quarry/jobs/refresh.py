@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import threading
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -95,22 +96,31 @@ def shop_models(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def refresh_shop_warehouse(spark: SparkSession, base: str, resume: bool = False,
-                           steps: list[str] | None = None, check: bool = True) -> DataFrame | None:
+                           steps: list[str] | None = None, check: bool = True,
+                           extract: Callable[[], object] | None = None,
+                           transform: bool = True) -> DataFrame | None:
     """Refresh the shop warehouse from the raw tables at ``base``; return the check report.
 
-    ``steps`` limits the run to some of the marts (the run then stays open
-    and a later ``resume=True`` run completes it). ``check=False`` skips the
-    check stage. The report has one row per check: model, check_name,
-    column_name, failures and passed.
+    Stages run in order and an exception stops the ones after it:
+    ``extract`` (optional) lands fresh raw tables at ``base``, for example a
+    JDBC snapshot; the load is verified by counting the raw tables;
+    ``transform`` publishes the staging views and the four marts; ``check``
+    runs the twenty shop checks. ``steps`` limits the run to some of the
+    marts (the run then stays open and a later ``resume=True`` run completes
+    it). The report has one row per check: model, check_name, column_name,
+    failures and passed.
     """
     run_id, finished = _open_run(spark, base) if resume else (None, set())
     run_id = run_id or uuid.uuid4().hex
+    if extract is not None and "extract" not in finished:
+        extract()
+        _record(spark, run_id, base, "extract")
     if "load" not in finished:
         counts = reports.table_row_counts({name: read_table(spark, base, name) for name in SHOP_TABLES})
         publish_table(counts, MARTS, "load_row_counts")
         _record(spark, run_id, base, "load")
     todo = [name for name in MART_BUILDERS
-            if name not in finished and (steps is None or name in steps)]
+            if transform and name not in finished and (steps is None or name in steps)]
 
     def build(name: str) -> str:
         MART_BUILDERS[name](spark, base)
@@ -122,7 +132,7 @@ def refresh_shop_warehouse(spark: SparkSession, base: str, resume: bool = False,
     with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
         for done in pool.map(build, todo):
             finished = finished | {done}
-    if not set(MART_BUILDERS) <= finished:
+    if transform and not set(MART_BUILDERS) <= finished:
         return None
     result = None
     if check:
