@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.checks import Check, check_report
 from quarry.session import new_run_folder
-from quarry.sources.store import publish_table
+from quarry.sources.store import publish_table, remove_own_folder
 
 STATUS_SCHEMA = "model string, check_name string, column_name string, status string, failures bigint"
 
@@ -42,14 +42,6 @@ class Step:
     store: tuple[str, str] | None = None
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created (a staging copy), on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)
-
-
 def gated_build(spark: SparkSession, steps: list[Step], checks: list[Check]) -> DataFrame:
     """Build ``steps`` in order, checking each before its consumers read it.
 

@@ -1,9 +1,9 @@
 """Dashboard and report jobs over the raw tables under a base location.
 
 The filtered cards use the dashboard's saved filter: the first half of 2025
-and the two search-engine sources. Channel and daily cards read the stored
-marts, as the dashboard does; the marts are rebuilt first so a card never
-reads a table older than the raw data it is asked about.
+and the two search-engine sources. Channel and daily cards are computed from
+the mart models over the raw tables, so a card never reads a stored table
+older than the raw data it is asked about and never rewrites one.
 """
 
 from __future__ import annotations
@@ -49,17 +49,26 @@ def revenue_by_product(spark: SparkSession, base: str) -> DataFrame:
     return reports.revenue_by_product(read_table(spark, base, "shop_orders"), read_table(spark, base, "products"))
 
 
+def _channel_table(spark: SparkSession, base: str) -> DataFrame:
+    return shop.channel_totals(shop.clean_sessions(read_table(spark, base, "website_sessions")),
+                               read_table(spark, base, "shop_orders"))
+
+
 def channel_conversion(spark: SparkSession, base: str) -> DataFrame:
-    return reports.channel_conversion(shop_jobs.build_channel_performance(spark, base))
+    return reports.channel_conversion(_channel_table(spark, base))
 
 
 def channel_conversion_filtered(spark: SparkSession, base: str) -> DataFrame:
-    return reports.channel_conversion(shop_jobs.build_channel_performance(spark, base),
+    return reports.channel_conversion(_channel_table(spark, base),
                                       DASHBOARD_START, DASHBOARD_END, DASHBOARD_SOURCES)
 
 
 def daily_trend(spark: SparkSession, base: str) -> DataFrame:
-    return reports.daily_trend(shop_jobs.build_daily_sales(spark, base), DASHBOARD_START, DASHBOARD_END)
+    daily = shop.daily_sales_from_totals(
+        shop.daily_session_counts(read_table(spark, base, "website_sessions")),
+        shop.daily_order_totals(read_table(spark, base, "shop_orders")),
+        shop.daily_refund_totals(read_table(spark, base, "order_item_refunds")))
+    return reports.daily_trend(daily, DASHBOARD_START, DASHBOARD_END)
 
 
 def daily_trend_by_source(spark: SparkSession, base: str) -> DataFrame:

@@ -18,7 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quarry.functions.columns import as_decimal, percent
 from quarry.operators.merge import merge_into
+from quarry.session import new_run_folder
+from quarry.sources.store import remove_own_folder
 from quarry.plans import feeds, shop
 from quarry.schemas import FORECASTS, ORDER_ITEM_REFUNDS, SHOP_ORDERS, STARGAZERS, WEBSITE_PAGEVIEWS, WEBSITE_SESSIONS
 
@@ -114,20 +117,20 @@ def _facts(sessions: DataFrame, orders: DataFrame, refunds: DataFrame) -> DataFr
 
 
 def _daily_rows(totals: DataFrame) -> DataFrame:
-    """Daily-sales rows from per-date running totals; dates without a session are held back."""
-    totals = totals.select(
+    """Daily-sales rows (plus their month) from per-date totals; dates without a session are held back."""
+    revenue = F.col("revenue").cast("decimal(16,2)")
+    refund_amount = F.col("refund_amount").cast("decimal(16,2)")
+    return totals.where(F.col("total_sessions") > 0).select(
         "date", "total_sessions", "total_orders", "items_sold",
-        *[F.col(c).cast("decimal(16,2)").alias(c) for c in ("revenue", "cogs")],
-        F.col("margin").cast("decimal(17,2)").alias("margin"), "total_refunds",
-        F.col("refund_amount").cast("decimal(16,2)").alias("refund_amount"))
-    days = totals.where(F.col("total_sessions") > 0).select("date", "total_sessions")
-    orders = totals.select("date", "total_orders", "items_sold", "revenue", "cogs", "margin")
-    refunds = totals.select("date", "total_refunds", "refund_amount")
-    return shop.daily_sales_from_totals(days, orders, refunds)
-
-
-def _month(df: DataFrame) -> DataFrame:
-    return df.withColumn("month", F.trunc("date", "month"))
+        percent(as_decimal("total_orders"), as_decimal("total_sessions")).alias("conversion_rate"),
+        revenue.alias("revenue"),
+        F.col("cogs").cast("decimal(16,2)").alias("cogs"),
+        F.col("margin").cast("decimal(17,2)").alias("margin"),
+        "total_refunds",
+        refund_amount.alias("refund_amount"),
+        (revenue - refund_amount).alias("net_revenue"),
+        F.trunc("date", "month").alias("month"),
+    )
 
 
 def daily_sales_stream(spark: SparkSession, sessions_source: str, orders_source: str, refunds_source: str,
@@ -147,8 +150,14 @@ def daily_sales_stream(spark: SparkSession, sessions_source: str, orders_source:
     totals = facts.groupBy("date").agg(*[F.sum(c).alias(c) for c in _FACT_COLUMNS[1:]])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = _month(_daily_rows(batch))
-        merge_into(batch.sparkSession, target, changed, "date", "month")
+        # The micro-batch is evaluated exactly once, into a staging folder;
+        # the merge then reads that copy instead of re-running the stateful
+        # aggregation behind ``batch``.
+        session = batch.sparkSession
+        staging = new_run_folder(session, f"daily-sales-batch-{batch_id}")
+        _daily_rows(batch).write.parquet(staging)
+        merge_into(session, target, session.read.parquet(staging), "date", "month")
+        remove_own_folder(session, staging)
 
     run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
