@@ -187,8 +187,7 @@ def daily_sales(sessions: DataFrame, orders: DataFrame, refunds: DataFrame) -> D
     the joins are over a few thousand rows whatever the input size.
     """
     return daily_sales_from_totals(
-        daily_session_counts(sessions), daily_order_totals(orders), daily_refund_totals(refunds),
-    ).orderBy("date")
+        daily_session_counts(sessions), daily_order_totals(orders), daily_refund_totals(refunds))
 
 
 # --- channel performance ---------------------------------------------------------
@@ -242,8 +241,7 @@ def channel_performance(staged_sessions: DataFrame, orders: DataFrame) -> DataFr
     ``staged_sessions`` is the output of :func:`clean_sessions`. A group with
     no orders has zero revenue and a NULL average order value.
     """
-    return (channel_ratios(channel_totals(staged_sessions, orders))
-            .orderBy(F.col("session_month").desc(), F.col("revenue").desc()))
+    return channel_ratios(channel_totals(staged_sessions, orders))
 
 
 # --- product performance ---------------------------------------------------------
@@ -287,8 +285,25 @@ def product_performance(items: DataFrame, products: DataFrame, refunds: DataFram
                 _zero("refund_count", "bigint").alias("refund_count"),
                 _zero("refund_amount", "decimal(16,2)").alias("refund_amount"),
                 percent(as_decimal(_zero("refund_count", "bigint")), as_decimal("units_sold"))
-                .alias("refund_rate"))
-            .orderBy(F.col("revenue").desc()))
+                .alias("refund_rate")))
+
+
+# --- presentation order ---------------------------------------------------------
+
+#: How each mart is shown: stored Parquet keeps no row order, so the order is
+#: applied when rows are presented, not when they are written.
+DISPLAY_ORDER = {
+    "daily_sales": (("date", "asc"),),
+    "channel_performance": (("session_month", "desc"), ("revenue", "desc")),
+    "product_performance": (("revenue", "desc"),),
+}
+
+
+def display_order(df: DataFrame, mart: str) -> DataFrame:
+    """``df`` sorted the way the mart is presented (ties keep no particular order)."""
+    keys = [F.col(c).asc_nulls_last() if how == "asc" else F.col(c).desc_nulls_last()
+            for c, how in DISPLAY_ORDER[mart]]
+    return df.orderBy(*keys)
 
 
 # --- wide order table ------------------------------------------------------------

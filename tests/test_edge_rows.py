@@ -50,7 +50,8 @@ def shop_rows(spark):
 
 def test_daily_sales_keeps_session_days_only(shop_rows):
     r = shop_rows
-    rows = [tuple(x) for x in shop.daily_sales(r["sessions"], r["orders"], r["refunds"]).collect()]
+    rows = [tuple(x) for x in shop.display_order(
+        shop.daily_sales(r["sessions"], r["orders"], r["refunds"]), "daily_sales").collect()]
     assert rows == [
         (dt.date(2024, 1, 7), 3, 0, 0, 0.0, D("0.00"), D("0.00"), D("0.00"), 0, D("0.00"), D("0.00")),
         (dt.date(2024, 1, 8), 1, 2, 3, 200.0, D("150.00"), D("60.00"), D("90.00"), 0, D("0.00"), D("150.00")),
@@ -60,7 +61,8 @@ def test_daily_sales_keeps_session_days_only(shop_rows):
 
 def test_channel_performance_credits_session_month(shop_rows):
     r = shop_rows
-    rows = [tuple(x) for x in shop.channel_performance(shop.clean_sessions(r["sessions"]), r["orders"]).collect()]
+    rows = [tuple(x) for x in shop.display_order(
+        shop.channel_performance(shop.clean_sessions(r["sessions"]), r["orders"]), "channel_performance").collect()]
     assert rows == [
         (dt.date(2024, 2, 1), "", "none", "tablet", 1, 0, 0.0, D("0.00"), D("0.00"), 0.0, None),
         (dt.date(2024, 1, 1), "gsearch", "brand", "desktop", 3, 1, 33.33, D("100.00"), D("60.00"), 33.33, 100.0),
@@ -70,7 +72,8 @@ def test_channel_performance_credits_session_month(shop_rows):
 
 def test_product_performance_matches_refunds_by_item(shop_rows):
     r = shop_rows
-    rows = [tuple(x) for x in shop.product_performance(r["items"], r["products"], r["refunds"]).collect()]
+    rows = [tuple(x) for x in shop.display_order(
+        shop.product_performance(r["items"], r["products"], r["refunds"]), "product_performance").collect()]
     assert rows == [
         (2, "Panda", 2, 2, 1, 1, D("90.00"), D("35.00"), D("55.00"), 61.11, 1, D("40.00"), 50.0),
         (1, "Bear", 1, 1, 1, 0, D("60.00"), D("25.00"), D("35.00"), 58.33, 1, D("10.00"), 100.0),
