@@ -6,16 +6,15 @@ twenty shop checks and return their report. Each stage runs only if the one
 before it finished; an exception stops the run. Every mart is a full
 overwrite, so a second run over unchanged input leaves the same tables.
 
-Progress is recorded per finished step in a small log table next to the
-marts. A run started with ``resume=True`` after an interrupted run skips
+Progress is recorded per finished step as an empty marker file under the
+marts' folder (one folder per run and base location). A run started with ``resume=True`` after an interrupted run skips
 the steps that run already finished and completes the rest, ending with the
 same marts and report as an uninterrupted run.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import threading
+import hashlib
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -23,7 +22,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from quarry.jobs import shop as shop_jobs
 from quarry.jobs.quality import SHOP_CHECKS
@@ -31,7 +29,7 @@ from quarry.operators.checks import check_report
 from quarry.operators.contracts import flag_violations, split_clean, violation_report
 from quarry.plans import reports
 from quarry.schemas import SHOP_CONTRACTS, SHOP_TABLES
-from quarry.sources.store import publish_table, read_published, table_location
+from quarry.sources.store import list_markers, publish_table, read_published, table_location, touch_marker
 from quarry.sources.tables import read_table
 
 MARTS = shop_jobs.MARTS
@@ -44,45 +42,35 @@ MART_BUILDERS = {
     "orders_enriched": shop_jobs.build_orders_enriched,
 }
 
-PROGRESS_SCHEMA = "run_id string, base string, step string, finished_at timestamp_ntz"
-
-
-def _progress_location(spark: SparkSession) -> str:
-    return table_location(spark, MARTS, "_refresh_progress")
-
-
-def _read_progress(spark: SparkSession) -> list:
-    try:
-        return spark.read.schema(PROGRESS_SCHEMA).parquet(_progress_location(spark)).collect()
-    except AnalysisException:
-        return []
-
-
-_RECORD_LOCK = threading.Lock()
+def _progress_folder(spark: SparkSession, base: str) -> str:
+    digest = hashlib.sha256(base.encode()).hexdigest()[:16]
+    return table_location(spark, MARTS, f"_refresh_progress/{digest}")
 
 
 def _record(spark: SparkSession, run_id: str, base: str, step: str) -> None:
-    """Append one finished step to the progress log (appends are serialised)."""
-    row = [(run_id, base, step, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-    with _RECORD_LOCK:
-        spark.createDataFrame(row, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(
-            _progress_location(spark))
+    """Mark one step of a run finished: an empty marker file ``<run>/<step>``."""
+    touch_marker(spark, f"{_progress_folder(spark, base)}/{run_id}/{step}")
 
 
 def _open_run(spark: SparkSession, base: str) -> tuple[str | None, set[str]]:
-    """The latest unfinished run over ``base`` and the steps it finished."""
-    rows = [r for r in _read_progress(spark) if r["base"] == base]
-    if not rows:
+    """The latest run over ``base`` and the steps it finished, unless it finished entirely."""
+    folder = _progress_folder(spark, base)
+    runs = list_markers(spark, folder)
+    if not runs:
         return None, set()
-    latest = max(rows, key=lambda r: r["finished_at"])
-    steps = {r["step"] for r in rows if r["run_id"] == latest["run_id"]}
+    latest = max(runs, key=lambda r: r[1])[0]
+    steps = {name for name, _ in list_markers(spark, f"{folder}/{latest}")}
     if "done" in steps:
         return None, set()
-    return latest["run_id"], steps
+    return latest, steps
+
 
+def shop_models(spark: SparkSession, base: str, marts: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The five staging views and the four stored marts, by model name.
 
-def shop_models(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """The five staging views and the four stored marts, by model name."""
+    ``marts`` holds stored marts already at hand (as returned when they were
+    published); the others are read from their published location.
+    """
     models = {
         "clean_sessions": shop_jobs.staged_sessions(spark, base),
         "clean_orders": shop_jobs.staged_orders(spark, base),
@@ -91,7 +79,8 @@ def shop_models(spark: SparkSession, base: str) -> dict[str, DataFrame]:
         "clean_refunds": shop_jobs.staged_refunds(spark, base),
     }
     for name in MART_BUILDERS:
-        models[name] = read_published(spark, MARTS, name)
+        at_hand = (marts or {}).get(name)
+        models[name] = at_hand if at_hand is not None else read_published(spark, MARTS, name)
     return models
 
 
@@ -122,8 +111,10 @@ def refresh_shop_warehouse(spark: SparkSession, base: str, resume: bool = False,
     todo = [name for name in MART_BUILDERS
             if transform and name not in finished and (steps is None or name in steps)]
 
+    built: dict[str, DataFrame] = {}
+
     def build(name: str) -> str:
-        MART_BUILDERS[name](spark, base)
+        built[name] = MART_BUILDERS[name](spark, base)
         _record(spark, run_id, base, name)
         return name
 
@@ -136,7 +127,7 @@ def refresh_shop_warehouse(spark: SparkSession, base: str, resume: bool = False,
         return None
     result = None
     if check:
-        report = check_report(shop_models(spark, base), SHOP_CHECKS)
+        report = check_report(shop_models(spark, base, built), SHOP_CHECKS)
         result = publish_table(report.withColumn("passed", F.col("failures") == 0), MARTS, "check_report")
     _record(spark, run_id, base, "done")
     return result

@@ -160,29 +160,52 @@ def _labelled(df: DataFrame, check: Check, failures: Column) -> DataFrame:
                      failures.cast("bigint").alias("failures"))
 
 
+def _entry(check: Check, failures: Column) -> Column:
+    return F.struct(F.lit(check.model).alias("model"), F.lit(check.kind).alias("check_name"),
+                    F.lit(check.column_name).alias("column_name"), failures.cast("bigint").alias("failures"))
+
+
 def model_failures(model: DataFrame, checks: list[Check], parents: dict[str, DataFrame]) -> list[DataFrame]:
-    """One single-row DataFrame per check of one model, with its failure count."""
+    """DataFrames of (model, check_name, column_name, failures) covering every check of one model.
+
+    The row-level checks, the row count and the model's first uniqueness
+    check share one pass: rows are counted per value of the unique column
+    (with the row-level violations counted alongside, map-side before the
+    shuffle), and one more aggregate sums those counts and counts the values
+    held more than once. Further uniqueness checks are grouped counts of
+    their own, and relationships anti joins.
+    """
     parts: list[DataFrame] = []
     folded = [c for c in checks if c.kind == "row_count" or _row_condition(c) is not None]
-    if folded:
-        aggs = []
-        for i, check in enumerate(folded):
-            if check.kind == "row_count":
-                aggs.append(F.count("*").alias(f"c{i}"))
-            else:
-                aggs.append(F.count_if(_row_condition(check)).alias(f"c{i}"))
-        row = model.agg(*aggs)
+    uniques = [c for c in checks if c.kind == "unique"]
+    fused = uniques[0] if uniques else None
+    row_level = [(i, c) for i, c in enumerate(folded) if c.kind != "row_count"]
+    if fused is not None:
+        key = F.col(fused.column)
+        per_key = model.groupBy(key.alias("__key")).agg(
+            F.count("*").alias("__n"), *[F.count_if(_row_condition(c)).alias(f"c{i}") for i, c in row_level])
+        totals = [F.coalesce(F.sum(f"c{i}"), F.lit(0)).alias(f"c{i}") for i, _ in row_level]
+        row = per_key.agg(*totals, F.coalesce(F.sum("__n"), F.lit(0)).alias("__rows"),
+                          F.count_if(F.col("__key").isNotNull() & (F.col("__n") > 1)).alias("__repeated"))
+    elif folded:
+        row = model.agg(*[F.count_if(_row_condition(c)).alias(f"c{i}") for i, c in row_level],
+                        F.count("*").alias("__rows"))
+    if fused is not None or folded:
+        entries = []
         for i, check in enumerate(folded):
             value = F.col(f"c{i}")
             if check.kind == "row_count":
                 low, high = check.params
-                value = F.when((value < low) | (value > high), 1).otherwise(0)
-            parts.append(_labelled(row, check, value))
+                value = F.when((F.col("__rows") < low) | (F.col("__rows") > high), 1).otherwise(0)
+            entries.append(_entry(check, value))
+        if fused is not None:
+            entries.append(_entry(fused, F.col("__repeated")))
+        parts.append(row.select(F.inline(F.array(*entries))))
+    for check in uniques[1:]:
+        repeated = unique_violations(model, check.column).agg(F.count("*").alias("n"))
+        parts.append(_labelled(repeated, check, F.col("n")))
     for check in checks:
-        if check.kind == "unique":
-            repeated = unique_violations(model, check.column).agg(F.count("*").alias("n"))
-            parts.append(_labelled(repeated, check, F.col("n")))
-        elif check.kind == "relationship":
+        if check.kind == "relationship":
             parent_model, parent_column = check.params
             orphans = relationship_violations(model, check.column, parents[parent_model], parent_column)
             parts.append(_labelled(orphans.agg(F.count("*").alias("n")), check, F.col("n")))

@@ -59,13 +59,30 @@ def publish_table(df: DataFrame, namespace: str, name: str, root: str | None = N
         spark.read.parquet(location).select(*df.columns)
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (a staging copy), on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     fs.delete(hadoop_path, True)
 
 
+def touch_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (and its parent folders) at ``path``."""
+    fs, hadoop_path = _file_system(spark, path)
+    fs.create(hadoop_path, True).close()
+
+
+def list_markers(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """(name, modification time in ms) of the entries of ``folder``; empty when it is missing."""
+    fs, hadoop_path = _file_system(spark, folder)
+    if not fs.exists(hadoop_path):
+        return []
+    return [(status.getPath().getName(), status.getModificationTime()) for status in fs.listStatus(hadoop_path)]
+
+
 def read_published(spark: SparkSession, namespace: str, name: str, root: str | None = None) -> DataFrame:
     return spark.read.parquet(table_location(spark, namespace, name, root))
