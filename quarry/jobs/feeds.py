@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.jobs.builds import Step, gated_build
+from quarry.jobs.suites import forecast_checks, star_checks
 from quarry.plans import feeds
 from quarry.sources.store import publish_table, publish_view
 from quarry.sources.tables import read_table
@@ -54,9 +56,6 @@ def forecast_feed_build(spark: SparkSession, base: str, low: int = 1, high: int
     ``low``/``high`` bound the flat forecast's row count (a single fetch holds
     up to 40 slots). Returns the fifteen-row check report.
     """
-    from quarry.jobs.builds import Step, gated_build
-    from quarry.jobs.quality import forecast_checks
-
     raw = read_table(spark, base, "forecasts")
     steps = [
         Step("flatten_forecast", (), lambda built: feeds.flatten_forecast(raw)),
@@ -72,9 +71,6 @@ def star_feed_build(spark: SparkSession, base: str, low: int = 1, high: int = 10
     ``low``/``high`` bound the number of star rows. Returns the nineteen-row
     check report; the wide table is published only when all its checks pass.
     """
-    from quarry.jobs.builds import Step, gated_build
-    from quarry.jobs.quality import star_checks
-
     stars = read_table(spark, base, "stargazers")
     branches = read_table(spark, base, "branches")
     steps = [

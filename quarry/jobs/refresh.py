@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.jobs import shop as shop_jobs
-from quarry.jobs.quality import SHOP_CHECKS
+from quarry.jobs.suites import SHOP_CHECKS
 from quarry.operators.checks import check_report
 from quarry.operators.contracts import flag_violations, split_clean, violation_report
 from quarry.plans import reports

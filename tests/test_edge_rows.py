@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.jobs.quality import SHOP_CHECKS
+from quarry.jobs.suites import SHOP_CHECKS
 from quarry.operators import checks as C
 from quarry.operators.checks import check_report
 from quarry.plans import feeds, reports, shop
