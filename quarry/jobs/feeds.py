@@ -40,6 +40,10 @@ def star_activity_main_branch(spark: SparkSession, base: str) -> DataFrame:
                                            feeds.flatten_branches(read_table(spark, base, "branches")))
 
 
+def latest_forecast_per_slot(spark: SparkSession, base: str) -> DataFrame:
+    return feeds.latest_forecasts(read_table(spark, base, "forecasts"))
+
+
 def build_forecast_wide(spark: SparkSession, base: str) -> DataFrame:
     wide = feeds.forecast_wide(feeds.flatten_forecast(read_table(spark, base, "forecasts")))
     return publish_table(wide, MARTS, "forecast_wide")

@@ -41,13 +41,14 @@ FORECAST_COLUMNS = [
 ]
 
 
-def flatten_forecast(raw: DataFrame) -> DataFrame:
+def flatten_forecast(raw: DataFrame, carry: dict[str, str] | None = None) -> DataFrame:
     """One typed row per forecast record; repeated records stay repeated.
 
     Calendar parts are read from the slot text ``dt_txt`` (not from the unix
     time); text that is not a timestamp gives NULL parts. The first weather
     condition is taken (all four fields NULL for an empty list); rain stays
-    NULL when absent; no unit is converted.
+    NULL when absent; no unit is converted. ``carry`` maps further raw
+    columns to output names appended at the end.
     """
     nested = {name: as_struct(raw, name, _declared(FORECASTS, name))
               for name in ("sys", "weather", "main", "wind", "clouds", "rain", "city")}
@@ -86,9 +87,28 @@ def flatten_forecast(raw: DataFrame) -> DataFrame:
         F.col("pop").alias("prob_precipitacion"),
         nested["rain"].getField("3h").alias("lluvia_3h_mm"),
         F.col("visibility").alias("visibilidad_m"),
+        *[F.col(source).alias(name) for source, name in (carry or {}).items()],
     )
 
 
+def latest_forecasts(raw: DataFrame) -> DataFrame:
+    """Per city and 3-hour slot, the flat forecast from the latest fetch.
+
+    A slot is forecast again by every later fetch; this keeps the newest one
+    (``extraido_en`` is its fetch time). Repeated landings of the same record
+    collapse to one row. Two different records from the same fetch for the
+    same slot are resolved by their JSON text, so the choice is repeatable.
+    The pick is a ``max_by`` aggregate, combined map-side before the shuffle,
+    so a slot forecast by very many fetches costs one row per task.
+    """
+    record = F.struct(*[F.col(c) for c in raw.columns])
+    newest = F.max_by(record, F.struct(F.col("extracted_at"), F.to_json(record)))
+    latest = (raw.groupBy(F.col("city").getField("id").alias("city_key"), F.col("dt").alias("slot_key"))
+              .agg(newest.alias("record"))
+              .select("record.*"))
+    return flatten_forecast(latest, carry={"extracted_at": "extraido_en"})
+
+
 #: Column order of the wide forecast table: visibility moves next to the pressures.
 FORECAST_WIDE_COLUMNS = (
     FORECAST_COLUMNS[:FORECAST_COLUMNS.index("presion_suelo_hpa") + 1]

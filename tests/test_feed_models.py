@@ -62,3 +62,22 @@ def test_dense_key_follows_ordering_across_partitions(spark):
     expected = {row: i + 1 for i, row in enumerate(sorted(rows))}
     assert Counter(r["k"] for r in keyed) == Counter(range(1, 1001))
     assert all(expected[(r["a"], r["b"])] == r["k"] for r in keyed)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_latest_forecast_per_slot_against_brute_force(spark, data_dir, scale):
+    raw = read_table(spark, os.path.join(data_dir, scale), "forecasts")
+    rows = raw.collect()
+    latest = {}
+    for r in rows:
+        key = (r["city"]["id"], r["dt"])
+        latest[key] = max(latest.get(key, r["extracted_at"]), r["extracted_at"])
+    got = feeds.latest_forecasts(raw).collect()
+    keys = [(r["ciudad_id"], r["dt_unix"]) for r in got]
+    assert sorted(keys) == sorted(latest)
+    assert all(r["extraido_en"] == latest[(r["ciudad_id"], r["dt_unix"])] for r in got)
+    flat = feeds.flatten_forecast(raw, carry={"extracted_at": "extraido_en"})
+    candidates = Counter(normalized(flat.collect()))
+    assert all(candidates[k] > 0 for k in normalized(got))
+    again = normalized(feeds.latest_forecasts(raw.repartition(5)).collect())
+    assert again == normalized(got)
