@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal as D
 
 import pytest
@@ -249,3 +250,27 @@ def test_contract_violations(spark):
         ("products", 1, "product_id", "primary_key"), ("products", 1, "product_id", "primary_key"),
         ("products", 2, "product_name", "not_null"), ("products", 3, "product_name", "max_length"),
     ]
+
+
+def test_star_feed_gate_opens_on_clean_rows_and_skips_downstream_of_a_failure(spark, tmp_path):
+    from quarry.jobs import feeds as feed_jobs
+    # Made-up accounts and repositories: two users starring repositories that have branches.
+    user = {"login": "ana", "type": "User", "site_admin": False, "html_url": "u", "avatar_url": "a"}
+    stars = [(1, user, "o/r", ts("2024-05-01 10:00")), (2, dict(user, login="bo"), "o/s", ts("2024-05-02 10:00"))]
+    branches = [("o/r", "main", {"sha": "s1", "url": "x"}, True), ("o/s", "main", {"sha": "s2", "url": "y"}, True)]
+    clean = str(tmp_path / "clean")
+    spark.createDataFrame(stars, schemas.STARGAZERS).write.parquet(os.path.join(clean, "stargazers.parquet"))
+    spark.createDataFrame(branches, schemas.BRANCHES).write.parquet(os.path.join(clean, "branches.parquet"))
+    report = feed_jobs.star_feed_build(spark, clean).collect()
+    assert len(report) == 19 and {r["status"] for r in report} == {"pass"}
+    assert sorted(r["estrella_id"] for r in spark.table("feed_marts.star_activity_wide").collect()) == [1, 2]
+    broken = str(tmp_path / "broken")
+    orphan = stars + [(3, dict(user, login="cy"), "o/gone", ts("2024-05-03 10:00"))]
+    spark.createDataFrame(orphan, schemas.STARGAZERS).write.parquet(os.path.join(broken, "stargazers.parquet"))
+    spark.createDataFrame(branches, schemas.BRANCHES).write.parquet(os.path.join(broken, "branches.parquet"))
+    by_model = {}
+    for r in feed_jobs.star_feed_build(spark, broken).collect():
+        by_model.setdefault(r["model"], set()).add(r["status"])
+    assert by_model["star_activity"] == {"pass", "fail"}
+    assert by_model["star_activity_wide"] == {"skipped"}
+    assert sorted(r["estrella_id"] for r in spark.table("feed_marts.star_activity_wide").collect()) == [1, 2]
