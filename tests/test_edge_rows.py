@@ -14,6 +14,9 @@ from quarry.operators import checks as C
 from quarry.operators.checks import check_report
 from quarry.plans import feeds, reports, shop
 from quarry import schemas
+from quarry.plans.sql import reference_sql
+
+from rowcompare import assert_same_rows
 
 
 def ts(text: str) -> dt.datetime:
@@ -263,6 +266,7 @@ def test_star_feed_gate_opens_on_clean_rows_and_skips_downstream_of_a_failure(sp
     spark.createDataFrame(branches, schemas.BRANCHES).write.parquet(os.path.join(clean, "branches.parquet"))
     report = feed_jobs.star_feed_build(spark, clean).collect()
     assert len(report) == 19 and {r["status"] for r in report} == {"pass"}
+    assert_same_rows(feed_jobs.star_feed_build(spark, clean), reference_sql("star_feed_build"), clean)
     assert sorted(r["estrella_id"] for r in spark.table("feed_marts.star_activity_wide").collect()) == [1, 2]
     broken = str(tmp_path / "broken")
     orphan = stars + [(3, dict(user, login="cy"), "o/gone", ts("2024-05-03 10:00"))]
@@ -273,4 +277,5 @@ def test_star_feed_gate_opens_on_clean_rows_and_skips_downstream_of_a_failure(sp
         by_model.setdefault(r["model"], set()).add(r["status"])
     assert by_model["star_activity"] == {"pass", "fail"}
     assert by_model["star_activity_wide"] == {"skipped"}
+    assert_same_rows(feed_jobs.star_feed_build(spark, broken), reference_sql("star_feed_build"), broken)
     assert sorted(r["estrella_id"] for r in spark.table("feed_marts.star_activity_wide").collect()) == [1, 2]

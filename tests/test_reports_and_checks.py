@@ -89,3 +89,13 @@ def test_pageview_sequence_does_not_depend_on_partitioning(spark, data_dir):
     first, second = ({r["website_pageview_id"]: r["pageview_seq"] for r in run.collect()} for run in runs)
     assert first == second
     assert sorted(first.values()) == list(range(1, len(first) + 1))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", ["shop_check_report", "forecast_feed_build", "star_feed_build"])
+def test_check_reports_match_reference_sql(spark, data_dir, name, scale):
+    from quarry.jobs import feeds, refresh
+    build = {"shop_check_report": refresh.shop_warehouse_refresh, "forecast_feed_build": feeds.forecast_feed_build,
+             "star_feed_build": feeds.star_feed_build}[name]
+    base = os.path.join(data_dir, scale)
+    assert assert_same_rows(build(spark, base), reference_sql(name), base) in (15, 19, 20)
