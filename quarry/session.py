@@ -56,8 +56,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     location = spark.conf.get("spark.checkpoint.dir", None)
     if not location:
-        location = os.path.join(warehouse_root(spark), "_checkpoints")
-        spark.conf.set("spark.checkpoint.dir", location)
+        location = spark.sparkContext.getCheckpointDir() or os.path.join(warehouse_root(spark), "_checkpoints")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(location)
     return location
