@@ -228,22 +228,28 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def channel_performance_approx(staged_sessions: DataFrame, orders: DataFrame, rsd: float = 0.02) -> DataFrame:
+def channel_performance_approx(staged_sessions: DataFrame, orders: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """The channel table with HyperLogLog estimates of distinct sessions and orders.
 
-    For traffic whose ids cannot be assumed unique or are too many to count
-    exactly: each group keeps two fixed-size sketches. Revenue and margin stay
-    exact; the ratios follow from the estimated counts.
+    For traffic whose ids are too many to count exactly. Orders are first
+    reduced to one row per session holding a mergeable HLL sketch of their
+    ids and their money, so a session with very many orders is one row by
+    the time it meets the sessions; each channel group then merges the
+    sketches. Sketches stay exact for small counts (0 and 1 in particular);
+    ``lg_config_k`` = 12 gives about 1.6 % relative standard error. Revenue
+    and margin stay exact; the ratios follow from the estimated counts.
     """
+    per_session = (orders.groupBy("website_session_id")
+                   .agg(F.hll_sketch_agg("order_id", lg_config_k).alias("order_sketch"),
+                        F.sum("price_usd").alias("revenue"),
+                        F.sum(F.col("price_usd") - F.col("cogs_usd")).alias("margin")))
     joined = (staged_sessions.select("website_session_id", *shop.CHANNEL_KEYS)
-              .join(orders.select("website_session_id", "order_id", "price_usd", "cogs_usd"),
-                    "website_session_id", "left"))
+              .join(per_session, "website_session_id", "left"))
     totals = (joined.groupBy(*shop.CHANNEL_KEYS)
-              .agg(F.approx_count_distinct("website_session_id", rsd).alias("sessions"),
-                   F.approx_count_distinct("order_id", rsd).alias("orders"),
-                   F.coalesce(F.sum("price_usd"), F.lit(0).cast("decimal(16,2)")).alias("revenue"),
-                   F.coalesce(F.sum(F.col("price_usd") - F.col("cogs_usd")),
-                              F.lit(0).cast("decimal(17,2)")).alias("margin")))
+              .agg(F.hll_sketch_estimate(F.hll_sketch_agg("website_session_id", lg_config_k)).alias("sessions"),
+                   F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("order_sketch")), F.lit(0)).alias("orders"),
+                   F.coalesce(F.sum("revenue"), F.lit(0).cast("decimal(16,2)")).alias("revenue"),
+                   F.coalesce(F.sum("margin"), F.lit(0).cast("decimal(17,2)")).alias("margin")))
     return shop.channel_ratios(totals)
 
 
