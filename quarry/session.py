@@ -65,3 +65,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 * 1024 * 1024, minimum: int = 200) -> int:
+    """A starting shuffle partition count for an input of ``input_bytes``.
+
+    One partition per ``target_bytes`` of input keeps each shuffle partition
+    well inside an executor's memory; adaptive execution then coalesces the
+    small ones and splits skewed ones at run time. Use it for
+    ``spark.sql.adaptive.coalescePartitions.initialPartitionNum`` (or
+    ``spark.sql.shuffle.partitions``): 100 TB of input gives about 800,000.
+    """
+    return max(minimum, -(-input_bytes // target_bytes))
