@@ -139,9 +139,6 @@ class Check:
         return self.column if self.column is not None else "*"
 
 
-REPORT_SCHEMA = "model string, check_name string, column_name string, failures bigint"
-
-
 def _row_condition(check: Check) -> Column | None:
     if check.kind == "not_null":
         return not_null_condition(check.column)

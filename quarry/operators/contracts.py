@@ -20,13 +20,6 @@ from pyspark.sql import types as T
 
 from quarry.schemas import LoadContract
 
-VIOLATION = T.StructType([
-    T.StructField("column_name", T.StringType()),
-    T.StructField("rule", T.StringType()),
-])
-
-REPORT_COLUMNS = ["table_name", "row_key", "column_name", "rule"]
-
 
 def _violation(condition: Column, column: str, rule: str) -> Column:
     return F.when(condition, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))

@@ -122,12 +122,6 @@ def forecast_wide(flat: DataFrame) -> DataFrame:
     return dense_key(flat.select(*FORECAST_WIDE_COLUMNS), "pronostico_id")
 
 
-STAR_COLUMNS = [
-    "usuario_github_id", "usuario_login", "usuario_tipo", "usuario_es_admin", "usuario_perfil_url",
-    "usuario_avatar_url", "repositorio_nombre_completo", "starred_at", "fecha", "anio", "mes", "dia",
-]
-
-
 def flatten_stars(raw: DataFrame) -> DataFrame:
     """User fields out of the user object, plus the star's calendar parts.
 
