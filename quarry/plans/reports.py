@@ -194,27 +194,39 @@ SHOP_RELATIONSHIPS = (
 )
 
 
-def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+def parent_keys(parent: DataFrame, parent_column: str) -> DataFrame:
+    """The distinct keys of a parent table, flagged ``found`` for an outer join."""
+    return parent.select(F.col(parent_column).alias("key")).distinct().withColumn("found", F.lit(True))
+
+
+def orphan_keys(child: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """One row: child rows, orphan rows and distinct orphan keys of one relationship.
 
-    The child is first reduced to one row per key with its row count, so a
-    key held by a large share of the rows (a hot orphan) is a single row by
-    the time it meets the parent keys in the anti join.
+    ``keys`` is the parent's :func:`parent_keys`. The child is first reduced
+    to one row per key with its row count, so a key held by a large share of
+    the rows (a hot orphan) is a single row by the time it meets the parent
+    keys in the join.
     """
     per_key = child.groupBy(F.col(column).alias("key")).agg(F.count("*").alias("n"))
-    parent_keys = parent.select(F.col(parent_column).alias("key")).distinct().withColumn("found", F.lit(True))
     orphan = F.col("key").isNotNull() & F.col("found").isNull()
-    return (per_key.join(parent_keys, "key", "left")
+    return (per_key.join(keys, "key", "left")
             .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("child_rows"),
                  F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
                  F.count_if(orphan).alias("orphan_keys")))
 
 
 def orphan_keys_report(tables: dict[str, DataFrame], relationships=SHOP_RELATIONSHIPS) -> DataFrame:
-    """Orphan child rows and keys per relationship, one row each."""
+    """Orphan child rows and keys per relationship, one row each.
+
+    Each parent's key set is built once and shared by every relationship
+    pointing at it, so the plan repeats the same exchange and Spark reuses it.
+    """
+    shared: dict[tuple[str, str], DataFrame] = {}
     parts = []
     for child, column, parent, parent_column in relationships:
-        counts = orphan_keys(tables[child], column, tables[parent], parent_column)
+        if (parent, parent_column) not in shared:
+            shared[(parent, parent_column)] = parent_keys(tables[parent], parent_column)
+        counts = orphan_keys(tables[child], column, shared[(parent, parent_column)])
         parts.append(counts.select(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
                                    F.lit(parent).alias("parent_table"),
                                    "child_rows", "orphan_rows", "orphan_keys"))
