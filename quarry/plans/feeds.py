@@ -117,9 +117,14 @@ FORECAST_WIDE_COLUMNS = (
 )
 
 
-def forecast_wide(flat: DataFrame) -> DataFrame:
-    """The flat forecast with a dense ``pronostico_id`` 1..N, for reporting."""
-    return dense_key(flat.select(*FORECAST_WIDE_COLUMNS), "pronostico_id")
+def forecast_wide(flat: DataFrame, order_by: list[str] | None = None) -> DataFrame:
+    """The flat forecast with a dense ``pronostico_id`` 1..N, for reporting.
+
+    By default ids follow the input's partitions (no shuffle). With
+    ``order_by`` (a total order over the columns, e.g. every column) the same
+    rows get the same ids on every rebuild, at the cost of a range shuffle.
+    """
+    return dense_key(flat.select(*FORECAST_WIDE_COLUMNS), "pronostico_id", order_by=order_by)
 
 
 def flatten_stars(raw: DataFrame) -> DataFrame:
@@ -232,6 +237,10 @@ ACTIVITY_WIDE_COLUMNS = [
 ]
 
 
-def star_activity_wide(activity: DataFrame) -> DataFrame:
-    """Star activity with a dense ``estrella_id`` 1..N, for reporting."""
-    return dense_key(activity.select(*ACTIVITY_WIDE_COLUMNS), "estrella_id")
+def star_activity_wide(activity: DataFrame, order_by: list[str] | None = None) -> DataFrame:
+    """Star activity with a dense ``estrella_id`` 1..N, for reporting.
+
+    A star with two branches gets two ids. ``order_by`` works as in
+    :func:`forecast_wide`.
+    """
+    return dense_key(activity.select(*ACTIVITY_WIDE_COLUMNS), "estrella_id", order_by=order_by)

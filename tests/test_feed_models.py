@@ -81,3 +81,12 @@ def test_latest_forecast_per_slot_against_brute_force(spark, data_dir, scale):
     assert all(candidates[k] > 0 for k in normalized(got))
     again = normalized(feeds.latest_forecasts(raw.repartition(5)).collect())
     assert again == normalized(got)
+
+
+def test_ordered_wide_ids_are_stable_across_partitionings(spark, data_dir):
+    flat = feeds.flatten_forecast(read_table(spark, os.path.join(data_dir, "sf0.001"), "forecasts"))
+    order = list(feeds.FORECAST_WIDE_COLUMNS)
+    runs = [feeds.forecast_wide(flat.repartition(n), order_by=order) for n in (2, 7)]
+    first, second = (sorted(tuple(r) for r in run.collect()) for run in runs)
+    assert first == second
+    assert [r[0] for r in first] == sorted(r[0] for r in first)
