@@ -36,6 +36,8 @@ JOBS = {
     "repository_star_trend": reports.repository_star_trend,
     "orphan_keys_report": reports.orphan_keys_report,
     "table_row_counts": reports.table_row_counts,
+    "repeat_session_revenue": reports.repeat_session_revenue,
+    "refund_lag": reports.refund_lag,
     "negative_revenue_orders": quality.negative_revenue_orders,
     "sessions_with_unknown_device": quality.sessions_with_unknown_device,
 }

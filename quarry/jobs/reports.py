@@ -110,3 +110,12 @@ def channel_performance_approx(spark: SparkSession, base: str) -> DataFrame:
 
 def pageview_surrogate_key(spark: SparkSession, base: str) -> DataFrame:
     return reports.pageview_sequence(read_table(spark, base, "website_pageviews"))
+
+
+def repeat_session_revenue(spark: SparkSession, base: str) -> DataFrame:
+    orders, sessions = _orders_sessions(spark, base)
+    return reports.repeat_session_revenue(orders, sessions)
+
+
+def refund_lag(spark: SparkSession, base: str) -> DataFrame:
+    return reports.refund_lag(read_table(spark, base, "order_items"), read_table(spark, base, "order_item_refunds"))

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import DEFAULT_SOURCE, as_decimal, percent, rounded_ratio
+from quarry.functions.columns import DEFAULT_SOURCE, as_decimal, decode_flag, percent, rounded_ratio
 from quarry.operators.keys import dense_key
 from quarry.plans import shop
 
@@ -277,3 +277,44 @@ def pageview_sequence(pageviews: DataFrame, partitions: int | None = None) -> Da
     columns = ["website_pageview_id", "created_at", "website_session_id", "pageview_url"]
     return dense_key(pageviews.select(*columns), "pageview_seq",
                      order_by=["created_at", "website_pageview_id"], partitions=partitions)
+
+
+def repeat_session_revenue(orders: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per order month: orders, revenue, margin and average order value by the session's repeat flag.
+
+    Orders are totalled per (month, session) before the session lookup, so
+    the join carries one row per session and month; orders whose session is
+    unknown form the group with a NULL flag.
+    """
+    per_session = (orders.groupBy(F.trunc(F.to_date("created_at"), "month").alias("order_month"),
+                                  "website_session_id")
+                   .agg(F.count("*").alias("orders"), F.sum("price_usd").alias("revenue"),
+                        F.sum(F.col("price_usd") - F.col("cogs_usd")).alias("margin")))
+    flags = sessions.select("website_session_id", decode_flag("is_repeat_session").alias("is_repeat_session"))
+    totals = (per_session.join(flags, "website_session_id", "left")
+              .groupBy("order_month", "is_repeat_session")
+              .agg(F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(16,2)").alias("revenue"),
+                   F.sum("margin").cast("decimal(17,2)").alias("margin")))
+    return totals.select("order_month", "is_repeat_session", "orders", "revenue", "margin",
+                         rounded_ratio("revenue", as_decimal("orders")).alias("avg_order_value"))
+
+
+#: Refund lag buckets: (label, lowest day count inclusive), in order.
+REFUND_LAG_BUCKETS = (("0-7", 0), ("8-14", 8), ("15-30", 15), ("31-60", 31), ("61+", 61))
+
+
+def refund_lag(items: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Refunds per product and lag bucket: days from the item's sale to its refund.
+
+    Refunds are matched to their item by item id (refunds of unknown items
+    are dropped); a lag below zero (clock skew) falls in the first bucket.
+    """
+    lag = F.datediff(F.to_date(F.col("refunded_at")), F.to_date(F.col("sold_at")))
+    bucket = F.lit(REFUND_LAG_BUCKETS[0][0])
+    for label, low in REFUND_LAG_BUCKETS[1:]:
+        bucket = F.when(lag >= low, F.lit(label)).otherwise(bucket)
+    matched = (refunds.select("order_item_id", F.col("created_at").alias("refunded_at"), "refund_amount_usd")
+               .join(items.select("order_item_id", "product_id", F.col("created_at").alias("sold_at")),
+                     "order_item_id", "inner"))
+    return (matched.groupBy("product_id", bucket.alias("lag_bucket"))
+            .agg(F.count("*").alias("refunds"), F.sum("refund_amount_usd").alias("refund_amount")))

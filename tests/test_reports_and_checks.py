@@ -28,6 +28,8 @@ QUERIES = {
     "orphan_keys_report": jobs.orphan_keys_report,
     "table_row_counts": jobs.table_row_counts,
     "pageview_surrogate_key": jobs.pageview_surrogate_key,
+    "repeat_session_revenue": jobs.repeat_session_revenue,
+    "refund_lag": jobs.refund_lag,
     "forecast_time_key_repeats": quality.forecast_time_key_repeats,
     "stars_without_login": quality.stars_without_login,
     "sessions_with_unknown_device": quality.sessions_with_unknown_device,
