@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints cut lineage for dense keys and merges; once a checkpointed
+    # DataFrame is no longer referenced, its files are removed.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (de-duplication fingerprints, per-date totals) kept in
     # RocksDB spills to local disk instead of living on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
