@@ -144,6 +144,15 @@ QUARANTINE = "shop_quarantine"
 CLEAN = "shop_clean"
 
 
+def clean_tables_base(spark: SparkSession) -> str:
+    """Base folder of the clean tables written by :func:`enforce_shop_contracts`.
+
+    Pass it to :func:`refresh_shop_warehouse` (or any shop job) so that
+    staging reads only rows that met their load contract.
+    """
+    return table_location(spark, CLEAN, "").rstrip("/")
+
+
 def enforce_shop_contracts(spark: SparkSession, base: str) -> DataFrame:
     """Hold the six landed shop tables to their contracts.
 

@@ -6,7 +6,10 @@ import os
 
 import pytest
 
+from quarry.jobs import refresh
 from quarry.jobs import shop as jobs
+from quarry.schemas import SHOP_TABLES
+from quarry.sources.tables import read_table
 from quarry.plans.sql import reference_sql
 
 from rowcompare import assert_same_rows
@@ -30,3 +33,17 @@ def test_model_matches_reference_sql(spark, data_dir, name, scale):
     base = os.path.join(data_dir, scale)
     n = assert_same_rows(MODELS[name](spark, base), reference_sql(name), base)
     assert n > 0
+
+
+def test_refresh_runs_on_contract_clean_tables(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    violations = refresh.enforce_shop_contracts(spark, base)
+    clean = refresh.clean_tables_base(spark)
+    report = refresh.shop_warehouse_refresh(spark, clean).collect()
+    assert len(report) == 20
+    quarantined = {r["table_name"] for r in violations.collect()}
+    for name in SHOP_TABLES:
+        kept = read_table(spark, clean, name).count()
+        assert kept <= read_table(spark, base, name).count()
+        if name not in quarantined:
+            assert kept == read_table(spark, base, name).count()
