@@ -27,7 +27,6 @@ CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -40,14 +39,17 @@ CSV_OPTIONS = {
 _NULL_MARK = "\u0000null\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Read a CSV export under ``schema``, binding columns by position; malformed lines raise.
 
     An unquoted empty field is NULL and a quoted ``""`` an empty string.
-    ``multiLine`` lets quoted fields hold line breaks; it reads each file in
-    one task, so large exports should arrive as many files.
+    ``multi_line`` lets quoted fields hold line breaks, but then each file is
+    read by one task, so large exports should arrive as many files; exports
+    known to hold no line breaks inside fields can turn it off and be split
+    at ``spark.sql.files.maxPartitionBytes``.
     """
     return (spark.read.schema(schema).options(**CSV_OPTIONS)
+            .option("multiLine", str(multi_line).lower())
             .option("enforceSchema", "true").option("nullValue", _NULL_MARK).option("emptyValue", "")
             .option("mode", "FAILFAST").csv(path))
 
@@ -59,9 +61,9 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def load_csv_tables(spark: SparkSession, folders: dict[str, str], schemas: dict[str, T.StructType],
-                    namespace: str, root: str | None = None) -> dict[str, DataFrame]:
+                    namespace: str, root: str | None = None, multi_line: bool = True) -> dict[str, DataFrame]:
     """Land each CSV folder as a stored table; returns the landed tables by name."""
-    return {name: publish_table(read_csv(spark, folder, schemas[name]), namespace, name, root)
+    return {name: publish_table(read_csv(spark, folder, schemas[name], multi_line), namespace, name, root)
             for name, folder in folders.items()}
 
 

@@ -94,3 +94,17 @@ def test_snapshot_job_overwrites_instead_of_appending(spark, derby_url, tmp_path
     assert [tuple(r) for r in counts.collect()] == [("website_sessions", 3)]
     landed = spark.read.parquet(os.path.join(str(tmp_path), "raw", "website_sessions"))
     assert normalized(landed.collect()) == normalized(sessions.collect())
+
+
+def test_csv_without_line_breaks_splits_large_files(spark, tmp_path):
+    rows = [(i, ts("2024-01-01 00:00:00"), f"name {i}") for i in range(20000)]
+    df = spark.createDataFrame(rows, schemas.PRODUCTS)
+    folder = str(tmp_path / "products")
+    files.write_csv(df.coalesce(1), folder)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        split = files.read_csv(spark, folder, schemas.PRODUCTS, multi_line=False)
+        assert split.rdd.getNumPartitions() > 1
+        assert normalized(split.collect()) == normalized(df.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
