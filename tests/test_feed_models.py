@@ -90,3 +90,25 @@ def test_ordered_wide_ids_are_stable_across_partitionings(spark, data_dir):
     first, second = (sorted(tuple(r) for r in run.collect()) for run in runs)
     assert first == second
     assert [r[0] for r in first] == sorted(r[0] for r in first)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_wide_checks_return_whole_violating_rows(spark, data_dir, scale):
+    from quarry.jobs import quality
+    base = os.path.join(data_dir, scale)
+    flat = [r.asDict() for r in feeds.flatten_forecast(read_table(spark, base, "forecasts"))
+            .select(*feeds.FORECAST_WIDE_COLUMNS).collect()]
+    day_part = [r for r in flat if r["parte_dia"] is not None and r["parte_dia"] not in ("d", "n")]
+    inverted = [r for r in flat if r["temp_min_c"] is not None and r["temp_max_c"] is not None
+                and r["temp_min_c"] > r["temp_max_c"]]
+    for query, expected in ((quality.wide_forecast_bad_day_part, day_part),
+                            (quality.wide_forecast_temperature_inverted, inverted)):
+        got = query(spark, base)
+        assert got.columns == ["pronostico_id", *feeds.FORECAST_WIDE_COLUMNS]
+        assert normalized(got.drop("pronostico_id").collect()) == normalized(
+            [tuple(r[c] for c in feeds.FORECAST_WIDE_COLUMNS) for r in expected])
+    activity = [r.asDict() for r in jobs.star_activity(spark, base).select(*feeds.ACTIVITY_WIDE_COLUMNS).collect()]
+    bad = [r for r in activity if r["repositorio_propietario"] == "" or r["repositorio_nombre"] == ""]
+    got = quality.wide_stars_bad_repository_name(spark, base)
+    assert normalized(got.drop("estrella_id").collect()) == normalized(
+        [tuple(r[c] for c in feeds.ACTIVITY_WIDE_COLUMNS) for r in bad])
