@@ -68,4 +68,9 @@ def orders_enriched_from(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_orders_enriched(spark: SparkSession, base: str) -> DataFrame:
-    return publish_table(orders_enriched_from(spark, base), MARTS, "orders_enriched")
+    """Overwrite ``shop_marts.orders_enriched``, stored partitioned by order month.
+
+    The month layout is the one the incremental refresh maintains, and a
+    reader filtering on ``order_month`` touches only the matching folders.
+    """
+    return publish_table(orders_enriched_from(spark, base), MARTS, "orders_enriched", partition_by=["order_month"])

@@ -47,3 +47,16 @@ def test_refresh_runs_on_contract_clean_tables(spark, data_dir):
         assert kept <= read_table(spark, base, name).count()
         if name not in quarantined:
             assert kept == read_table(spark, base, name).count()
+
+
+def test_stored_wide_order_table_prunes_months(spark, data_dir):
+    import contextlib
+    import io
+    from pyspark.sql import functions as F
+    base = os.path.join(data_dir, "sf0.001")
+    jobs.build_orders_enriched(spark, base)
+    stored = spark.table("shop_marts.orders_enriched").where(F.col("order_month") == "2025-01-01")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        stored.explain()
+    assert "PartitionFilters: [isnotnull(order_month" in out.getvalue()
