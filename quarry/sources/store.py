@@ -26,18 +26,31 @@ def table_location(spark: SparkSession, namespace: str, name: str, root: str | N
     return os.path.join(root or warehouse_root(spark), namespace, name)
 
 
+def stored_schema(schema: StructType, partition_by: list[str] | None = None) -> StructType:
+    """The schema as stored: partition columns move to the end."""
+    partition_by = partition_by or []
+    fields = [f for f in schema.fields if f.name not in partition_by]
+    fields += [schema[name] for name in partition_by]
+    return StructType(fields)
+
+
 def register_table(spark: SparkSession, namespace: str, name: str, location: str,
-                   schema: StructType | None = None, partition_by: list[str] | None = None) -> None:
+                   schema: StructType, partition_by: list[str] | None = None) -> None:
     """Point the catalog entry ``namespace.name`` at the Parquet folder ``location``.
 
-    Passing the schema spares the catalog a pass over the files' footers.
+    The schema and partition columns are declared, so registering reads no
+    file footers.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
-    if schema is None or partition_by:
-        spark.catalog.createTable(f"{namespace}.{name}", path=location, source="parquet")
-    else:
+    if not partition_by:
         spark.catalog.createTable(f"{namespace}.{name}", path=location, source="parquet", schema=schema)
+        return
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                        for f in stored_schema(schema, partition_by).fields)
+    partitions = ", ".join(f"`{c}`" for c in partition_by)
+    spark.sql(f"CREATE TABLE `{namespace}`.`{name}` ({columns}) USING parquet "
+              f"PARTITIONED BY ({partitions}) LOCATION '{location}'")
 
 
 def publish_table(df: DataFrame, namespace: str, name: str, root: str | None = None,
@@ -45,8 +58,9 @@ def publish_table(df: DataFrame, namespace: str, name: str, root: str | None = N
     """Overwrite a stored table with ``df`` and return the stored rows.
 
     The write replaces the table's whole contents; the returned DataFrame reads
-    back what was written, so later steps start from the stored table and not
-    from the lineage that built it.
+    back what was written (under the known schema, so no footers are read),
+    so later steps start from the stored table and not from the lineage that
+    built it.
     """
     spark = df.sparkSession
     location = table_location(spark, namespace, name, root)
@@ -55,8 +69,7 @@ def publish_table(df: DataFrame, namespace: str, name: str, root: str | None = N
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
     register_table(spark, namespace, name, location, df.schema, partition_by)
-    return spark.read.schema(df.schema).parquet(location).select(*df.columns) if not partition_by else \
-        spark.read.parquet(location).select(*df.columns)
+    return spark.read.schema(stored_schema(df.schema, partition_by)).parquet(location).select(*df.columns)
 
 
 def _file_system(spark: SparkSession, path: str):
