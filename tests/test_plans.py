@@ -69,3 +69,13 @@ def test_star_trend_window_is_partitioned_by_repository(spark, data_dir):
     text = plan_text(reports.repository_star_trend(read_table(spark, os.path.join(data_dir, "sf0.001"),
                                                                "stargazers")))
     assert "Window [" in text and "repository" in text.split("Window [", 1)[1].split("\n", 1)[0]
+
+
+def test_dense_key_sends_only_partition_counts_through_one_partition(spark, data_dir):
+    pageviews = read_table(spark, os.path.join(data_dir, "sf0.001"), "website_pageviews")
+    lines = plan_text(reports.pageview_sequence(pageviews)).splitlines()
+    singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert singles, "the offsets window is expected to be the only single-partition step"
+    for i in singles:
+        assert "HashAggregate(keys=[__key_part" in lines[i + 1]
+    assert any("BroadcastHashJoin" in line for line in lines)
