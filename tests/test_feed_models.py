@@ -112,3 +112,17 @@ def test_wide_checks_return_whole_violating_rows(spark, data_dir, scale):
     got = quality.wide_stars_bad_repository_name(spark, base)
     assert normalized(got.drop("estrella_id").collect()) == normalized(
         [tuple(r[c] for c in feeds.ACTIVITY_WIDE_COLUMNS) for r in bad])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_nested_fields_as_json_text_flatten_the_same(spark, data_dir, scale):
+    from pyspark.sql import functions as F
+    base = os.path.join(data_dir, scale)
+    forecasts = read_table(spark, base, "forecasts")
+    nested = ["sys", "weather", "main", "wind", "clouds", "rain", "city"]
+    as_text = forecasts.select(*[F.to_json(c).alias(c) if c in nested else F.col(c) for c in forecasts.columns])
+    assert normalized(feeds.flatten_forecast(as_text).collect()) == normalized(
+        feeds.flatten_forecast(forecasts).collect())
+    stars = read_table(spark, base, "stargazers")
+    stars_text = stars.withColumn("user", F.to_json("user"))
+    assert normalized(feeds.flatten_stars(stars_text).collect()) == normalized(feeds.flatten_stars(stars).collect())
