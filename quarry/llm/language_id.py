@@ -195,9 +195,11 @@ def probabilities(net: Network, data: np.ndarray, offsets: np.ndarray, width: in
 
 
 def identify_languages(documents: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text",
-                       label: str = "lang", per_language: int = 200, units: int = 8) -> DataFrame:
+                       label: str = "lang", per_language: int = 200, units: int = 8, carry: list[str] | None = None) -> DataFrame:
     """Predict each document's language: `key`, `lang_pred`, `score` (probability of that language).
 
+    `carry` names the columns to return beside the prediction instead of `key` alone.
+
     The network learns from `training`: `per_language` texts of each language,
     four excerpts of each. Every byte of every document is then labelled.
     A null text, an empty text or one without a letter gives `und` with score 0;
@@ -210,13 +212,13 @@ def identify_languages(documents: DataFrame, training: DataFrame, key: str = "do
     pairs = [(part, row["label"]) for row in drawn for part in row["parts"]]
     net = train([p for p, _ in pairs], [x for _, x in pairs], units)
 
-    rows = documents.select(F.col(key), F.col(text).alias("text"),
-                            F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
+    carry = carry or [key]
+    rows = documents.select(*carry, F.col(text).alias("__text"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("__lettered"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = textbytes.utf8(batch.column(1))
-            lettered = batch.column(2).to_numpy(zero_copy_only=False)
+            data, offsets = textbytes.utf8(batch.column(len(carry)))
+            lettered = batch.column(len(carry) + 1).to_numpy(zero_copy_only=False)
             best = np.zeros(len(lettered))
             names = np.full(len(lettered), UNDETERMINED, object)
             for first, last in textbytes.blocks(offsets) if net.languages else ():
@@ -225,8 +227,18 @@ def identify_languages(documents: DataFrame, training: DataFrame, key: str = "do
                 names[first:last] = np.array(net.languages, object)[chances.argmax(1)]
                 best[first:last] = chances.max(1)
             names[~lettered], best[~lettered] = UNDETERMINED, 0.0
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(np.clip(best, 0, 1))],
-                                             [key, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(carry)], pa.array(names, pa.string()), pa.array(np.clip(best, 0, 1))],
+                                             [*carry, "lang_pred", "score"])
+
+    kinds = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in carry)
+    return rows.mapInArrow(score, f"{kinds}, lang_pred string, score double")
+
 
-    kind = documents.schema[key].dataType.simpleString()
-    return rows.mapInArrow(score, f"`{key}` {kind}, lang_pred string, score double")
+def with_known_language(documents: DataFrame, least: float = 0.3) -> DataFrame:
+    """The documents whose language can be told, learned from those that name it in `lang`; a null `lang` is filled in.
+
+    Texts without a letter go, as do those of which no language is at least `least` probable.
+    """
+    found = identify_languages(documents, documents, carry=documents.columns).where(
+        (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least))
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*documents.columns)

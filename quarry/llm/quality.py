@@ -129,17 +129,21 @@ def document_scores(net: Network, data: np.ndarray, offsets: np.ndarray) -> np.n
 
 
 def score_quality(documents: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text",
-                  label: str = "quality", per_label: int = 800) -> DataFrame:
+                  label: str = "quality", per_label: int = 800, labels: DataFrame | None = None) -> DataFrame:
     """Score each document's quality: `key`, `score` (0 to 1, higher when label 1 is likelier).
 
-    The network learns from `training`, rows of `text` and a 0/1 `label`:
+    The network learns from `training`, rows of `text` and a 0/1 `label` (which may come from a table `labels` by `key`):
     `per_label` texts of each label, four excerpts of each. All bytes of every
     document are then scored. Null and empty texts get the score of a text
     without evidence. With no labelled row every score is 0.5. Rows come back as
     often as they come in; other columns are ignored.
     """
-    counts = {k: n for k, n in label_counts(training, label).items() if k in (0, 1)}
-    sample = balanced_sample(training.where(F.length(text) > 0), label, key, counts, per_label)
+    source = training if labels is None else labels
+    counts = {k: n for k, n in label_counts(source, label).items() if k in (0, 1)}
+    sample = balanced_sample(source, label, key, counts, per_label)
+    if labels is not None:  # about 2 * per_label rows, so their keys fit in every task
+        sample = training.select(key, text).join(F.broadcast(sample.select(key, label)), key)
+    sample = sample.where(F.length(text) > 0)
     drawn = sample.select(F.col(label).alias("label"), excerpts(text, CHUNK, 4).alias("parts")).collect()
     pairs = [(part, row["label"]) for row in drawn for part in row["parts"]]
     odds = counts[1] / counts[0] if len(counts) == 2 else 1.0

@@ -29,11 +29,12 @@ def staged(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = new_run_folder(spark, "staged")
     df.write.parquet(path)
-    atexit.register(_remove, spark, path)
+    atexit.register(remove_folder, spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _remove(spark: SparkSession, path: str) -> None:
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made, unless the session has already ended."""
     if spark.sparkContext._jsc is None:
         return
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
