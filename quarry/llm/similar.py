@@ -39,15 +39,21 @@ def _sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
             yield first + k, own[np.concatenate(([True], own[1:] != own[:-1]))] if len(own) else own
 
 
-def _rarest(own: np.ndarray, common: np.ndarray, share: int) -> np.ndarray:
-    """The n-grams of which any set of the wanted similarity has at least one among its own rarest.
+def spare(n: int, share: int) -> int:
+    """How many n-grams of a set of n another set of the wanted similarity can lack."""
+    return n - -(-share * n // 100)
 
-    All sets are ranked alike: n-grams outside `common` first, then by hash.
+
+def _rarest(own: np.ndarray, common: np.ndarray, share: int, times: int = 1) -> np.ndarray:
+    """The set's rarest n-grams, one more than `times` those that a similar set can lack.
+
+    A similar set thus holds at least one of them, and has that one among its own rarest too, since
+    all sets are ranked alike: n-grams outside `common` first, then by hash.
     """
     n = len(own)
     if 100 * n < share * (n + 1):  # no other set is that close
         return own[:0]
-    count = n - -(-share * n // 100) + 1
+    count = min(n, times * spare(n, share) + 1)
     place = np.searchsorted(common, own)
     known = common[np.minimum(place, len(common) - 1)] == own if len(common) else np.zeros(n, bool)
     rare = own[~known][:count]
@@ -74,16 +80,18 @@ def _common(rows: DataFrame, width: int) -> np.ndarray:
 
 
 def _profiles(rows: DataFrame, width: int, share: int, common) -> DataFrame:
-    """Per document: size of its set, a 128-bit digest of the set, and its rarest n-grams."""
+    """Per document: size of its set, a 128-bit digest of the set, its rarest n-grams, and how many of them a similar set has."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, one, two, rare = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.uint64), np.zeros(batch.num_rows, np.uint64), []
+            size, need = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int32)
+            one, two, rare = np.zeros(batch.num_rows, np.uint64), np.zeros(batch.num_rows, np.uint64), []
             for row, own in _sets(batch.column(1), width):
                 size[row], one[row], two[row] = len(own), own.sum(), textbytes.mix(own ^ np.uint64(_SIGN - 25)).sum()
-                rare.append(_rarest(own, common.value, share))
+                rare.append(_rarest(own, common.value, share, 2))
+                need[row] = len(rare[-1]) - spare(len(own), share)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)),
-                                              _longs(rare)], ["id", "n", "one", "two", "rare"])
-    return rows.mapInArrow(profile, "id long, n long, one long, two long, rare array<long>")
+                                              _longs(rare), pa.array(need)], ["id", "n", "one", "two", "rare", "need"])
+    return rows.mapInArrow(profile, "id long, n long, one long, two long, rare array<long>, need int")
 
 
 def _groups(rows: DataFrame, width: int, share: int, common) -> DataFrame:
@@ -186,9 +194,11 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     digest = ["n", "one", "two"]
     classes = staged(profiles.where("n > 0").groupBy(*digest).agg(F.min("id").alias("first"), F.count("*").alias("copies")))
 
-    rare = profiles.join(classes.select(F.col("first").alias("id")), "id", "left_semi").select("id", F.explode("rare").alias("gram"))
-    shared = rare.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1").select("gram")
-    homes = staged(rare.join(staged(shared), "gram").groupBy("id").agg(F.min("gram").alias("home")))
+    shared = (profiles.select("one", F.explode("rare").alias("gram")).groupBy("gram")
+              .agg(F.min("one").alias("least"), F.max("one").alias("most")).where("least < most").select("gram"))
+    homes = (profiles.select("id", "need", F.explode("rare").alias("gram")).join(staged(shared), "gram")
+             .groupBy("id", "need").agg(F.count("*").alias("held"), F.min("gram").alias("home")).where("held >= need"))
+    homes = staged(homes.join(classes.select(F.col("first").alias("id")), "id", "left_semi").select("id", "home"))
     groups = staged(_groups(rows.join(homes, "id"), width, share, common))
     matrix = groups.select("group", F.explode("matrix").alias("gram"))
     alike = (matrix.alias("x").join(matrix.alias("y"), "gram").where("x.group <= y.group")
@@ -198,7 +208,7 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     found = connected_components(staged(_open(opened, share)))
 
     named = classes.join(found, F.col("first") == F.col("node"), "left").select(*digest, F.coalesce("component", "first").alias("component"))
-    return (profiles.drop("rare").join(staged(named), digest, "left")
+    return (profiles.drop("rare", "need").join(staged(named), digest, "left")
             .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
 
 
