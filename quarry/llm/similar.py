@@ -1,10 +1,10 @@
 """Documents linked by the Jaccard similarity of their word n-grams, through a token-group matrix.
 
 Copies of one n-gram set collapse to a single set first. Sets that may have a partner are put
-into small groups of similar ones, and a matrix says which n-grams occur in which group. Two sets
-of the wanted similarity must share an n-gram among the few rarest of each, so groups
-that share none are never compared. For the rest, a set's overlap with the union of the other
-group bounds its overlap with every member, and only groups that reach the needed overlap are opened.
+into small groups of similar ones, and a matrix says which n-grams occur in which group. A set
+of the wanted similarity holds most of another set's rarest n-grams. Counting these in the matrix
+bounds the overlap of a group's sets with every member of another group, and only
+groups that reach the needed overlap are opened. There, the same bound over whole sets comes first.
 """
 
 from __future__ import annotations
@@ -44,22 +44,23 @@ def spare(n: int, share: int) -> int:
     return n - -(-share * n // 100)
 
 
-def _rarest(own: np.ndarray, common: np.ndarray, share: int, times: int = 1) -> np.ndarray:
-    """The set's rarest n-grams, one more than `times` those that a similar set can lack.
-
-    A similar set thus holds at least one of them, and has that one among its own rarest too, since
-    all sets are ranked alike: n-grams outside `common` first, then by hash.
-    """
-    n = len(own)
-    if 100 * n < share * (n + 1):  # no other set is that close
-        return own[:0]
-    count = min(n, times * spare(n, share) + 1)
-    place = np.searchsorted(common, own)
-    known = common[np.minimum(place, len(common) - 1)] == own if len(common) else np.zeros(n, bool)
+def _rarest(own: np.ndarray, common: np.ndarray, count: int) -> np.ndarray:
+    """A set's `count` rarest n-grams. All sets are ranked alike: those outside `common` first, then by hash."""
+    known = np.isin(own, common, assume_unique=True) if len(common) else np.zeros(len(own), bool)
     rare = own[~known][:count]
     return rare if len(rare) == count else np.concatenate((rare, own[known][:count - len(rare)]))
 
 
+def asked(n: int, share: int) -> int:
+    """How many of a set's rarest n-grams to look for elsewhere: a similar set lacks less than half of them."""
+    return 0 if 100 * n < share * (n + 1) else min(n, 2 * spare(n, share) + 1)  # 0: no other set is that close
+
+
+def offered(n: int, share: int) -> int:
+    """How many of its rarest n-grams a set must show, so that what a similar set asks for and this one has is among them."""
+    return min(n, 2 * spare(100 * n // share, share) + 1 + spare(n, share))
+
+
 def _longs(arrays: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate(([0], np.cumsum([len(a) for a in arrays]))).astype(np.int32)
     flat = np.concatenate(arrays) if arrays else np.zeros(0, np.uint64)
@@ -87,7 +88,7 @@ def _profiles(rows: DataFrame, width: int, share: int, common) -> DataFrame:
             one, two, rare = np.zeros(batch.num_rows, np.uint64), np.zeros(batch.num_rows, np.uint64), []
             for row, own in _sets(batch.column(1), width):
                 size[row], one[row], two[row] = len(own), own.sum(), textbytes.mix(own ^ np.uint64(_SIGN - 25)).sum()
-                rare.append(_rarest(own, common.value, share, 2))
+                rare.append(_rarest(own, common.value, asked(len(own), share)))
                 need[row] = len(rare[-1]) - spare(len(own), share)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)),
                                               _longs(rare), pa.array(need)], ["id", "n", "one", "two", "rare", "need"])
@@ -95,7 +96,7 @@ def _profiles(rows: DataFrame, width: int, share: int, common) -> DataFrame:
 
 
 def _groups(rows: DataFrame, width: int, share: int, common) -> DataFrame:
-    """Groups of similar sets from (`id`, `text`, `home`): ids, sizes, n-grams and the group's row of the matrix."""
+    """Groups of similar sets from (`id`, `text`, `home`): ids, sizes, n-grams and the group's rows of the matrix."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), _longs([own for _, own in _sets(batch.column(1), width)])],
@@ -119,7 +120,7 @@ def _groups(rows: DataFrame, width: int, share: int, common) -> DataFrame:
 
     return (rows.select("id", "text", "home").mapInArrow(read, "id long, home long, grams array<long>")
             .repartitionByRange("home", "id").sortWithinPartitions("home", "id")
-            .mapInArrow(pack, "ids array<long>, sizes array<int>, grams array<long>, matrix array<long>")
+            .mapInArrow(pack, "ids array<long>, sizes array<int>, grams array<long>, asks array<long>, offers array<long>, need int")
             .withColumn("group", F.col("ids")[0]))
 
 
@@ -127,8 +128,10 @@ def _packed(groups: list, common: np.ndarray, share: int) -> pa.RecordBatch:
     ids = pa.array([[doc for doc, _ in g] for g in groups], pa.list_(pa.int64()))
     sizes = pa.array([[len(own) for _, own in g] for g in groups], pa.list_(pa.int32()))
     grams = _longs([np.concatenate([own for _, own in g]) for g in groups])
-    matrix = _longs([np.unique(np.concatenate([_rarest(own, common, share) for _, own in g])) for g in groups])
-    return pa.RecordBatch.from_arrays([ids, sizes, grams, matrix], ["ids", "sizes", "grams", "matrix"])
+    rarest = lambda g, count: np.unique(np.concatenate([_rarest(own, common, count(len(own), share)) for _, own in g]))
+    need = [min(asked(len(own), share) - spare(len(own), share) for _, own in g) for g in groups]
+    return pa.RecordBatch.from_arrays([ids, sizes, grams, _longs([rarest(g, asked) for g in groups]), _longs([rarest(g, offered) for g in groups]),
+                                       pa.array(need, pa.int32())], ["ids", "sizes", "grams", "asks", "offers", "need"])
 
 
 def links_between(left: tuple, right: tuple, share: int) -> list[tuple[int, int]]:
@@ -200,9 +203,11 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
              .groupBy("id", "need").agg(F.count("*").alias("held"), F.min("gram").alias("home")).where("held >= need"))
     homes = staged(homes.join(classes.select(F.col("first").alias("id")), "id", "left_semi").select("id", "home"))
     groups = staged(_groups(rows.join(homes, "id"), width, share, common))
-    matrix = groups.select("group", F.explode("matrix").alias("gram"))
-    alike = (matrix.alias("x").join(matrix.alias("y"), "gram").where("x.group <= y.group")
-             .select(F.col("x.group").alias("left"), F.col("y.group").alias("right")).distinct())
+    asks = groups.select(F.col("group").alias("left"), "need", F.explode("asks").alias("gram"))
+    offers = groups.select(F.col("group").alias("right"), F.explode("offers").alias("gram"))
+    alike = (asks.join(offers, "gram").where("left < right").groupBy("left", "right", "need").agg(F.count("*").alias("held"))
+             .where("held >= need").select("left", "right")
+             .union(groups.where(F.size("ids") > 1).select("group", "group")))
     side = lambda name: groups.select(F.col("group").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("ids", "sizes", "grams")])
     opened = alike.join(side("left"), "left").join(side("right"), "right").drop("left", "right")
     found = connected_components(staged(_open(opened, share)))
