@@ -85,9 +85,3 @@ def wide_stars_bad_repository_name(spark: SparkSession, base: str) -> DataFrame:
     activity = feeds.star_activity(feeds.flatten_stars(read_table(spark, base, "stargazers")),
                                    feeds.flatten_branches(read_table(spark, base, "branches")))
     return C.repository_format_violations(feeds.star_activity_wide(activity))
-
-
-def check_statuses(report: DataFrame) -> DataFrame:
-    """Add ``passed`` to a check report."""
-    return report.withColumn("passed", F.col("failures") == 0)
-

@@ -8,7 +8,7 @@ overwrite, so a second run over unchanged input leaves the same tables.
 
 Progress is recorded per finished step as an empty marker file under the
 marts' folder (one folder per run and base location). A run started with ``resume=True`` after an interrupted run skips
-the steps that run already finished and completes the rest, ending with the
+the steps that run already finished (unless a mart was rebuilt from other input since) and completes the rest, ending with the
 same marts and report as an uninterrupted run.
 """
 
@@ -29,6 +29,7 @@ from quarry.operators.checks import check_report
 from quarry.operators.contracts import flag_violations, split_clean, violation_report
 from quarry.plans import reports
 from quarry.schemas import SHOP_CONTRACTS, SHOP_TABLES
+from quarry.session import checkpoint_root
 from quarry.sources.store import list_markers, publish_table, read_published, table_location, touch_marker
 from quarry.sources.tables import read_table
 
@@ -42,6 +43,16 @@ MART_BUILDERS = {
     "orders_enriched": shop_jobs.build_orders_enriched,
 }
 
+#: Staging views, with the functions that publish them.
+STAGING_VIEWS = {
+    "clean_sessions": shop_jobs.staged_sessions,
+    "clean_orders": shop_jobs.staged_orders,
+    "clean_order_items": shop_jobs.staged_order_items,
+    "clean_pageviews": shop_jobs.staged_pageviews,
+    "clean_refunds": shop_jobs.staged_refunds,
+}
+
+
 def _progress_folder(spark: SparkSession, base: str) -> str:
     digest = hashlib.sha256(base.encode()).hexdigest()[:16]
     return table_location(spark, MARTS, f"_refresh_progress/{digest}")
@@ -71,13 +82,7 @@ def shop_models(spark: SparkSession, base: str, marts: dict[str, DataFrame] | No
     ``marts`` holds stored marts already at hand (as returned when they were
     published); the others are read from their published location.
     """
-    models = {
-        "clean_sessions": shop_jobs.staged_sessions(spark, base),
-        "clean_orders": shop_jobs.staged_orders(spark, base),
-        "clean_order_items": shop_jobs.staged_order_items(spark, base),
-        "clean_pageviews": shop_jobs.staged_pageviews(spark, base),
-        "clean_refunds": shop_jobs.staged_refunds(spark, base),
-    }
+    models = {name: publish(spark, base) for name, publish in STAGING_VIEWS.items()}
     for name in MART_BUILDERS:
         at_hand = (marts or {}).get(name)
         models[name] = at_hand if at_hand is not None else read_published(spark, MARTS, name)
@@ -101,6 +106,7 @@ def refresh_shop_warehouse(spark: SparkSession, base: str, resume: bool = False,
     """
     run_id, finished = _open_run(spark, base) if resume else (None, set())
     run_id = run_id or uuid.uuid4().hex
+    finished = {step for step in finished if step not in MART_BUILDERS or shop_jobs.holds_input(spark, step, base)}
     if extract is not None and "extract" not in finished:
         extract()
         _record(spark, run_id, base, "extract")
@@ -111,6 +117,9 @@ def refresh_shop_warehouse(spark: SparkSession, base: str, resume: bool = False,
     todo = [name for name in MART_BUILDERS
             if transform and name not in finished and (steps is None or name in steps)]
 
+    if transform:
+        for publish in STAGING_VIEWS.values():
+            publish(spark, base)
     built: dict[str, DataFrame] = {}
 
     def build(name: str) -> str:
@@ -164,7 +173,8 @@ def enforce_shop_contracts(spark: SparkSession, base: str) -> DataFrame:
     parts = []
     for name, contract in SHOP_CONTRACTS.items():
         flagged = flag_violations(read_table(spark, base, name), contract)
-        clean, quarantined = split_clean(flagged)
+        checkpoint_root(spark)
+        clean, quarantined = split_clean(flagged.checkpoint())  # evaluated once, then split
         publish_table(clean, CLEAN, name)
         stored = publish_table(quarantined, QUARANTINE, name)
         parts.append(violation_report(stored, contract))

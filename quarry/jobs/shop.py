@@ -7,10 +7,13 @@ views; the four marts are overwritten as stored tables in ``shop_marts``.
 
 from __future__ import annotations
 
+import hashlib
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import shop
-from quarry.sources.store import publish_table, publish_view
+from quarry.sources.store import list_markers, publish_table, publish_view, table_location, touch_marker
 from quarry.sources.tables import read_table
 
 MARTS = "shop_marts"
@@ -38,24 +41,42 @@ def staged_refunds(spark: SparkSession, base: str) -> DataFrame:
     return publish_view(shop.clean_refunds(read_table(spark, base, "order_item_refunds")), "stg_refunds")
 
 
+def _input_mark(base: str) -> str:
+    return hashlib.sha256(base.encode()).hexdigest()[:16]
+
+
+def _publish_mart(mart: DataFrame, name: str, base: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Overwrite a mart and note which input it now holds, as an empty file named by time and input."""
+    stored = publish_table(mart, MARTS, name, partition_by=partition_by)
+    spark = mart.sparkSession
+    touch_marker(spark, f"{table_location(spark, MARTS, '_built_from')}/{name}/{time.time_ns():020d}-{_input_mark(base)}")
+    return stored
+
+
+def holds_input(spark: SparkSession, name: str, base: str) -> bool:
+    """Whether the stored mart was last built from the raw tables at ``base``."""
+    built = list_markers(spark, f"{table_location(spark, MARTS, '_built_from')}/{name}")
+    return bool(built) and max(mark for mark, _ in built).endswith(f"-{_input_mark(base)}")
+
+
 def build_daily_sales(spark: SparkSession, base: str) -> DataFrame:
     mart = shop.daily_sales(read_table(spark, base, "website_sessions"),
                             read_table(spark, base, "shop_orders"),
                             read_table(spark, base, "order_item_refunds"))
-    return publish_table(mart, MARTS, "daily_sales")
+    return _publish_mart(mart, "daily_sales", base)
 
 
 def build_channel_performance(spark: SparkSession, base: str) -> DataFrame:
     mart = shop.channel_performance(shop.clean_sessions(read_table(spark, base, "website_sessions")),
                                     read_table(spark, base, "shop_orders"))
-    return publish_table(mart, MARTS, "channel_performance")
+    return _publish_mart(mart, "channel_performance", base)
 
 
 def build_product_performance(spark: SparkSession, base: str) -> DataFrame:
     mart = shop.product_performance(read_table(spark, base, "order_items"),
                                     read_table(spark, base, "products"),
                                     read_table(spark, base, "order_item_refunds"))
-    return publish_table(mart, MARTS, "product_performance")
+    return _publish_mart(mart, "product_performance", base)
 
 
 def orders_enriched_from(spark: SparkSession, base: str) -> DataFrame:
@@ -73,4 +94,4 @@ def build_orders_enriched(spark: SparkSession, base: str) -> DataFrame:
     The month layout is the one the incremental refresh maintains, and a
     reader filtering on ``order_month`` touches only the matching folders.
     """
-    return publish_table(orders_enriched_from(spark, base), MARTS, "orders_enriched", partition_by=["order_month"])
+    return _publish_mart(orders_enriched_from(spark, base), "orders_enriched", base, ["order_month"])

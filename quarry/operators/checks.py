@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 
 # --- single checks -------------------------------------------------------------
 
@@ -62,9 +64,11 @@ def relationship_violations(child: DataFrame, column: str, parent: DataFrame, fi
     """Child rows whose non-NULL ``column`` matches no parent ``field_name`` exactly.
 
     The parent side is reduced to its distinct keys first, so a parent with
-    many rows per key cannot multiply the anti join's work.
+    many rows per key cannot multiply the anti join's work, and settled on shared storage, so
+    that adaptive execution can split the partition of a hot child key.
     """
-    keys = parent.select(F.col(field_name).alias("__parent_key")).where(F.col("__parent_key").isNotNull()).distinct()
+    checkpoint_root(parent.sparkSession)
+    keys = parent.select(F.col(field_name).alias("__parent_key")).where(F.col("__parent_key").isNotNull()).distinct().checkpoint()
     return (child.where(F.col(column).isNotNull())
             .join(keys, F.col(column) == F.col("__parent_key"), "left_anti"))
 

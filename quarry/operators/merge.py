@@ -1,7 +1,7 @@
 """Upserting rows into a partitioned Parquet table by key.
 
 Plain Parquet has no MERGE, so an upsert rewrites only the partitions the
-new rows fall into: their current rows minus the keys being replaced, plus
+new rows fall into or leave: their current rows minus the keys being replaced, plus
 the new rows, written with dynamic partition overwrite. Partitions the
 update does not touch are neither read nor written.
 
@@ -37,21 +37,35 @@ def merge_into(spark: SparkSession, location: str, updates: DataFrame, key: str
     """Upsert ``updates`` into the table at ``location`` by ``key``.
 
     Matched rows are replaced, new keys inserted, nothing deleted. ``updates``
-    must hold one row per key, and ``partition_by`` must be determined by the
-    key (a row never moves between partitions). Merging the same updates
-    twice leaves the same table.
+    must hold one row per key. A row may move to another partition: the partitions that hold
+    the updated keys now are rewritten along with those of the new rows, and only these
+    are read whole. Merging the same updates twice leaves the same table.
     """
     keys = [key] if isinstance(key, str) else list(key)
     current = read_if_exists(spark, location)
     if current is None:
         write_partitions(updates, location, partition_by)
         return
-    touched = updates.select(partition_by).distinct()
-    kept = (current.join(touched, partition_by, "left_semi")
-            .join(updates.select(*keys), keys, "left_anti"))
+    left = [r[0] for r in current.join(updates.select(*keys), keys, "left_semi").select(partition_by).distinct().collect()]
+    entered = [r[0] for r in updates.select(partition_by).distinct().collect()]
+    touched = {*left, *entered}
+    within = F.col(partition_by).isin(*[v for v in touched if v is not None])
+    if None in touched:
+        within |= F.col(partition_by).isNull()
     checkpoint_root(spark)
+    kept = current.where(within).join(updates.select(*keys), keys, "left_anti")
     content = kept.unionByName(updates.select(*current.columns)).checkpoint(eager=True)
     write_partitions(content, location, partition_by)
+    filled = {r[0] for r in content.select(partition_by).distinct().collect()}
+    for value in touched - filled:  # every row moved out, so no new file replaced the old ones
+        content.drop(partition_by).limit(0).write.mode("overwrite").parquet(
+            f"{location}/{partition_folder(spark, partition_by, value)}")
+
+
+def partition_folder(spark: SparkSession, column: str, value: object) -> str:
+    """Folder name of one partition value, escaped as Spark writes it."""
+    catalog = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return catalog.getPartitionPathString(column, None if value is None else str(value))
 
 
 def read_merged(spark: SparkSession, location: str, columns: list[str]) -> DataFrame:

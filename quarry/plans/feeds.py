@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from quarry.functions.columns import date_parts, first_element, split_name
 from quarry.operators.keys import dense_key
 from quarry.schemas import BRANCHES, FORECASTS, STARGAZERS
+from quarry.session import checkpoint_root
 
 
 def as_struct(df: DataFrame, column: str, schema: T.DataType) -> Column:
@@ -224,8 +225,13 @@ def main_branches(flat_branches: DataFrame, names: tuple[str, ...] = MAIN_BRANCH
 
 
 def star_activity_main_branch(flat_stars: DataFrame, flat_branches: DataFrame) -> DataFrame:
-    """Star activity with one main branch per repository: one row per star."""
-    return _activity(flat_stars, _branch_side(main_branches(flat_branches)))
+    """Star activity with one main branch per repository: one row per star.
+
+    The branch list is settled on shared storage first. Both join sides are then plain
+    shuffles, of which adaptive execution can split a hot repository's partition.
+    """
+    checkpoint_root(flat_branches.sparkSession)
+    return _activity(flat_stars, _branch_side(main_branches(flat_branches).checkpoint()))
 
 
 #: Column order of the wide star table: the login moves ahead of the user id.

@@ -44,8 +44,13 @@ def filter_sources(df: DataFrame, column: str | Column, values=None) -> DataFram
 
 def sessions_from_sources(sessions: DataFrame, sources) -> DataFrame:
     """Ids of the sessions whose source (NULL read as ``direct``) is one of ``sources``."""
-    source = F.coalesce(F.col("utm_source"), F.lit(DEFAULT_SOURCE))
-    return sessions.where(source.isin(*sources)).select("website_session_id")
+    return sessions.where(from_sources(sources)).select("website_session_id")
+
+
+def from_sources(sources) -> Column:
+    """Whether a raw session came from one of ``sources``, in a form that reaches the file scan."""
+    named = F.col("utm_source").isin(*sources)
+    return named | F.col("utm_source").isNull() if DEFAULT_SOURCE in sources else named
 
 
 def orders_in_scope(orders: DataFrame, sessions: DataFrame | None = None, start=None, end=None,
@@ -132,7 +137,7 @@ def daily_trend_by_source(sessions: DataFrame, orders: DataFrame, refunds: DataF
     The daily table has no source column, so the subset is taken on the raw
     facts (two semi joins) and the daily rules are applied again.
     """
-    chosen = sessions.where(F.coalesce(F.col("utm_source"), F.lit(DEFAULT_SOURCE)).isin(*sources))
+    chosen = sessions.where(from_sources(sources))
     chosen_orders = orders.join(chosen.select("website_session_id"), "website_session_id", "left_semi")
     chosen_refunds = refunds.join(chosen_orders.select("order_id"), "order_id", "left_semi")
     daily = shop.daily_sales_from_totals(

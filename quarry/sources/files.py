@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import checkpoint_root
 from quarry.sources.store import publish_table
 
 #: CSV dialect of the shop exports, shared by reading and writing.
@@ -83,18 +84,26 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType,
     Each line is parsed on its own, so a broken line is kept aside with its
     text while every other line lands. Fields named in ``text_fields`` may
     arrive as objects or as JSON-encoded text; both are parsed into the
-    declared struct.
+    declared struct, and a line whose text cannot be parsed is set aside too.
+    Blank lines hold no record and are skipped.
     """
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
-    lines = spark.read.text(path)
+    lines = spark.read.text(path).where(F.trim("value") != "")
     parsed = lines.select(F.from_json("value", _json_schema(schema, text_fields), options).alias("r"), "value")
-    good = parsed.where(F.col(f"r.{CORRUPT}").isNull()).select(*[
-        F.from_json(F.col(f"r.{f.name}"), f.dataType).alias(f.name) if f.name in text_fields
-        else F.col(f"r.{f.name}").alias(f.name)
+    nested = {f.name: F.from_json(F.col(f"r.{f.name}"), _json_schema(f.dataType, ()), options)
+              for f in schema.fields if f.name in text_fields}
+    parsed = parsed.select("r", "value", *[c.alias(f"nested_{name}") for name, c in nested.items()])
+    broken = F.col(f"r.{CORRUPT}").isNotNull()
+    for name in nested:
+        text, struct = F.col(f"r.{name}"), F.col(f"nested_{name}")
+        broken |= text.isNotNull() & (F.trim(text) != "null") & (struct.isNull() | struct[CORRUPT].isNotNull())
+    checkpoint_root(spark)
+    parsed = parsed.withColumn("broken", F.coalesce(broken, F.lit(False))).checkpoint()  # parsed once, then split
+    good = parsed.where(~F.col("broken")).select(*[
+        (F.col(f"nested_{f.name}").dropFields(CORRUPT) if f.name in text_fields else F.col(f"r.{f.name}")).alias(f.name)
         for f in schema.fields])
-    rejected = parsed.where(F.col(f"r.{CORRUPT}").isNotNull()).select(F.col("value").alias("line"))
-    return good, rejected
+    return good, parsed.where("broken").select(F.col("value").alias("line"))
 
 
 #: Feed fields that producers may send as JSON text instead of an object.

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quarry.session import warehouse_root
+from quarry.session import new_run_folder, warehouse_root
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -51,23 +51,34 @@ def register_table(spark: SparkSession, namespace: str, name: str, location: str
     partitions = ", ".join(f"`{c}`" for c in partition_by)
     spark.sql(f"CREATE TABLE `{namespace}`.`{name}` ({columns}) USING parquet "
               f"PARTITIONED BY ({partitions}) LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE `{namespace}`.`{name}` RECOVER PARTITIONS")
 
 
 def publish_table(df: DataFrame, namespace: str, name: str, root: str | None = None,
                   partition_by: list[str] | None = None) -> DataFrame:
     """Overwrite a stored table with ``df`` and return the stored rows.
 
-    The write replaces the table's whole contents; the returned DataFrame reads
+    The write replaces the table's whole contents. Where the table exists already, the rows
+    are computed into a staging folder first, so a failure (a malformed input line, say) leaves the
+    old table as it was. The returned DataFrame reads
     back what was written (under the known schema, so no footers are read),
     so later steps start from the stored table and not from the lineage that
     built it.
     """
     spark = df.sparkSession
     location = table_location(spark, namespace, name, root)
-    writer = df.write.mode("overwrite")
+    staging = None
+    rows = df
+    if path_exists(spark, location):
+        staging = new_run_folder(spark, f"publish-{name}")
+        df.write.parquet(staging)
+        rows = spark.read.schema(df.schema).parquet(staging)
+    writer = rows.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
+    if staging:
+        remove_own_folder(spark, staging)
     register_table(spark, namespace, name, location, df.schema, partition_by)
     return spark.read.schema(stored_schema(df.schema, partition_by)).parquet(location).select(*df.columns)
 
@@ -77,6 +88,12 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop file system."""
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.exists(hadoop_path)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (a staging copy), on any Hadoop file system."""
     fs, hadoop_path = _file_system(spark, path)

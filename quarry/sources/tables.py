@@ -13,19 +13,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.schemas import RAW_TABLES
+from quarry.sources.store import path_exists
 
 
-def table_path(base: str, table: str) -> str:
-    """Location of a landed table: ``<base>/<table>.parquet`` or ``<base>/<table>``."""
+def table_path(spark: SparkSession, base: str, table: str) -> str:
+    """Location of a landed table: ``<base>/<table>.parquet`` or ``<base>/<table>``, on any Hadoop file system."""
     candidate = os.path.join(base, f"{table}.parquet")
-    if os.path.exists(candidate) or "://" in base:
-        return candidate
-    return os.path.join(base, table)
+    return candidate if path_exists(spark, candidate) else os.path.join(base, table)
 
 
 def read_table(spark: SparkSession, base: str, table: str) -> DataFrame:
     """Read one of the nine raw tables with its declared schema."""
-    return spark.read.schema(RAW_TABLES[table]).parquet(table_path(base, table))
+    return spark.read.schema(RAW_TABLES[table]).parquet(table_path(spark, base, table))
 
 
 def read_tables(spark: SparkSession, base: str, *tables: str) -> list[DataFrame]:

@@ -19,16 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quarry.functions.columns import as_decimal, percent
-from quarry.operators.merge import merge_into
-from quarry.session import new_run_folder
-from quarry.sources.store import remove_own_folder
+from quarry.operators.merge import write_partitions
 from quarry.plans import feeds, shop
 from quarry.schemas import FORECASTS, ORDER_ITEM_REFUNDS, SHOP_ORDERS, STARGAZERS, WEBSITE_PAGEVIEWS, WEBSITE_SESSIONS
 
 
 def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of Parquet files as a stream under a declared schema."""
-    reader = spark.readStream.schema(schema)
+    """A folder of Parquet files as a stream under a declared schema.
+
+    Files are taken however old they are: a delayed delivery may carry a modification time
+    far behind files that were already read.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -57,7 +59,8 @@ def land_pageviews(spark: SparkSession, source: str, target: str, checkpoint: st
 
 def row_fingerprint(df: DataFrame) -> F.Column:
     """SHA-256 of a row's JSON text: equal exactly when every column is equal."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), exact), 256)
 
 
 def flatten_forecast_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -117,7 +120,7 @@ def _facts(sessions: DataFrame, orders: DataFrame, refunds: DataFrame) -> DataFr
 
 
 def _daily_rows(totals: DataFrame) -> DataFrame:
-    """Daily-sales rows (plus their month) from per-date totals; dates without a session are held back."""
+    """Daily-sales rows from per-date totals; dates without a session are held back."""
     revenue = F.col("revenue").cast("decimal(16,2)")
     refund_amount = F.col("refund_amount").cast("decimal(16,2)")
     return totals.where(F.col("total_sessions") > 0).select(
@@ -129,7 +132,6 @@ def _daily_rows(totals: DataFrame) -> DataFrame:
         "total_refunds",
         refund_amount.alias("refund_amount"),
         (revenue - refund_amount).alias("net_revenue"),
-        F.trunc("date", "month").alias("month"),
     )
 
 
@@ -139,8 +141,9 @@ def daily_sales_stream(spark: SparkSession, sessions_source: str, orders_source:
 
     The three streams are unioned into one stream of dated facts and summed
     per date in the streaming state (one small row per date, kept without a
-    watermark, so no arrival is ever too late). Each micro-batch upserts the
-    dates it changed into the stored table, rewriting only their months. A
+    watermark, so no arrival is ever too late). The stored table has a
+    folder for each date, and each micro-batch replaces the folders of the dates it changed, so
+    no other date is read or written and repeating a stopped batch gives the same table. A
     date is written once it has a session; its orders and refunds that came
     earlier are already in its totals by then.
     """
@@ -150,14 +153,7 @@ def daily_sales_stream(spark: SparkSession, sessions_source: str, orders_source:
     totals = facts.groupBy("date").agg(*[F.sum(c).alias(c) for c in _FACT_COLUMNS[1:]])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is evaluated exactly once, into a staging folder;
-        # the merge then reads that copy instead of re-running the stateful
-        # aggregation behind ``batch``.
-        session = batch.sparkSession
-        staging = new_run_folder(session, f"daily-sales-batch-{batch_id}")
-        _daily_rows(batch).write.parquet(staging)
-        merge_into(session, target, session.read.parquet(staging), "date", "month")
-        remove_own_folder(session, staging)
+        write_partitions(_daily_rows(batch), target, "date")
 
     run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 

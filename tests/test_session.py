@@ -21,8 +21,8 @@ def test_checkpoint_root_follows_the_session(spark):
     assert first != second and first.startswith(root)
 
 
-def test_table_path_accepts_files_and_folders(tmp_path):
+def test_table_path_accepts_files_and_folders(spark, tmp_path):
     (tmp_path / "orders.parquet").mkdir()
     (tmp_path / "branches").mkdir()
-    assert table_path(str(tmp_path), "orders") == os.path.join(str(tmp_path), "orders.parquet")
-    assert table_path(str(tmp_path), "branches") == os.path.join(str(tmp_path), "branches")
+    assert table_path(spark, str(tmp_path), "orders") == os.path.join(str(tmp_path), "orders.parquet")
+    assert table_path(spark, str(tmp_path), "branches") == os.path.join(str(tmp_path), "branches")
