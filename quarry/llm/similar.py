@@ -5,6 +5,10 @@ into small groups of similar ones, and a matrix says which n-grams occur in whic
 of the wanted similarity holds most of another set's rarest n-grams. Counting these in the matrix
 bounds the overlap of a group's sets with every member of another group, and only
 groups that reach the needed overlap are opened. There, the same bound over whole sets comes first.
+
+Thousands of near copies fill many groups that all resemble each other. So each group is first
+compared with itself and with one earlier group, which joins such copies into few components. After
+that, groups that lie in the same component no longer meet in the matrix.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from quarry.llm.tables import staged
 
 GROUP_SETS = 256          # sets of a group at most
 GROUP_TOKENS = 200_000    # n-grams of a group at most, unless one set has more
-COMMON = 50_000           # n-grams ranked as common
+COMMON = 1 << 18          # n-grams whose counts are sent to the tasks at most; all others rank as rare
 _SURVEY = 32              # one in so many documents is read to find common n-grams
 _SIGN = (1 << 63)
 
@@ -44,11 +48,14 @@ def spare(n: int, share: int) -> int:
     return n - -(-share * n // 100)
 
 
-def _rarest(own: np.ndarray, common: np.ndarray, count: int) -> np.ndarray:
-    """A set's `count` rarest n-grams. All sets are ranked alike: those outside `common` first, then by hash."""
-    known = np.isin(own, common, assume_unique=True) if len(common) else np.zeros(len(own), bool)
-    rare = own[~known][:count]
-    return rare if len(rare) == count else np.concatenate((rare, own[known][:count - len(rare)]))
+def _rarest(own: np.ndarray, common: tuple[np.ndarray, np.ndarray], count: int) -> np.ndarray:
+    """A set's `count` rarest n-grams. All sets are ranked alike: by how many sets hold an n-gram (0 if not in `common`), then by hash."""
+    known, holders = common
+    if count >= len(own) or not len(known):
+        return own[:count]
+    place = np.minimum(np.searchsorted(known, own), len(known) - 1)
+    held = np.where(known[place] == own, holders[place], 0)
+    return own[np.argsort(held, kind="stable")[:count]]
 
 
 def asked(n: int, share: int) -> int:
@@ -67,7 +74,15 @@ def _longs(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))
 
 
-def _common(rows: DataFrame, width: int) -> np.ndarray:
+def _most_held(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The COMMON n-grams of highest count from (`gram`, `n`), ascending, and their counts."""
+    top = counts.orderBy(F.desc("n"), "gram").limit(COMMON).toPandas()
+    grams, held = top["gram"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    order = np.argsort(grams)
+    return grams[order], held[order]
+
+
+def _common(rows: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """N-grams that many documents share. They only decide the ranking, so any estimate gives right results."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,8 +91,7 @@ def _common(rows: DataFrame, width: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(n)], ["gram", "n"])
 
     few = rows.where(F.pmod(F.xxhash64("id"), F.lit(_SURVEY)) == 0).mapInArrow(count, "gram long, n long")
-    top = few.groupBy("gram").agg(F.sum("n").alias("n")).where("n >= 4").orderBy(F.desc("n"), "gram").limit(COMMON).collect()
-    return np.sort(np.array([r["gram"] for r in top], np.int64).view(np.uint64))
+    return _most_held(few.groupBy("gram").agg(F.sum("n").alias("n")).where("n >= 4"))
 
 
 def _profiles(rows: DataFrame, width: int, share: int, common) -> DataFrame:
@@ -95,13 +109,36 @@ def _profiles(rows: DataFrame, width: int, share: int, common) -> DataFrame:
     return rows.mapInArrow(profile, "id long, n long, one long, two long, rare array<long>, need int")
 
 
-def _groups(rows: DataFrame, width: int, share: int, common) -> DataFrame:
-    """Groups of similar sets from (`id`, `text`, `home`): ids, sizes, n-grams and the group's rows of the matrix."""
+def _promising(profiles: DataFrame) -> DataFrame:
+    """Sets that have enough of their rarest n-grams in common with other sets: `id`, the most and the least of these n-grams."""
+    shared = (profiles.select("one", F.explode("rare").alias("gram")).groupBy("gram")
+              .agg(F.min("one").alias("least"), F.max("one").alias("most"), F.count("*").alias("holders")).where("least < most"))
+    return (profiles.select("id", "need", F.explode("rare").alias("gram")).join(staged(shared.select("gram", "holders")), "gram")
+            .groupBy("id", "need").agg(F.count("*").alias("held"), F.max(F.struct("holders", "gram"))["gram"].alias("home"), F.min("gram").alias("near"))
+            .where("held >= need").select("id", "home", "near"))
+
+
+def _grams(rows: DataFrame, width: int) -> DataFrame:
+    """The n-gram sets of the texts in (`id`, `text`)."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), _longs([own for _, own in _sets(batch.column(1), width)])],
-                                             ["id", "home", "grams"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), _longs([own for _, own in _sets(batch.column(1), width)])], ["id", "grams"])
+    return rows.select("id", "text").mapInArrow(read, "id long, grams array<long>")
+
+
+def _ranked(sets: DataFrame, share: int, common) -> DataFrame:
+    """What `_profiles` says of rarest n-grams, for distinct sets that are at hand."""
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            flat, at = batch.column(1).values.to_numpy().view(np.uint64), batch.column(1).offsets.to_numpy()
+            rare = [_rarest(flat[a:b], common.value, asked(b - a, share)) for a, b in zip(at[:-1], at[1:], strict=True)]
+            need = [len(r) - spare(n, share) for r, n in zip(rare, np.diff(at), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(0), _longs(rare), pa.array(need, pa.int32())], ["id", "one", "rare", "need"])
+    return sets.select("id", "grams").mapInArrow(rank, "id long, one long, rare array<long>, need int")
 
+
+def _groups(sets: DataFrame, share: int, common) -> DataFrame:
+    """Groups of sets of one `home`, with like `near` side by side: ids, sizes, n-grams and the group's rows of the matrix."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, home, tokens = [], None, 0
         for batch in batches:
@@ -118,13 +155,12 @@ def _groups(rows: DataFrame, width: int, share: int, common) -> DataFrame:
             yield _packed(done, common.value, share)
         yield _packed([held] if held else [], common.value, share)
 
-    return (rows.select("id", "text", "home").mapInArrow(read, "id long, home long, grams array<long>")
-            .repartitionByRange("home", "id").sortWithinPartitions("home", "id")
+    return (sets.repartitionByRange("home", "near", "id").sortWithinPartitions("home", "near", "id").select("id", "home", "grams")
             .mapInArrow(pack, "ids array<long>, sizes array<int>, grams array<long>, asks array<long>, offers array<long>, need int")
             .withColumn("group", F.col("ids")[0]))
 
 
-def _packed(groups: list, common: np.ndarray, share: int) -> pa.RecordBatch:
+def _packed(groups: list, common: tuple, share: int) -> pa.RecordBatch:
     ids = pa.array([[doc for doc, _ in g] for g in groups], pa.list_(pa.int64()))
     sizes = pa.array([[len(own) for _, own in g] for g in groups], pa.list_(pa.int32()))
     grams = _longs([np.concatenate([own for _, own in g]) for g in groups])
@@ -171,7 +207,30 @@ def links_between(left: tuple, right: tuple, share: int) -> list[tuple[int, int]
     return [(int(a), int(b)) for a, b in zip(ids[ids != labels], labels[ids != labels], strict=True)]
 
 
-def _open(pairs: DataFrame, share: int) -> DataFrame:
+def _earlier(groups: DataFrame) -> DataFrame:
+    """For each group the one that shares most n-grams with it, of those that are the first to hold some n-gram."""
+    first = groups.select("group", F.explode("offers").alias("gram")).groupBy("gram").agg(F.min("group").alias("right"))
+    return (groups.select(F.col("group").alias("left"), "need", F.explode("asks").alias("gram")).join(first, "gram").where("left != right")
+            .groupBy("left", "need", "right").agg(F.count("*").alias("held")).where("held >= need")
+            .groupBy("left").agg(F.max_by("right", F.struct("held", "right")).alias("right")))
+
+
+def _qualifying(groups: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs of groups that share enough n-grams for a link, unless `found` has all their sets in one component already."""
+    held = (groups.select("group", F.explode("ids").alias("id")).join(found, F.col("id") == F.col("node"), "left")
+            .groupBy("group").agg(F.min(F.coalesce("component", "id")).alias("least"), F.max(F.coalesce("component", "id")).alias("most")))
+    rows = groups.select("group", "need", "asks", "offers").join(held, "group")
+    side = lambda name, *more: [F.col("group").alias(name), F.col("least").alias(f"{name}_least"), F.col("most").alias(f"{name}_most"), *more]
+    offers = rows.select(*side("right", F.explode("offers").alias("gram")))
+    open_grams = staged(offers.groupBy("gram").agg(F.count("*").alias("groups"), F.min("right_least").alias("least"), F.max("right_most").alias("most"))
+                        .where("groups > 1 and least < most").select("gram"))
+    asks = rows.select(*side("left", "need", F.explode("asks").alias("gram"))).join(open_grams, "gram")
+    return (asks.join(offers, "gram").where("left < right and least(left_least, right_least) < greatest(left_most, right_most)")
+            .groupBy("left", "right", "need").agg(F.count("*").alias("held")).where("held >= need").select("left", "right"))
+
+
+def _open(groups: DataFrame, pairs: DataFrame, share: int) -> DataFrame:
+    """Links between the sets of each pair of groups."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -179,7 +238,9 @@ def _open(pairs: DataFrame, share: int) -> DataFrame:
                 sides = [tuple(batch.column(c + k)[row].values.to_numpy() for k in range(3)) for c in (0, 3)]
                 found += links_between(*sides, share)
             yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
-    return pairs.mapInArrow(compare, "a long, b long")
+
+    side = lambda name: groups.select(F.col("group").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("ids", "sizes", "grams")])
+    return pairs.join(side("left"), "left").join(side("right"), "right").drop("left", "right").mapInArrow(compare, "a long, b long")
 
 
 def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, share: int = 80) -> DataFrame:
@@ -197,20 +258,16 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     digest = ["n", "one", "two"]
     classes = staged(profiles.where("n > 0").groupBy(*digest).agg(F.min("id").alias("first"), F.count("*").alias("copies")))
 
-    shared = (profiles.select("one", F.explode("rare").alias("gram")).groupBy("gram")
-              .agg(F.min("one").alias("least"), F.max("one").alias("most")).where("least < most").select("gram"))
-    homes = (profiles.select("id", "need", F.explode("rare").alias("gram")).join(staged(shared), "gram")
-             .groupBy("id", "need").agg(F.count("*").alias("held"), F.min("gram").alias("home")).where("held >= need"))
-    homes = staged(homes.join(classes.select(F.col("first").alias("id")), "id", "left_semi").select("id", "home"))
-    groups = staged(_groups(rows.join(homes, "id"), width, share, common))
-    asks = groups.select(F.col("group").alias("left"), "need", F.explode("asks").alias("gram"))
-    offers = groups.select(F.col("group").alias("right"), F.explode("offers").alias("gram"))
-    alike = (asks.join(offers, "gram").where("left < right").groupBy("left", "right", "need").agg(F.count("*").alias("held"))
-             .where("held >= need").select("left", "right")
-             .union(groups.where(F.size("ids") > 1).select("group", "group")))
-    side = lambda name: groups.select(F.col("group").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("ids", "sizes", "grams")])
-    opened = alike.join(side("left"), "left").join(side("right"), "right").drop("left", "right")
-    found = connected_components(staged(_open(opened, share)))
+    likely = staged(_promising(profiles).join(classes.select(F.col("first").alias("id")), "id", "left_semi").select("id"))
+    sets = staged(_grams(rows.join(likely, "id"), width))
+    # The survey misses n-grams of middling frequency. Among the few sets left, all are counted, and the test is made again.
+    held = sets.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("n")).where("n > 2")
+    common = spark.sparkContext.broadcast(_most_held(held))
+    sets = staged(sets.join(staged(_promising(staged(_ranked(sets, share, common)))), "id"))
+    groups = staged(_groups(sets, share, common))
+    pairs = groups.where(F.size("ids") > 1).select(F.col("group").alias("left"), F.col("group").alias("right")).union(_earlier(groups))
+    found = staged(connected_components(staged(_open(groups, pairs, share))))
+    found = connected_components(found.union(staged(_open(groups, _qualifying(groups, found), share))))
 
     named = classes.join(found, F.col("first") == F.col("node"), "left").select(*digest, F.coalesce("component", "first").alias("component"))
     return (profiles.drop("rare", "need").join(staged(named), digest, "left")
