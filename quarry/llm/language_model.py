@@ -122,17 +122,21 @@ def class_logs(net: Network, classes: np.ndarray, offsets: np.ndarray, lanes: in
     """Natural log probability of each class given those before it in its text."""
     given, wanted, used, at = windows(classes, offsets)
     out = np.zeros(len(classes))
+    last = np.vstack((net.weights[8], net.weights[9]))  # the bias as weights of a constant input
+    steepest, ones = np.sqrt((last * last).sum(0).max()), np.ones((last.shape[1], 1), np.float32)
     for k in range(0, len(given), lanes):
         part = slice(k, k + lanes)
         state = _read(net, given[part])[0][used[part]]
+        state = np.concatenate((state, np.ones((len(state), 1), state.dtype)), 1)
+        bounded = steepest * np.sqrt(np.einsum("ij,ij->i", state, state).max(initial=0)) < 80  # no score can be larger
         target, places = wanted[part][used[part]], at[part][used[part]]
         for j in range(0, len(state), 1024):  # small enough to stay in the processor's cache
-            scores = state[j:j + 1024] @ net.weights[8]
-            scores += net.weights[9]
+            scores = state[j:j + 1024] @ last
             own = scores[np.arange(len(scores)), target[j:j + 1024]]
-            np.minimum(scores, 80, out=scores)
+            if not bounded:
+                np.minimum(scores, 80, out=scores)
             np.exp(scores, out=scores)
-            out[places[j:j + 1024]] = np.minimum(own, 80) - np.log(scores @ np.ones(scores.shape[1], np.float32))
+            out[places[j:j + 1024]] = np.minimum(own, 80) - np.log((scores @ ones)[:, 0])
     return out
 
 
