@@ -56,6 +56,13 @@ def date_parts(day: str | Column) -> list[Column]:
     return [F.year(d).alias("anio"), F.month(d).alias("mes"), F.dayofmonth(d).alias("dia")]
 
 
+def epoch_seconds(ts: str | Column) -> Column:
+    """Seconds from 1970 to a zoneless timestamp with its fraction, exact in any session time zone."""
+    t = col(ts)
+    whole = F.unix_date(F.to_date(t)).cast("bigint") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return whole + F.extract(F.lit("SECOND"), t)
+
+
 def as_decimal(c: str | Column) -> Column:
     """A count widened to an exact ``decimal(20,0)`` for ratio arithmetic."""
     return col(c).cast("decimal(20,0)")

@@ -87,3 +87,8 @@ def star_feed_build(spark: SparkSession, base: str, low: int = 1, high: int = 10
              store=(MARTS, "star_activity_wide")),
     ]
     return gated_build(spark, steps, star_checks(low, high))
+
+
+def forecast_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far forecasts lay from the last one for the same slot, per city and days ahead."""
+    return feeds.forecast_drift(read_table(spark, base, "forecasts"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.jobs import shop as shop_jobs
-from quarry.plans import reports, shop
+from quarry.plans import reports, shop, visitors
 from quarry.schemas import RAW_TABLES, SHOP_TABLES
 from quarry.sources.tables import read_table
 
@@ -119,3 +119,21 @@ def repeat_session_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 def refund_lag(spark: SparkSession, base: str) -> DataFrame:
     return reports.refund_lag(read_table(spark, base, "order_items"), read_table(spark, base, "order_item_refunds"))
+
+
+def order_funnel_daily(spark: SparkSession, base: str) -> DataFrame:
+    return visitors.order_funnel_daily(read_table(spark, base, "website_pageviews"))
+
+
+def channel_attribution(spark: SparkSession, base: str) -> DataFrame:
+    return visitors.channel_attribution(*_orders_sessions(spark, base))
+
+
+def visitor_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    orders, sessions = _orders_sessions(spark, base)
+    return visitors.visitor_cohorts(sessions, orders)
+
+
+def revenue_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    orders, sessions = _orders_sessions(spark, base)
+    return visitors.revenue_reconciliation(orders, read_table(spark, base, "order_items"), sessions)

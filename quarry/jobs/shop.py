@@ -12,7 +12,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import shop
+from quarry.plans import shop, visitors
 from quarry.sources.store import list_markers, publish_table, publish_view, table_location, touch_marker
 from quarry.sources.tables import read_table
 
@@ -95,3 +95,11 @@ def build_orders_enriched(spark: SparkSession, base: str) -> DataFrame:
     reader filtering on ``order_month`` touches only the matching folders.
     """
     return _publish_mart(orders_enriched_from(spark, base), "orders_enriched", base, ["order_month"])
+
+
+def build_session_journeys(spark: SparkSession, base: str) -> DataFrame:
+    """Overwrite ``shop_marts.session_journeys``: one row per session with its pages and orders."""
+    journeys = visitors.session_journeys(read_table(spark, base, "website_sessions"),
+                                         read_table(spark, base, "website_pageviews"),
+                                         read_table(spark, base, "shop_orders"))
+    return _publish_mart(journeys, "session_journeys", base)

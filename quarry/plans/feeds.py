@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.columns import date_parts, first_element, split_name
+from quarry.functions.columns import date_parts, epoch_seconds, first_element, split_name
 from quarry.operators.keys import dense_key
 from quarry.schemas import BRANCHES, FORECASTS, STARGAZERS
 from quarry.session import checkpoint_root
@@ -128,6 +128,27 @@ def forecast_wide(flat: DataFrame, order_by: list[str] | None = None) -> DataFra
     return dense_key(flat.select(*FORECAST_WIDE_COLUMNS), "pronostico_id", order_by=order_by)
 
 
+def forecast_drift(raw: DataFrame) -> DataFrame:
+    """Per city and days ahead: how far temperature forecasts lay from the last one made for their slot.
+
+    Records fetched twice count once, and those without a temperature not at all. Where
+    several records share a slot's last fetch time, their mean is its last temperature.
+    The last forecasts are settled on shared storage first, so that adaptive execution can split a
+    slot that very many records share.
+    """
+    records = raw.distinct().select(as_struct(raw, "city", _declared(FORECASTS, "city"))["id"].alias("ciudad_id"), "dt", "extracted_at",
+                                    as_struct(raw, "main", _declared(FORECASTS, "main"))["temp"].alias("temp")).where("temp is not null")
+    checkpoint_root(raw.sparkSession)
+    last = (records.groupBy("ciudad_id", "dt", "extracted_at").agg(F.avg("temp").alias("temp"))
+            .groupBy(F.col("ciudad_id").alias("city"), F.col("dt").alias("slot"))
+            .agg(F.max(F.struct("extracted_at", "temp")).alias("last")).checkpoint())
+    ahead = F.floor((F.col("dt") - epoch_seconds("extracted_at")) / 86400).cast("int")
+    return (records.join(last, F.col("ciudad_id").eqNullSafe(F.col("city")) & (F.col("dt") == F.col("slot")))
+            .where(F.col("extracted_at") < F.col("last.extracted_at"))
+            .groupBy("ciudad_id", ahead.alias("days_ahead"))
+            .agg(F.count("*").alias("forecasts"), F.avg(F.abs(F.col("temp") - F.col("last.temp"))).alias("mean_change_c")))
+
+
 def flatten_stars(raw: DataFrame) -> DataFrame:
     """User fields out of the user object, plus the star's calendar parts.
 

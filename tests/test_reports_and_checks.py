@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from quarry.jobs import quality
+from quarry.jobs import feeds, quality, shop
 from quarry.jobs import reports as jobs
 from quarry.plans.sql import reference_sql
 
@@ -30,6 +30,12 @@ QUERIES = {
     "pageview_surrogate_key": jobs.pageview_surrogate_key,
     "repeat_session_revenue": jobs.repeat_session_revenue,
     "refund_lag": jobs.refund_lag,
+    "order_funnel_daily": jobs.order_funnel_daily,
+    "channel_attribution": jobs.channel_attribution,
+    "visitor_cohorts": jobs.visitor_cohorts,
+    "revenue_reconciliation": jobs.revenue_reconciliation,
+    "session_journeys": shop.build_session_journeys,
+    "forecast_drift": feeds.forecast_drift,
     "forecast_time_key_repeats": quality.forecast_time_key_repeats,
     "stars_without_login": quality.stars_without_login,
     "sessions_with_unknown_device": quality.sessions_with_unknown_device,
