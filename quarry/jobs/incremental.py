@@ -10,11 +10,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.jobs import shop as shop_jobs
 from quarry.operators.merge import merge_into, read_merged, write_partitions
 from quarry.plans import shop
+from quarry.sources.store import path_exists, register_table, table_location
+from quarry.sources.tables import read_tables
 
 
 def build_order_months(location: str, enriched: DataFrame) -> None:
@@ -43,8 +48,13 @@ def refresh_order_months(spark: SparkSession, location: str, orders: DataFrame,
     ``new_*`` frames hold the batch itself. Returns the months rewritten.
     """
     months = touched_months(orders, new_orders, new_items, new_refunds)
-    in_months = orders.join(months, F.trunc(F.to_date("created_at"), "month") == months["order_month"],
-                            "left_semi")
+    touched = sorted(r[0] for r in months.collect())  # one value per month at most
+    months = spark.createDataFrame([(m,) for m in touched], "order_month date")
+    if not touched:
+        return months
+    since, until = (F.lit(m).cast("timestamp_ntz") for m in (touched[0], touched[-1] + timedelta(days=31)))
+    in_months = orders.where((F.col("created_at") >= since) & (F.col("created_at") < until)
+                             & F.trunc(F.to_date("created_at"), "month").isin(touched))
     ids = in_months.select("order_id")
     rebuilt = shop.orders_enriched(in_months, sessions, products,
                                    items.join(ids, "order_id", "left_semi"),
@@ -53,6 +63,27 @@ def refresh_order_months(spark: SparkSession, location: str, orders: DataFrame,
     return months
 
 
+def refresh_published_orders(spark: SparkSession, base: str, since: str | None = None) -> DataFrame:
+    """Bring ``shop_marts.orders_enriched`` up to date with rows that arrived since its last build.
+
+    New are the orders, items and refunds created at or after ``since``, by default the time of the newest
+    order in the table; name an earlier time where rows may arrive late. Only the order months that
+    they touch are rewritten. Without a stored table, it is built whole. Returns the table.
+    """
+    location = table_location(spark, shop_jobs.MARTS, "orders_enriched")
+    if not path_exists(spark, location):
+        return shop_jobs.build_orders_enriched(spark, base)
+    stored = read_order_months(spark, location)
+    newest = F.lit(since).cast("timestamp_ntz") if since else F.lit(stored.agg(F.max("created_at")).first()[0]).cast("timestamp_ntz")
+    orders, sessions, products, items, refunds = read_tables(
+        spark, base, "shop_orders", "website_sessions", "products", "order_items", "order_item_refunds")
+    new = F.coalesce(F.col("created_at") >= newest, F.lit(True))  # an empty table has no newest order
+    refresh_order_months(spark, location, orders, sessions, products, items, refunds,
+                         orders.where(new), items.where(new), refunds.where(new))
+    register_table(spark, shop_jobs.MARTS, "orders_enriched", location, stored.schema, ["order_month"])
+    return read_order_months(spark, location)
+
+
 def read_order_months(spark: SparkSession, location: str) -> DataFrame:
     return read_merged(spark, location, shop.ORDERS_ENRICHED_COLUMNS)
 

@@ -30,7 +30,7 @@ from quarry.operators.contracts import flag_violations, split_clean, violation_r
 from quarry.plans import reports
 from quarry.schemas import SHOP_CONTRACTS, SHOP_TABLES
 from quarry.session import checkpoint_root
-from quarry.sources.store import list_markers, publish_table, read_published, table_location, touch_marker
+from quarry.sources.store import list_markers, path_exists, publish_table, read_published, table_location, touch_marker
 from quarry.sources.tables import read_table
 
 MARTS = shop_jobs.MARTS
@@ -147,6 +147,37 @@ def shop_warehouse_refresh(spark: SparkSession, base: str) -> DataFrame:
     return refresh_shop_warehouse(spark, base)
 
 
+#: The models of each layer of the warehouse.
+LAYERS = {"staging": tuple(STAGING_VIEWS), "marts": tuple(MART_BUILDERS)}
+
+
+def refresh_layer(spark: SparkSession, base: str, layer: str) -> DataFrame:
+    """Build and check one layer, ``staging`` or ``marts``, and leave the other as it stands.
+
+    Returns one row per model of both layers: model, layer, row_count as published, checks_run
+    and checks_failed. The other layer is only counted; a mart that was never built
+    counts NULL rows.
+    """
+    chosen = LAYERS[layer]
+    build = {**STAGING_VIEWS, **MART_BUILDERS}
+    models = {name: build[name](spark, base) for name in chosen}
+    ran = (check_report(models, [c for c in SHOP_CHECKS if c.model in chosen])
+           .groupBy("model").agg(F.count("*").alias("run"), F.count_if(F.col("failures") > 0).alias("failed")))
+    counts = []
+    for part, names in LAYERS.items():
+        for name in names:
+            if part == "marts" and name not in models and not path_exists(spark, table_location(spark, MARTS, name)):
+                count = spark.range(1).select(F.lit(None).cast("bigint").alias("row_count"))
+            else:
+                published = models[name] if name in models else (
+                    STAGING_VIEWS[name](spark, base) if part == "staging" else read_published(spark, MARTS, name))
+                count = published.agg(F.count("*").alias("row_count"))
+            counts.append(count.select(F.lit(name).alias("model"), F.lit(part).alias("layer"), "row_count"))
+    return (reduce(DataFrame.unionByName, counts).join(ran, "model", "left")
+            .select("model", "layer", "row_count", F.coalesce("run", F.lit(0)).cast("bigint").alias("checks_run"),
+                    F.coalesce("failed", F.lit(0)).cast("bigint").alias("checks_failed")))
+
+
 # --- load contracts ----------------------------------------------------------------
 
 QUARANTINE = "shop_quarantine"

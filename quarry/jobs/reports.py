@@ -9,6 +9,7 @@ older than the raw data it is asked about and never rewrites one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.jobs import shop as shop_jobs
 from quarry.plans import reports, shop, visitors
@@ -49,9 +50,13 @@ def revenue_by_product(spark: SparkSession, base: str) -> DataFrame:
     return reports.revenue_by_product(read_table(spark, base, "shop_orders"), read_table(spark, base, "products"))
 
 
-def _channel_table(spark: SparkSession, base: str) -> DataFrame:
-    return shop.channel_totals(shop.clean_sessions(read_table(spark, base, "website_sessions")),
-                               read_table(spark, base, "shop_orders"))
+def _channel_table(spark: SparkSession, base: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Channel totals; with dates, the session scan skips rows outside the months they fall in."""
+    sessions = read_table(spark, base, "website_sessions")
+    if start and end:
+        after = F.add_months(F.trunc(F.lit(end).cast("date"), "month"), 1).cast("timestamp_ntz")
+        sessions = sessions.where((F.col("created_at") >= F.lit(start).cast("timestamp_ntz")) & (F.col("created_at") < after))
+    return shop.channel_totals(shop.clean_sessions(sessions), read_table(spark, base, "shop_orders"))
 
 
 def channel_conversion(spark: SparkSession, base: str) -> DataFrame:
@@ -59,7 +64,7 @@ def channel_conversion(spark: SparkSession, base: str) -> DataFrame:
 
 
 def channel_conversion_filtered(spark: SparkSession, base: str) -> DataFrame:
-    return reports.channel_conversion(_channel_table(spark, base),
+    return reports.channel_conversion(_channel_table(spark, base, DASHBOARD_START, DASHBOARD_END),
                                       DASHBOARD_START, DASHBOARD_END, DASHBOARD_SOURCES)
 
 

@@ -299,11 +299,15 @@ DISPLAY_ORDER = {
 }
 
 
+def display_keys(mart: str) -> list[Column]:
+    """Sort keys of a mart's presentation order."""
+    return [F.col(c).asc_nulls_last() if how == "asc" else F.col(c).desc_nulls_last()
+            for c, how in DISPLAY_ORDER[mart]]
+
+
 def display_order(df: DataFrame, mart: str) -> DataFrame:
     """``df`` sorted the way the mart is presented (ties keep no particular order)."""
-    keys = [F.col(c).asc_nulls_last() if how == "asc" else F.col(c).desc_nulls_last()
-            for c, how in DISPLAY_ORDER[mart]]
-    return df.orderBy(*keys)
+    return df.orderBy(*display_keys(mart))
 
 
 # --- wide order table ------------------------------------------------------------

@@ -11,6 +11,7 @@ from quarry import schemas
 from quarry.jobs import incremental
 from quarry.operators.merge import merge_into
 from quarry.plans import shop
+from quarry.sources.tables import read_table
 from quarry.streaming import jobs as streams
 
 from rowcompare import normalized
@@ -130,3 +131,61 @@ def test_daily_sales_stream_updates_earlier_days(spark, tmp_path):
     got = normalized(streams.read_daily_sales(spark, target).collect())
     expected = normalized(shop.daily_sales(sessions, orders, refunds.unionByName(late)).collect())
     assert got == expected
+
+
+def test_published_orders_take_in_new_rows_and_leave_other_months(spark, data_dir, tmp_path):
+    from quarry.jobs import incremental, shop as shop_jobs
+    from quarry.schemas import SHOP_TABLES
+    source, base = os.path.join(data_dir, "odd"), str(tmp_path / "raw")
+    early = "created_at < timestamp_ntz'2025-07-01'"
+    for name in SHOP_TABLES:
+        table = read_table(spark, source, name)
+        (table.where(early) if name in ("shop_orders", "order_items", "order_item_refunds") else table).write.parquet(f"{base}/{name}")
+    shop_jobs.build_orders_enriched(spark, base)
+    before = set(spark.table("shop_marts.orders_enriched").inputFiles())
+    for name in ("shop_orders", "order_items", "order_item_refunds"):
+        read_table(spark, source, name).where(f"not {early}").write.mode("append").parquet(f"{base}/{name}")
+    got = incremental.refresh_published_orders(spark, base, "2025-07-01")
+    assert normalized(got.collect()) == normalized(shop_jobs.orders_enriched_from(spark, source).collect())
+    stored = spark.table("shop_marts.orders_enriched")
+    assert stored.count() == got.count() and before & set(stored.inputFiles())
+
+
+def test_marts_are_exported_in_presentation_order(spark, data_dir, tmp_path):
+    from quarry.jobs.exports import sales_report_export
+    rows = sales_report_export(spark, os.path.join(data_dir, "odd"), str(tmp_path / "out")).collect()
+    key = {"daily_sales": lambda r: r["period"].toordinal(), "product_performance": lambda r: -r["revenue"],
+           "channel_performance": lambda r: (-r["period"].toordinal(), -r["revenue"])}
+    for mart, order in key.items():
+        mine = [r for r in rows if r["mart"] == mart]
+        ranks = sorted(map(order, mine))
+        first = {}
+        for place, value in enumerate(ranks, 1):
+            first.setdefault(value, place)
+        assert mine and all(r["position"] == first[order(r)] for r in mine)
+        files = sorted((tmp_path / "out" / mart).glob("part-*.csv"))
+        written = [line for f in files for line in f.read_text().splitlines()[1:]]
+        assert len(written) == len(mine)
+        if mart == "daily_sales":
+            assert written == sorted(written)
+
+
+def test_one_layer_runs_without_the_other(spark, data_dir):
+    from quarry.jobs import refresh, shop as shop_jobs
+    refresh.shop_warehouse_refresh(spark, os.path.join(data_dir, "sf0.001"))
+    stored = spark.table("shop_marts.orders_enriched").inputFiles()
+    rows = {r["model"]: r for r in refresh.refresh_layer(spark, os.path.join(data_dir, "odd"), "staging").collect()}
+    assert len(rows) == 9 and sum(r["checks_run"] for r in rows.values()) == 14
+    assert rows["clean_orders"]["row_count"] == read_table(spark, os.path.join(data_dir, "odd"), "shop_orders").count()
+    assert rows["orders_enriched"]["row_count"] == read_table(spark, os.path.join(data_dir, "sf0.001"), "shop_orders").count()
+    assert spark.table("shop_marts.orders_enriched").inputFiles() == stored
+    assert shop_jobs.holds_input(spark, "orders_enriched", os.path.join(data_dir, "sf0.001"))
+
+
+def test_pageview_stream_has_a_standing_target(spark, data_dir, tmp_path):
+    from quarry.jobs import arrivals
+    views = read_table(spark, os.path.join(data_dir, "odd"), "website_pageviews")
+    views.write.parquet(str(tmp_path / "website_pageviews"))
+    assert arrivals.follow_pageviews(spark, str(tmp_path)).count() == views.count()
+    views.limit(3).write.mode("append").parquet(str(tmp_path / "website_pageviews"))
+    assert arrivals.follow_pageviews(spark, str(tmp_path)).count() == views.count() + 3
