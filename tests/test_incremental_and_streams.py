@@ -7,6 +7,8 @@ import os
 import shutil
 from decimal import Decimal as D
 
+import pytest
+
 from quarry import schemas
 from quarry.jobs import incremental
 from quarry.operators.merge import merge_into
@@ -189,3 +191,19 @@ def test_pageview_stream_has_a_standing_target(spark, data_dir, tmp_path):
     assert arrivals.follow_pageviews(spark, str(tmp_path)).count() == views.count()
     views.limit(3).write.mode("append").parquet(str(tmp_path / "website_pageviews"))
     assert arrivals.follow_pageviews(spark, str(tmp_path)).count() == views.count() + 3
+
+
+def test_history_keeps_versions_gaps_and_repeated_loads(spark, tmp_path):
+    from quarry.operators.history import extend_history
+    location, day = str(tmp_path / "history"), lambda n: dt.date(2026, 1, n)
+    loads = {1: {1: "a", 2: None, 3: "c"}, 2: {1: "b", 2: None}, 3: {1: "b", 2: None, 3: "c"}, 4: {}}
+    for n, rows in loads.items():
+        for _ in range(2):  # the second time changes nothing
+            got = extend_history(location, spark.createDataFrame(list(rows.items()), "id long, name string"), "id", day(n)).collect()
+            for k in range(1, n + 1):
+                valid = {r["id"]: r["name"] for r in got if r["valid_from"] <= day(k) and (r["valid_to"] is None or r["valid_to"] > day(k))}
+                assert valid == loads[k]
+    assert sorted((r["id"], r["name"], r["valid_from"].day, r["valid_to"].day) for r in got if r["id"] != 2) == [
+        (1, "a", 1, 2), (1, "b", 2, 4), (3, "c", 1, 2), (3, "c", 3, 4)]
+    with pytest.raises(ValueError):
+        extend_history(location, spark.createDataFrame([], "id long, name string"), "id", day(2))
