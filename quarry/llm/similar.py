@@ -14,6 +14,7 @@ that, groups that lie in the same component no longer meet in the matrix.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,22 @@ def asked(n: int, share: int) -> int:
     return 0 if 100 * n < share * (n + 1) else min(n, 2 * spare(n, share) + 1)  # 0: no other set is that close
 
 
+@lru_cache(1 << 16)
+def needed(n: int, share: int) -> int:
+    """How many of the n-grams that a set of n asks for also lie among those that any similar set asks for, at least.
+
+    Of two sets' rarest n-grams, one list ends first in the common ranking. The other holds all of
+    that list that both sets have, which is the list without what the other set can lack. A smaller
+    set's list is shorter, so every possible size of the other set counts.
+    """
+    if not asked(n, share):
+        return 0
+    sizes = np.arange(-(-share * n // 100), 100 * n // share + 1)
+    overlap = -(-share * (n + sizes) // (100 + share))
+    others = np.minimum(sizes, 2 * (sizes - -(-share * sizes // 100)) + 1)
+    return int(np.minimum(asked(n, share) - n + overlap, others - sizes + overlap).min())
+
+
 def offered(n: int, share: int) -> int:
     """How many of its rarest n-grams a set must show, so that what a similar set asks for and this one has is among them."""
     return min(n, 2 * spare(100 * n // share, share) + 1 + spare(n, share))
@@ -95,7 +112,7 @@ def _common(rows: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _profiles(rows: DataFrame, width: int, share: int, common) -> DataFrame:
-    """Per document: size of its set, a 128-bit digest of the set, its rarest n-grams, and how many of them a similar set has."""
+    """Per document: size of its set, a 128-bit digest of the set, its rarest n-grams, and how many of them a similar set shows too."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size, need = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int32)
@@ -103,7 +120,7 @@ def _profiles(rows: DataFrame, width: int, share: int, common) -> DataFrame:
             for row, own in _sets(batch.column(1), width):
                 size[row], one[row], two[row] = len(own), own.sum(), textbytes.mix(own ^ np.uint64(_SIGN - 25)).sum()
                 rare.append(_rarest(own, common.value, asked(len(own), share)))
-                need[row] = len(rare[-1]) - spare(len(own), share)
+                need[row] = needed(len(own), share)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)),
                                               _longs(rare), pa.array(need)], ["id", "n", "one", "two", "rare", "need"])
     return rows.mapInArrow(profile, "id long, n long, one long, two long, rare array<long>, need int")
@@ -132,7 +149,7 @@ def _ranked(sets: DataFrame, share: int, common) -> DataFrame:
         for batch in batches:
             flat, at = batch.column(1).values.to_numpy().view(np.uint64), batch.column(1).offsets.to_numpy()
             rare = [_rarest(flat[a:b], common.value, asked(b - a, share)) for a, b in zip(at[:-1], at[1:], strict=True)]
-            need = [len(r) - spare(n, share) for r, n in zip(rare, np.diff(at), strict=True)]
+            need = [needed(int(n), share) for n in np.diff(at)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(0), _longs(rare), pa.array(need, pa.int32())], ["id", "one", "rare", "need"])
     return sets.select("id", "grams").mapInArrow(rank, "id long, one long, rare array<long>, need int")
 

@@ -79,6 +79,9 @@ def test_similar_documents_match_brute_force(spark, width, share):
             for _ in range(draw.randrange(3)):
                 copy[draw.randrange(len(copy))] = f"edit{draw.randrange(10**6)}"
             texts.append(" ".join(copy) + draw.choice(["", " ", "\n"]))
+    for n in range(width + 1, 40):  # the only copy of a text lacks its last word
+        words = [f"own{n}x{k}" for k in range(n)]
+        texts += [" ".join(words), " ".join(words[:-1])]
     sets = [(lambda w: frozenset(tuple(w[i:i + width]) for i in range(max(1, len(w) - width + 1))))(WORD.findall(t)) for t in texts]
     smallest = list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):
