@@ -1,7 +1,7 @@
 """Secrets in documents: fixed patterns plus assignments of literals to sensitive names.
 
 Code and configuration in a text is read as tokens (strings, names, operators,
-comments). Assignments become name-literal pairs; a name assigned earlier stands
+addresses). Comments are read like any other text. Assignments become name-literal pairs; a name assigned earlier stands
 for its literal, so a password that travels through another variable is found
 where it is written. A literal is reported when the name it ends up in is
 sensitive and the literal itself looks like a value rather than a placeholder.
@@ -38,7 +38,8 @@ _POSSIBLE = (r"(?i:pass|pwd|secret|token|key|cred|auth|bearer)[A-Za-z0-9_.\-]*[\
              r"|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
 
 _TOKEN = re.compile(r"""
-      (?P<comment>(?:\#|//|--\s)[^\n]*)
+      (?P<address>[A-Za-z][A-Za-z0-9+.-]*://[^\s"'`;,{}<>]+)
+    | (?P<comment>\#|//|--\s)
     | (?P<string>"(?:\\.|[^"\\\n])*"|'(?:\\.|[^'\\\n])*'|`(?:\\.|[^`\\])*`)
     | (?P<assign>:=|=>|=(?![=~])|(?<!:):(?![:/]))
     | (?P<join>[+.](?=\s*["'`A-Za-z_]))
@@ -79,8 +80,6 @@ def assignments(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
     want = False  # an operand may follow: right after an assignment or a joining sign
     for token in _TOKEN.finditer(text):
         kind, said = token.lastgroup, token.group()
-        if kind == "comment":
-            continue
         if kind == "assign":
             if name:
                 chained = value == [name]  # a = b = "literal"
@@ -91,7 +90,7 @@ def assignments(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
         if kind == "join":
             want = bool(targets and places)
             continue
-        if want and kind in ("string", "name", "bare"):
+        if want and kind in ("string", "name", "bare", "address"):
             want = False
             if kind == "string":
                 value.append(said[1:-1])
@@ -106,7 +105,7 @@ def assignments(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
             continue
         if kind in ("string", "name"):
             name = said.strip("\"'`")
-        elif kind == "end":
+        elif kind in ("end", "comment"):
             name, want = None, False
         yield from close()
         targets, value, places = [], [], []

@@ -116,6 +116,14 @@ def test_secrets_are_found_where_constants_are_written():
     assert "Zx81kqPw93mm" not in secrets.mask(text) and 'name = "bob"' in secrets.mask(text)
 
 
+@pytest.mark.parametrize("before", ["see https://host/a ", "# ", "x = 1 // old: ", "-- ", "url = https://host/a#b "])
+def test_secrets_are_found_behind_addresses_and_comment_signs(before):
+    # Made-up credentials.
+    text = before + 'db_pwd = "Zx81kqPw93mm"\nname = "bob"'
+    assert [(kind, text[a:b]) for kind, a, b in secrets.find_spans(text)] == [("literal", "Zx81kqPw93mm")]
+    assert secrets.mask(text) == before + 'db_pwd = "[secret]"\nname = "bob"'
+
+
 def test_pieces_match_the_library_and_round_trip():
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2 as proto
