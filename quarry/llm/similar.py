@@ -292,6 +292,12 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
 
 
 def one_of_each(documents: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One document of each group of similar ones: that with the smallest key. Keys must be unique."""
-    kept = similar_documents(documents, key).where(F.col("component_id") == F.col(key)).select(key)
-    return documents.join(kept, key, "left_semi").select(*documents.columns)
+    """One document of each group of similar ones: that with the smallest key.
+
+    Keys may be null or repeat: rows are told apart by a number of their own, which is stored
+    with them so that it stays the same. A null key comes after all others.
+    """
+    rows = staged(documents.withColumn("_row", F.monotonically_increasing_id()))
+    groups = similar_documents(rows, "_row").join(rows.select("_row", F.col(key).alias("_key")), "_row")
+    kept = groups.groupBy("component_id").agg(F.min(F.struct(F.col("_key").isNull(), "_key", "_row"))["_row"].alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*documents.columns)

@@ -92,6 +92,13 @@ def test_similar_documents_match_brute_force(spark, width, share):
     assert found == {k: (len(s), smallest[k]) for k, s in enumerate(sets)}
 
 
+def test_one_of_each_keeps_one_row_whatever_the_keys(spark):
+    same, other, third = prose(1, 40), prose(2, 40), prose(3, 40)
+    rows = [(None, same), (4, same), (4, same), (2, same), (None, other), (7, third), (7, third), (7, prose(4, 40)), (None, None), (None, "")]
+    kept = similar.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [(2, same), (None, other), (7, third), (7, prose(4, 40)), (None, None), (None, "")]))
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 120)] + [(5, 5), (119, 100)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
