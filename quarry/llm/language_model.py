@@ -1,7 +1,8 @@
 """Scoring text with a causal self-attention model over subword ids.
 
 Words are lower-cased and cut into vocabulary pieces. A small attention network, trained in
-numpy, predicts each piece from the pieces before it. Long texts are read in overlapping
+numpy, predicts each piece from the pieces before it. It starts from some excerpts and then
+learns from all training text, in tasks whose results are averaged. Long texts are read in overlapping
 windows: every window repeats the end of the one before as context and scores only what
 is new, so each piece is scored once. A word's probability mixes the network's with
 the word's share of all training text, whose counts cover the whole corpus. Frequent
@@ -11,10 +12,11 @@ words' counts travel to the tasks; the others are joined by a shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,22 +75,22 @@ def _read(net: Network, given: np.ndarray) -> tuple[np.ndarray, ...]:
     return mid + wide @ down, wide, mid, seen, look, q, k, v, x
 
 
-def _log_softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(-1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(-1, keepdims=True))
-
-
 def gradients(net: Network, given: np.ndarray, wanted: np.ndarray, used: np.ndarray) -> tuple[float, list[np.ndarray]]:
     """Mean cross-entropy over the used places, and its gradients."""
     vector, place, query, key, value, out, up, down, last, bias = net.weights
     state, wide, mid, seen, look, q, k, v, x = _read(net, given)
-    logs = _log_softmax(state @ last + bias)
     weight = (used / used.sum()).astype(state.dtype)
     rows = np.ogrid[:wanted.shape[0], :wanted.shape[1]]
-    loss = -float((logs[rows[0], rows[1], wanted] * weight).sum())
-    slope = np.exp(logs)
-    slope[rows[0], rows[1], wanted] -= 1
-    slope *= weight[..., None]
+    slope = state.reshape(-1, state.shape[-1]) @ last
+    slope += bias
+    slope -= slope.max(-1, keepdims=True)
+    slope = slope.reshape(*wanted.shape, -1)
+    own = slope[rows[0], rows[1], wanted]
+    np.exp(slope, out=slope)
+    total = slope @ np.ones(slope.shape[-1], slope.dtype)
+    loss = -float(((own - np.log(total)) * weight).sum())
+    slope *= (weight / total)[..., None]
+    slope[rows[0], rows[1], wanted] -= weight
     flat = lambda a: a.reshape(-1, a.shape[-1])
     d_last, d_bias = flat(state).T @ flat(slope), flat(slope).sum(0)
     d_state = slope @ last.T
@@ -209,12 +211,11 @@ def with_ends(net: Network, words: textbytes.Words, ids: np.ndarray, at: np.ndar
     return classes, piece_at, of_token, rare, tokens, token_at
 
 
-def train(texts: list[str], pieces: Pieces, steps: int = 700, lanes: int = 48, rate: float = 0.01, seed: int = 7) -> Network:
-    """Fit a network to some texts."""
+def train(texts: list[str], pieces: Pieces, counts: np.ndarray, steps: int = 700, lanes: int = 48, rate: float = 0.01, seed: int = 7) -> Network:
+    """Fit a network to some texts. `counts`: how often each piece occurs in all training text."""
     data, offsets = textbytes.utf8(pa.array(texts, pa.large_string()))
-    words, ids, at = Reader(pieces).read(data, offsets)
-    net = Network.fresh(np.bincount(ids, minlength=len(pieces.score)).astype(float), seed=seed)
-    classes, piece_at, *_ = with_ends(net, words, ids, at)
+    net = Network.fresh(counts, seed=seed)
+    classes, piece_at, *_ = with_ends(net, *Reader(pieces).read(data, offsets))
     given, wanted, used, _ = windows(classes, piece_at)
     memory, draw = {}, np.random.default_rng(seed)
     for step in range(steps if len(texts) else 0):
@@ -224,16 +225,60 @@ def train(texts: list[str], pieces: Pieces, steps: int = 700, lanes: int = 48, r
     return net
 
 
-def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
-    """How often each word (by hash) and the end of a text occur in all documents: (`word`, `n`)."""
+def train_on_all(net: Network, training: DataFrame, pieces: Broadcast, text: str = "text", rounds: int = 4, lanes: int = 192,
+                 rate: float = 0.002) -> Network:
+    """Go on training a network with every text of `training`, each in one of the rounds.
+
+    In a round, each task starts from the same weights and learns from its texts. The
+    next round starts from the mean of the tasks' weights, by the number of pieces they read.
+    """
+    for turn in range(rounds):
+        sent = training.sparkSession.sparkContext.broadcast(net)
+
+        def learn(batches: Iterator[pa.RecordBatch], sent=sent, pace=rate / (turn + 1)) -> Iterator[pa.RecordBatch]:
+            own = replace(sent.value, weights=[w.copy() for w in sent.value.weights])
+            reader, memory, seen = Reader(pieces.value), {}, 0
+            for batch in batches:
+                data, offsets = textbytes.utf8(batch.column(0))
+                for first, last in textbytes.blocks(offsets):
+                    at = offsets[first:last + 1]
+                    classes, piece_at, *_ = with_ends(own, *reader.read(data[at[0]:at[-1]], at - at[0]))
+                    given, wanted, used, _ = windows(classes, piece_at)
+                    order = np.random.default_rng(len(given)).permutation(len(given))
+                    for part in np.array_split(order, -(-len(order) // lanes)):
+                        adam(own.weights, gradients(own, given[part], wanted[part], used[part])[1], memory, pace)
+                    seen += int(used.sum())
+            if seen:
+                values = np.concatenate([[1.0], *[w.ravel() for w in own.weights]]) * seen
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["place", "value"])
+
+        texts = training.where(F.pmod(F.xxhash64(text), F.lit(rounds)) == turn).select(text)
+        summed = texts.mapInArrow(learn, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+        if len(summed):
+            values = summed.sort_values("place")["value"].to_numpy()
+            parts = np.split(values[1:] / values[0], np.cumsum([w.size for w in net.weights])[:-1])
+            net = replace(net, weights=[p.reshape(w.shape).astype(w.dtype) for p, w in zip(parts, net.weights, strict=True)])
+    return net
+
+
+def token_counts(documents: DataFrame, pieces: Broadcast, text: str = "text") -> DataFrame:
+    """How often each word (by hash), the end of a text and each piece occur in all documents: (`is_piece`, `word`, `n`)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, held = Reader(pieces.value), np.zeros(len(pieces.value.score), np.int64)
+        rows = lambda is_piece, word, n: pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(word), is_piece)), pa.array(word.view(np.int64)), pa.array(n)], ["is_piece", "word", "n"])
         for batch in batches:
             data, offsets = textbytes.utf8(batch.column(0))
-            hashes = [textbytes.Words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]).hash for a, b in textbytes.blocks(offsets)]
-            word, n = np.unique(np.concatenate([np.full(batch.num_rows, END, np.uint64), *hashes]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
+            hashes = [np.full(batch.num_rows, END, np.uint64)]
+            for a, b in textbytes.blocks(offsets):
+                words, ids, _ = reader.read(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+                hashes.append(words.hash)
+                held += np.bincount(ids, minlength=len(held))
+            yield rows(False, *np.unique(np.concatenate(hashes), return_counts=True))
+        yield rows(True, np.flatnonzero(held), held[held > 0])
 
-    return documents.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return (documents.select(text).mapInArrow(count, "is_piece boolean, word long, n long")
+            .groupBy("is_piece", "word").agg(F.sum("n").alias("n")))
 
 
 def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -259,20 +304,25 @@ def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id",
 
     Returns `key`, `n_tokens` (words and one end), `n_known` (tokens seen in training), `train_tokens`,
     `base_score` (word frequencies with half a count added) and `score` (the model: `share` of the
-    attention network, the rest word frequencies, for each word). Word counts come from all of
-    `training`; the network learns from about `sample` of its texts. Null, empty and
+    attention network, the rest word frequencies, for each word). Counts of words and pieces come from
+    all of `training`. The network learns from all of it too, after a start on about `sample` texts. Null, empty and
     blank texts consist of their end. Keys must be unique and not null. Without training rows every
     token is unknown.
     """
     spark = documents.sparkSession
-    counts = staged(word_counts(training, text))
+    pieces = Pieces.load(model or default_model())
+    sent_pieces = spark.sparkContext.broadcast(pieces)
+    both = staged(token_counts(training, sent_pieces, text))
+    counts = both.where("not is_piece").select("word", "n")
+    held = both.where("is_piece").toPandas()
+    piece_counts = np.bincount(held["word"].to_numpy(np.int64), held["n"].to_numpy(float), len(pieces.score))
     sizes = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("words"), F.sum(F.when(F.col("word") == END, F.col("n"))).alias("texts")).first()
     tokens = sizes["tokens"] or 0
     scale = tokens + 0.5 * (sizes["words"] + 1)
     draw = F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 40)) < F.lit((1 << 40) * sample // max(sizes["texts"] or 1, sample))
     drawn = training.where(draw & (F.length(text) > 0)).select(excerpts(text, 600, 2).alias("parts")).collect()
-    pieces = Pieces.load(model or default_model())
-    net = train([part for row in drawn for part in row["parts"]], pieces)
+    net = train([part for row in drawn for part in row["parts"]], pieces, piece_counts)
+    net = train_on_all(net, training, sent_pieces, text)
     sent = spark.sparkContext.broadcast((net, pieces, *_frequent(counts)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

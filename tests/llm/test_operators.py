@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, language_id, language_model, nearest, pieces, quality, secrets, sharding, similar, warc
+from quarry.llm import decontaminate, language_id, language_model, nearest, pieces, quality, secrets, sharding, similar, textbytes, warc
 from quarry.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double"
@@ -166,6 +166,19 @@ def test_model_beats_word_frequencies_and_matches_their_formula(spark):
         assert (found[k]["n_tokens"], found[k]["n_known"], found[k]["train_tokens"]) == (81, sum(w in counts for w in tokens), n)
 
 
+def test_model_counts_all_pieces_and_learns_from_all_texts(spark):
+    texts = [prose(k, 60) if k % 2 else " ".join(["zebra quartz"] * 30) for k in range(300)]
+    docs, vocabulary = documents(spark, [*texts, None, ""]), pieces.Pieces.load(pieces.default_model())
+    sent = spark.sparkContext.broadcast(vocabulary)
+    words, ids, at = language_model.Reader(vocabulary).read(*textbytes.utf8(pa.array(texts)))
+    counts = np.bincount(ids, minlength=len(vocabulary.score))
+    found = {r["word"]: r["n"] for r in language_model.token_counts(docs, sent).where("is_piece").collect()}
+    assert found == {int(k): int(counts[k]) for k in np.flatnonzero(counts)}
+    start = language_model.Network.fresh(counts.astype(float))
+    mean = lambda net: language_model.class_logs(net, *language_model.with_ends(net, words, ids, at)[:2]).mean()
+    assert mean(language_model.train_on_all(start, docs, sent, lanes=8, rate=0.01)) > mean(start) + 1
+
+
 def test_archives_hold_repeats_once_and_payloads_that_look_like_records(spark, tmp_path):
     bodies = ["a", "b", "a", None, "", "x WARC/1.1\r\nWARC-Type: response\r\n\r\ny", "a"]
     pages = spark.createDataFrame(list(enumerate(["http://h/\r\nX: 1"] * 7)), "page_id long, url string").join(
