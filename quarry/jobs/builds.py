@@ -22,8 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.checks import Check, check_report
-from quarry.session import new_run_folder
-from quarry.sources.store import publish_table, remove_own_folder
+from quarry.sources.store import commit_tables, stage_table
 
 STATUS_SCHEMA = "model string, check_name string, column_name string, status string, failures bigint"
 
@@ -60,9 +59,8 @@ def gated_build(spark: SparkSession, steps: list[Step], checks: list[Check]) ->
         model = step.build(built)
         staging = None
         if step.store is not None:
-            staging = new_run_folder(spark, f"staging-{step.model}")
-            model.write.mode("overwrite").parquet(staging)
-            model = spark.read.parquet(staging)
+            staging = stage_table(model, *step.store)
+            model = staging.rows
         results = []
         if mine:
             results = check_report({**built, step.model: model}, mine).collect()
@@ -71,12 +69,7 @@ def gated_build(spark: SparkSession, steps: list[Step], checks: list[Check]) ->
                      r["failures"]) for r in results)
         if failed:
             blocked.add(step.model)
-        elif step.store is not None:
-            namespace, table = step.store
-            model = publish_table(model, namespace, table)
-        if staging is not None:
-            # A failed model blocks its consumers, and a clean one now reads
-            # from its published copy, so the staging copy is no longer needed.
-            remove_own_folder(spark, staging)
+        elif staging is not None:
+            commit_tables(spark, [staging], step.store[0])
         built[step.model] = model
     return spark.createDataFrame(rows, STATUS_SCHEMA)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quarry.jobs import shop as shop_jobs
 from quarry.operators.merge import merge_into, read_merged, write_partitions
 from quarry.plans import shop
-from quarry.sources.store import path_exists, register_table, table_location
+from quarry.sources.store import StagedTable, commit_tables, open_snapshot, stage_table
 from quarry.sources.tables import read_tables
 
 
@@ -63,25 +63,50 @@ def refresh_order_months(spark: SparkSession, location: str, orders: DataFrame,
     return months
 
 
-def refresh_published_orders(spark: SparkSession, base: str, since: str | None = None) -> DataFrame:
-    """Bring ``shop_marts.orders_enriched`` up to date with rows that arrived since its last build.
+#: Stored values of an order that tell whether its raw rows have changed since.
+ORDER_SIGNATURE = ["order_id", "order_month", "created_at", "user_id", "items_purchased", "price_usd", "cogs_usd",
+                   "primary_product_id", "item_count", "cross_sell_count", "refund_count", "refund_amount"]
 
-    New are the orders, items and refunds created at or after ``since``, by default the time of the newest
-    order in the table; name an earlier time where rows may arrive late. Only the order months that
-    they touch are rewritten. Without a stored table, it is built whole. Returns the table.
+
+def refresh_published_orders(spark: SparkSession, base: str, namespace: str = shop_jobs.MARTS) -> DataFrame:
+    """Bring the published wide order table up to date with the raw orders, items and refunds at ``base``.
+
+    Each stored order is compared with what the raw tables now say about it, so rows count whenever they were created or
+    arrived: late refunds, corrected prices and deleted orders too. Only the order months with a difference are built and
+    written again; the other months keep their files. Changes of a session alone go unnoticed. Without a
+    stored table, it is built whole. Returns the table.
     """
-    location = table_location(spark, shop_jobs.MARTS, "orders_enriched")
-    if not path_exists(spark, location):
-        return shop_jobs.build_orders_enriched(spark, base)
-    stored = read_order_months(spark, location)
-    newest = F.lit(since).cast("timestamp_ntz") if since else F.lit(stored.agg(F.max("created_at")).first()[0]).cast("timestamp_ntz")
+    stored = open_snapshot(spark, namespace)
+    if "orders_enriched" not in stored.tables:
+        return shop_jobs.build_orders_enriched(spark, base, namespace)
     orders, sessions, products, items, refunds = read_tables(
         spark, base, "shop_orders", "website_sessions", "products", "order_items", "order_item_refunds")
-    new = F.coalesce(F.col("created_at") >= newest, F.lit(True))  # an empty table has no newest order
-    refresh_order_months(spark, location, orders, sessions, products, items, refunds,
-                         orders.where(new), items.where(new), refunds.where(new))
-    register_table(spark, shop_jobs.MARTS, "orders_enriched", location, stored.schema, ["order_month"])
-    return read_order_months(spark, location)
+    before = stored.read("orders_enriched").select(*ORDER_SIGNATURE)
+    now = (shop.clean_orders(orders)
+           .join(shop.item_totals_per_order(items), "order_id", "left").join(shop.refund_totals_per_order(refunds), "order_id", "left")
+           .na.fill(0, ["item_count", "cross_sell_count", "refund_count"])
+           .withColumn("refund_amount", F.coalesce("refund_amount", F.lit(0).cast("decimal(16,2)"))).select(*ORDER_SIGNATURE))
+    differing = (now.withColumn("side", F.lit(1)).union(before.withColumn("side", F.lit(-1)))
+                 .groupBy(*ORDER_SIGNATURE).agg(F.sum("side").alias("side")).where("side <> 0"))
+    months = [r[0] for r in differing.select("order_month").distinct().collect()]  # one value per month at most
+    if not months:
+        return stored.read("orders_enriched")
+    staged = stage_order_months(spark, namespace, months, orders, sessions, products, items, refunds, note=stored.note("orders_enriched"))
+    return commit_tables(spark, [staged], namespace, based_on=stored).read("orders_enriched")
+
+
+def stage_order_months(spark: SparkSession, namespace: str, months: list, orders: DataFrame, sessions: DataFrame,
+                       products: DataFrame, items: DataFrame, refunds: DataFrame, note: str | None = None) -> StagedTable:
+    """Build the wide rows of some order months, to replace only these months of the published table."""
+    month = F.trunc(F.to_date("created_at"), "month")
+    within = month.isin([m for m in months if m is not None])
+    if None in months:
+        within |= month.isNull()
+    in_months = orders.where(within)
+    ids = in_months.select("order_id")
+    rebuilt = shop.orders_enriched(in_months, sessions, products, items.join(ids, "order_id", "left_semi"),
+                                   refunds.join(ids, "order_id", "left_semi"))
+    return stage_table(rebuilt, namespace, "orders_enriched", partition_by=["order_month"], replaces=months, note=note)
 
 
 def read_order_months(spark: SparkSession, location: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Shop warehouse refresh and load-contract enforcement.
 
 ``refresh_shop_warehouse`` is the end-to-end shop job: count the raw tables,
-publish the five staging views, overwrite the four marts, then run the
+publish the five staging views, publish the four marts, then run the
 twenty shop checks and return their report. Each stage runs only if the one
 before it finished; an exception stops the run. Every mart is a full
 overwrite, so a second run over unchanged input leaves the same tables.
@@ -30,7 +30,7 @@ from quarry.operators.contracts import flag_violations, split_clean, violation_r
 from quarry.plans import reports
 from quarry.schemas import SHOP_CONTRACTS, SHOP_TABLES
 from quarry.session import checkpoint_root
-from quarry.sources.store import list_markers, path_exists, publish_table, read_published, table_location, touch_marker
+from quarry.sources.store import list_markers, open_snapshot, publish_table, table_location, touch_marker
 from quarry.sources.tables import read_table
 
 MARTS = shop_jobs.MARTS
@@ -53,19 +53,13 @@ STAGING_VIEWS = {
 }
 
 
-def _progress_folder(spark: SparkSession, base: str) -> str:
+def _progress_folder(spark: SparkSession, base: str, namespace: str) -> str:
     digest = hashlib.sha256(base.encode()).hexdigest()[:16]
-    return table_location(spark, MARTS, f"_refresh_progress/{digest}")
+    return table_location(spark, namespace, f"_refresh_progress/{digest}")
 
 
-def _record(spark: SparkSession, run_id: str, base: str, step: str) -> None:
-    """Mark one step of a run finished: an empty marker file ``<run>/<step>``."""
-    touch_marker(spark, f"{_progress_folder(spark, base)}/{run_id}/{step}")
-
-
-def _open_run(spark: SparkSession, base: str) -> tuple[str | None, set[str]]:
-    """The latest run over ``base`` and the steps it finished, unless it finished entirely."""
-    folder = _progress_folder(spark, base)
+def _open_run(spark: SparkSession, folder: str) -> tuple[str | None, set[str]]:
+    """The latest run recorded in ``folder`` and the steps it finished, unless it finished entirely."""
     runs = list_markers(spark, folder)
     if not runs:
         return None, set()
@@ -76,23 +70,23 @@ def _open_run(spark: SparkSession, base: str) -> tuple[str | None, set[str]]:
     return latest, steps
 
 
-def shop_models(spark: SparkSession, base: str, marts: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+def shop_models(spark: SparkSession, base: str, marts: dict[str, DataFrame] | None = None,
+                namespace: str = MARTS) -> dict[str, DataFrame]:
     """The five staging views and the four stored marts, by model name.
 
     ``marts`` holds stored marts already at hand (as returned when they were
     published); the others are read from their published location.
     """
     models = {name: publish(spark, base) for name, publish in STAGING_VIEWS.items()}
-    for name in MART_BUILDERS:
-        at_hand = (marts or {}).get(name)
-        models[name] = at_hand if at_hand is not None else read_published(spark, MARTS, name)
-    return models
+    marts = marts or {}
+    stored = None if set(MART_BUILDERS) <= set(marts) else open_snapshot(spark, namespace)
+    return models | {name: marts[name] if name in marts else stored.read(name) for name in MART_BUILDERS}
 
 
 def refresh_shop_warehouse(spark: SparkSession, base: str, resume: bool = False,
                            steps: list[str] | None = None, check: bool = True,
                            extract: Callable[[], object] | None = None,
-                           transform: bool = True) -> DataFrame | None:
+                           transform: bool = True, namespace: str = MARTS) -> DataFrame | None:
     """Refresh the shop warehouse from the raw tables at ``base``; return the check report.
 
     Stages run in order and an exception stops the ones after it:
@@ -101,19 +95,26 @@ def refresh_shop_warehouse(spark: SparkSession, base: str, resume: bool = False,
     ``transform`` publishes the staging views and the four marts; ``check``
     runs the twenty shop checks. ``steps`` limits the run to some of the
     marts (the run then stays open and a later ``resume=True`` run completes
-    it). The report has one row per check: model, check_name, column_name,
+    it). Marts and report are stored in ``namespace``. The report has one row per check: model, check_name, column_name,
     failures and passed.
     """
-    run_id, finished = _open_run(spark, base) if resume else (None, set())
+    progress = _progress_folder(spark, base, namespace)
+    run_id, finished = _open_run(spark, progress) if resume else (None, set())
     run_id = run_id or uuid.uuid4().hex
-    finished = {step for step in finished if step not in MART_BUILDERS or shop_jobs.holds_input(spark, step, base)}
+    finished = {step for step in finished
+                if step not in MART_BUILDERS or shop_jobs.holds_input(spark, step, base, namespace)}
+
+    def record(step: str) -> None:
+        """Mark one step of this run finished: an empty marker file ``<run>/<step>``."""
+        touch_marker(spark, f"{progress}/{run_id}/{step}")
+
     if extract is not None and "extract" not in finished:
         extract()
-        _record(spark, run_id, base, "extract")
+        record("extract")
     if "load" not in finished:
         counts = reports.table_row_counts({name: read_table(spark, base, name) for name in SHOP_TABLES})
-        publish_table(counts, MARTS, "load_row_counts")
-        _record(spark, run_id, base, "load")
+        publish_table(counts, namespace, "load_row_counts")
+        record("load")
     todo = [name for name in MART_BUILDERS
             if transform and name not in finished and (steps is None or name in steps)]
 
@@ -123,8 +124,8 @@ def refresh_shop_warehouse(spark: SparkSession, base: str, resume: bool = False,
     built: dict[str, DataFrame] = {}
 
     def build(name: str) -> str:
-        built[name] = MART_BUILDERS[name](spark, base)
-        _record(spark, run_id, base, name)
+        built[name] = MART_BUILDERS[name](spark, base, namespace)
+        record(name)
         return name
 
     # The marts read only raw tables, so they are independent Spark jobs and
@@ -136,9 +137,9 @@ def refresh_shop_warehouse(spark: SparkSession, base: str, resume: bool = False,
         return None
     result = None
     if check:
-        report = check_report(shop_models(spark, base, built), SHOP_CHECKS)
-        result = publish_table(report.withColumn("passed", F.col("failures") == 0), MARTS, "check_report")
-    _record(spark, run_id, base, "done")
+        report = check_report(shop_models(spark, base, built, namespace), SHOP_CHECKS)
+        result = publish_table(report.withColumn("passed", F.col("failures") == 0), namespace, "check_report")
+    record("done")
     return result
 
 
@@ -151,31 +152,32 @@ def shop_warehouse_refresh(spark: SparkSession, base: str) -> DataFrame:
 LAYERS = {"staging": tuple(STAGING_VIEWS), "marts": tuple(MART_BUILDERS)}
 
 
-def refresh_layer(spark: SparkSession, base: str, layer: str) -> DataFrame:
+def refresh_layer(spark: SparkSession, base: str, layer: str, namespace: str = MARTS) -> DataFrame:
     """Build and check one layer, ``staging`` or ``marts``, and leave the other as it stands.
 
     Returns one row per model of both layers: model, layer, row_count as published, checks_run
     and checks_failed. The other layer is only counted; a mart that was never built
-    counts NULL rows.
+    counts NULL rows. The rows are counted once, as this run leaves them, and stored as ``layer_report``.
     """
     chosen = LAYERS[layer]
-    build = {**STAGING_VIEWS, **MART_BUILDERS}
-    models = {name: build[name](spark, base) for name in chosen}
-    ran = (check_report(models, [c for c in SHOP_CHECKS if c.model in chosen])
+    models = {name: publish(spark, base) for name, publish in STAGING_VIEWS.items()}
+    if layer == "marts":
+        models |= {name: build(spark, base, namespace) for name, build in MART_BUILDERS.items()}
+    else:
+        stored = open_snapshot(spark, namespace)
+        models |= {name: stored.read(name) for name in MART_BUILDERS if name in stored.tables}
+    ran = (check_report({name: models[name] for name in chosen}, [c for c in SHOP_CHECKS if c.model in chosen])
            .groupBy("model").agg(F.count("*").alias("run"), F.count_if(F.col("failures") > 0).alias("failed")))
     counts = []
     for part, names in LAYERS.items():
         for name in names:
-            if part == "marts" and name not in models and not path_exists(spark, table_location(spark, MARTS, name)):
-                count = spark.range(1).select(F.lit(None).cast("bigint").alias("row_count"))
-            else:
-                published = models[name] if name in models else (
-                    STAGING_VIEWS[name](spark, base) if part == "staging" else read_published(spark, MARTS, name))
-                count = published.agg(F.count("*").alias("row_count"))
+            count = (models[name].agg(F.count("*").alias("row_count")) if name in models
+                     else spark.range(1).select(F.lit(None).cast("bigint").alias("row_count")))
             counts.append(count.select(F.lit(name).alias("model"), F.lit(part).alias("layer"), "row_count"))
-    return (reduce(DataFrame.unionByName, counts).join(ran, "model", "left")
-            .select("model", "layer", "row_count", F.coalesce("run", F.lit(0)).cast("bigint").alias("checks_run"),
-                    F.coalesce("failed", F.lit(0)).cast("bigint").alias("checks_failed")))
+    report = (reduce(DataFrame.unionByName, counts).join(ran, "model", "left")
+              .select("model", "layer", "row_count", F.coalesce("run", F.lit(0)).cast("bigint").alias("checks_run"),
+                      F.coalesce("failed", F.lit(0)).cast("bigint").alias("checks_failed")))
+    return publish_table(report, namespace, "layer_report")
 
 
 # --- load contracts ----------------------------------------------------------------

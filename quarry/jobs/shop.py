@@ -2,18 +2,16 @@
 
 Each function takes a session and the base location of the raw tables and
 returns the resulting DataFrame. Staging models are published as session
-views; the four marts are overwritten as stored tables in ``shop_marts``.
+views; the marts are published as stored tables in ``shop_marts`` or another
+namespace. Warehouses built from different inputs need namespaces of their own.
 """
 
 from __future__ import annotations
 
-import hashlib
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import shop, visitors
-from quarry.sources.store import list_markers, publish_table, publish_view, table_location, touch_marker
+from quarry.sources.store import open_snapshot, publish_table, publish_view
 from quarry.sources.tables import read_table
 
 MARTS = "shop_marts"
@@ -41,42 +39,29 @@ def staged_refunds(spark: SparkSession, base: str) -> DataFrame:
     return publish_view(shop.clean_refunds(read_table(spark, base, "order_item_refunds")), "stg_refunds")
 
 
-def _input_mark(base: str) -> str:
-    return hashlib.sha256(base.encode()).hexdigest()[:16]
-
-
-def _publish_mart(mart: DataFrame, name: str, base: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite a mart and note which input it now holds, as an empty file named by time and input."""
-    stored = publish_table(mart, MARTS, name, partition_by=partition_by)
-    spark = mart.sparkSession
-    touch_marker(spark, f"{table_location(spark, MARTS, '_built_from')}/{name}/{time.time_ns():020d}-{_input_mark(base)}")
-    return stored
-
-
-def holds_input(spark: SparkSession, name: str, base: str) -> bool:
+def holds_input(spark: SparkSession, name: str, base: str, namespace: str = MARTS) -> bool:
     """Whether the stored mart was last built from the raw tables at ``base``."""
-    built = list_markers(spark, f"{table_location(spark, MARTS, '_built_from')}/{name}")
-    return bool(built) and max(mark for mark, _ in built).endswith(f"-{_input_mark(base)}")
+    return open_snapshot(spark, namespace).note(name) == base
 
 
-def build_daily_sales(spark: SparkSession, base: str) -> DataFrame:
+def build_daily_sales(spark: SparkSession, base: str, namespace: str = MARTS) -> DataFrame:
     mart = shop.daily_sales(read_table(spark, base, "website_sessions"),
                             read_table(spark, base, "shop_orders"),
                             read_table(spark, base, "order_item_refunds"))
-    return _publish_mart(mart, "daily_sales", base)
+    return publish_table(mart, namespace, "daily_sales", note=base)
 
 
-def build_channel_performance(spark: SparkSession, base: str) -> DataFrame:
+def build_channel_performance(spark: SparkSession, base: str, namespace: str = MARTS) -> DataFrame:
     mart = shop.channel_performance(shop.clean_sessions(read_table(spark, base, "website_sessions")),
                                     read_table(spark, base, "shop_orders"))
-    return _publish_mart(mart, "channel_performance", base)
+    return publish_table(mart, namespace, "channel_performance", note=base)
 
 
-def build_product_performance(spark: SparkSession, base: str) -> DataFrame:
+def build_product_performance(spark: SparkSession, base: str, namespace: str = MARTS) -> DataFrame:
     mart = shop.product_performance(read_table(spark, base, "order_items"),
                                     read_table(spark, base, "products"),
                                     read_table(spark, base, "order_item_refunds"))
-    return _publish_mart(mart, "product_performance", base)
+    return publish_table(mart, namespace, "product_performance", note=base)
 
 
 def orders_enriched_from(spark: SparkSession, base: str) -> DataFrame:
@@ -88,18 +73,18 @@ def orders_enriched_from(spark: SparkSession, base: str) -> DataFrame:
                                 read_table(spark, base, "order_item_refunds"))
 
 
-def build_orders_enriched(spark: SparkSession, base: str) -> DataFrame:
-    """Overwrite ``shop_marts.orders_enriched``, stored partitioned by order month.
+def build_orders_enriched(spark: SparkSession, base: str, namespace: str = MARTS) -> DataFrame:
+    """Publish the wide order table, stored partitioned by order month.
 
     The month layout is the one the incremental refresh maintains, and a
     reader filtering on ``order_month`` touches only the matching folders.
     """
-    return _publish_mart(orders_enriched_from(spark, base), "orders_enriched", base, ["order_month"])
+    return publish_table(orders_enriched_from(spark, base), namespace, "orders_enriched", partition_by=["order_month"], note=base)
 
 
-def build_session_journeys(spark: SparkSession, base: str) -> DataFrame:
-    """Overwrite ``shop_marts.session_journeys``: one row per session with its pages and orders."""
+def build_session_journeys(spark: SparkSession, base: str, namespace: str = MARTS) -> DataFrame:
+    """Publish the journey table: one row per session with its pages and orders."""
     journeys = visitors.session_journeys(read_table(spark, base, "website_sessions"),
                                          read_table(spark, base, "website_pageviews"),
                                          read_table(spark, base, "shop_orders"))
-    return _publish_mart(journeys, "session_journeys", base)
+    return publish_table(journeys, namespace, "session_journeys", note=base)

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.schemas import RAW_TABLES
-from quarry.sources.store import path_exists
+from quarry.sources.store import path_exists, snapshot_at
 
 
 def table_path(spark: SparkSession, base: str, table: str) -> str:
@@ -23,7 +23,13 @@ def table_path(spark: SparkSession, base: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """Read one of the nine raw tables with its declared schema."""
+    """Read one of the nine raw tables with its declared schema.
+
+    ``base`` is a folder of Parquet tables, or a namespace of published tables, of which the current version is read.
+    """
+    published = snapshot_at(spark, base.rstrip("/"))
+    if table in published.tables:
+        return published.read(table).select(*RAW_TABLES[table].names)
     return spark.read.schema(RAW_TABLES[table]).parquet(table_path(spark, base, table))
 
 

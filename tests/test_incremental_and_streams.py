@@ -147,10 +147,16 @@ def test_published_orders_take_in_new_rows_and_leave_other_months(spark, data_di
     before = set(spark.table("shop_marts.orders_enriched").inputFiles())
     for name in ("shop_orders", "order_items", "order_item_refunds"):
         read_table(spark, source, name).where(f"not {early}").write.mode("append").parquet(f"{base}/{name}")
-    got = incremental.refresh_published_orders(spark, base, "2025-07-01")
+    got = incremental.refresh_published_orders(spark, base)
     assert normalized(got.collect()) == normalized(shop_jobs.orders_enriched_from(spark, source).collect())
     stored = spark.table("shop_marts.orders_enriched")
     assert stored.count() == got.count() and before & set(stored.inputFiles())
+    # A made-up refund that is dated long ago and arrives only now.
+    refund = read_table(spark, source, "order_item_refunds").limit(1).selectExpr(
+        "cast(-1 as bigint) order_item_refund_id", "timestamp_ntz'2024-01-02' created_at", "order_item_id", "order_id", "refund_amount_usd")
+    refund.write.mode("append").parquet(f"{base}/order_item_refunds")
+    got = incremental.refresh_published_orders(spark, base)
+    assert normalized(got.collect()) == normalized(shop_jobs.orders_enriched_from(spark, base).collect())
 
 
 def test_marts_are_exported_in_presentation_order(spark, data_dir, tmp_path):
