@@ -225,8 +225,9 @@ def _register(spark: SparkSession, namespace: str, name: str, folder: str) -> No
                    + (f" WHERE {_condition(entry['partition_by'], part['partitions'])}" if part["partitions"] else "")
                    for part in entry["parts"] if part["partitions"] != []]
         empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
-        spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS "
-                  + (" UNION ALL ".join(selects) or f"SELECT {empty} WHERE false"))
+        query = " UNION ALL ".join(selects) or f"SELECT {empty} WHERE false"
+        spark.sql(f"CREATE VIEW IF NOT EXISTS `{namespace}`.`{name}` AS {query}")
+        spark.sql(f"ALTER VIEW `{namespace}`.`{name}` AS {query}")  # CREATE OR REPLACE would drop it first
         if snapshot_at(spark, folder).tables[name] == entry:  # else another run published it in between
             return
 
