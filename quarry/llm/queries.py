@@ -7,8 +7,8 @@ import atexit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (decontaminate, language_id, language_model, nearest, pieces, quality, secrets, sharding,
-                        similar, warc)
+from quarry.llm import (decontaminate, divergence, language_id, language_model, licenses, nearest, pieces, quality, secrets,
+                        sharding, similar, vector_codes as vector_compression, warc)
 from quarry.llm.tables import fold, read_documents, remove_folder
 from quarry.session import new_run_folder
 
@@ -74,3 +74,18 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
 def near_copies(spark: SparkSession, base: str) -> DataFrame:
     """Documents grouped by near-identical sets of three-word sequences."""
     return similar.similar_documents(read_documents(spark, base), width=3, share=90)
+
+
+def source_differences(spark: SparkSession, base: str) -> DataFrame:
+    """How the vocabulary of each source differs from its language and from the language's other sources."""
+    return divergence.source_divergence(read_documents(spark, base))
+
+
+def document_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """License notices in every document."""
+    return licenses.license_report(read_documents(spark, base))
+
+
+def vector_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector as eight codebook entries, with the error that this makes."""
+    return vector_compression.compress_vectors(read_documents(spark, base, "embeddings"))

@@ -26,11 +26,16 @@ def staged(df: DataFrame) -> DataFrame:
     Later jobs start from the files, so a lost executor costs no recomputation of
     what came before. The folder is removed when this Python process ends.
     """
+    return staged_folder(df)[0]
+
+
+def staged_folder(df: DataFrame) -> tuple[DataFrame, str]:
+    """As :func:`staged`, with the folder's path, for callers that remove it as soon as its rows have been used."""
     spark = df.sparkSession
     path = new_run_folder(spark, "staged")
     df.write.parquet(path)
     atexit.register(remove_folder, spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
