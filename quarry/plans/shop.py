@@ -160,10 +160,14 @@ def daily_sales_from_totals(days: DataFrame, orders: DataFrame, refunds: DataFra
     each fact stays on its own date, so conversion can exceed 100 and net
     revenue can be negative.
     """
-    joined = days.join(orders, "date", "left").join(refunds, "date", "left")
+    return daily_ratios(days.join(orders, "date", "left").join(refunds, "date", "left"))
+
+
+def daily_ratios(totals: DataFrame) -> DataFrame:
+    """The daily sales table from one row of totals per day; missing totals count as 0."""
     revenue = _zero("revenue", "decimal(16,2)")
     refund_amount = _zero("refund_amount", "decimal(16,2)")
-    return joined.select(
+    return totals.select(
         "date",
         "total_sessions",
         _zero("total_orders", "bigint").alias("total_orders"),
@@ -254,8 +258,13 @@ def product_performance(items: DataFrame, products: DataFrame, refunds: DataFram
     dropped) and totalled per product before the final join, so the join is
     one row per product on each side.
     """
+    return product_ratios(product_item_totals(items).join(product_refund_totals(refunds, items), "product_id", "left"), products)
+
+
+def product_item_totals(items: DataFrame) -> DataFrame:
+    """Units, orders, primary and cross-sell counts and money per product sold."""
     flag = F.col("is_primary_item")
-    sold = (items.groupBy("product_id")
+    return (items.groupBy("product_id")
             .agg(F.count("*").alias("units_sold"),
                  F.count_distinct("order_id").alias("orders_with_product"),
                  F.count_if(decode_flag(flag)).alias("times_as_primary"),
@@ -263,14 +272,21 @@ def product_performance(items: DataFrame, products: DataFrame, refunds: DataFram
                  F.sum("price_usd").alias("revenue"),
                  F.sum("cogs_usd").alias("cogs"),
                  F.sum(F.col("price_usd") - F.col("cogs_usd")).alias("margin")))
-    refunded = (refunds.select("order_item_id", "refund_amount_usd")
-                .join(items.select("order_item_id", "product_id"), "order_item_id", "inner")
-                .groupBy("product_id")
-                .agg(F.count("*").alias("refund_count"),
-                     F.sum("refund_amount_usd").alias("refund_amount")))
+
+
+def product_refund_totals(refunds: DataFrame, items: DataFrame) -> DataFrame:
+    """Refund rows and amount per product, for refunds of known items."""
+    return (refunds.select("order_item_id", "refund_amount_usd")
+            .join(items.select("order_item_id", "product_id"), "order_item_id", "inner")
+            .groupBy("product_id")
+            .agg(F.count("*").alias("refund_count"),
+                 F.sum("refund_amount_usd").alias("refund_amount")))
+
+
+def product_ratios(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """The product table from totals per product: names and ratios added."""
     names = products.select("product_id", "product_name")
-    return (sold.join(refunded, "product_id", "left")
-            .join(names, "product_id", "left")
+    return (totals.join(names, "product_id", "left")
             .select(
                 "product_id",
                 "product_name",

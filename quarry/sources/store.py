@@ -75,6 +75,11 @@ class Snapshot:
             parts.append(rows.select(*[f"`{c}`" for c in schema.names]))
         return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], schema)
 
+    def with_tables(self, staged: list[StagedTable]) -> Snapshot:
+        """This state as it will be once the staged tables are committed; nobody else sees it."""
+        changed = {s.name: _joined(s, self.tables.get(s.name)) for s in staged}
+        return Snapshot(self.spark, self.folder, self.number, {**self.tables, **changed})
+
     def note(self, name: str) -> str | None:
         """What the publisher noted about a table, such as the input it was built from."""
         return self.tables.get(name, {}).get("note")
@@ -205,7 +210,7 @@ def commit_tables(spark: SparkSession, staged: list[StagedTable], namespace: str
         moved = [s.name for s in staged if based_on is not None and now.tables.get(s.name) != based_on.tables.get(s.name)]
         if moved:
             raise PublishConflict(f"published by another run meanwhile: {', '.join(moved)}")
-        tables = {**now.tables, **{s.name: _joined(s, now.tables.get(s.name)) for s in staged}}
+        tables = now.with_tables(staged).tables
         if _create_once(spark, f"{folder}/_commits/{now.number + 1:012d}", json.dumps(tables)):
             break
     for table in staged:
