@@ -32,13 +32,14 @@ class Step:
     """A model in a gated build: its name, the models it reads, how to build it.
 
     ``build`` receives the models built so far, by name. ``store`` names the
-    ``(namespace, table)`` a clean result is published to.
+    ``(namespace, table)`` a clean result is published to, with a ``note`` of its input.
     """
 
     model: str
     reads: tuple[str, ...]
     build: Callable[[dict[str, DataFrame]], DataFrame]
     store: tuple[str, str] | None = None
+    note: str | None = None
 
 
 def gated_build(spark: SparkSession, steps: list[Step], checks: list[Check]) -> DataFrame:
@@ -59,7 +60,7 @@ def gated_build(spark: SparkSession, steps: list[Step], checks: list[Check]) ->
         model = step.build(built)
         staging = None
         if step.store is not None:
-            staging = stage_table(model, *step.store)
+            staging = stage_table(model, *step.store, note=step.note)
             model = staging.rows
         results = []
         if mine:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from quarry.jobs import feeds as feed_jobs
 from quarry.operators import checks as C
 from quarry.jobs.suites import DEVICE_TYPES
-from quarry.plans import feeds
 from quarry.sources.tables import read_table
 
 # --- single checks over the raw tables ----------------------------------------------
@@ -66,22 +65,16 @@ def negative_revenue_orders(spark: SparkSession, base: str) -> DataFrame:
     return C.revenue_sign_violations(read_table(spark, base, "shop_orders"))
 
 
-def _forecast_wide(spark: SparkSession, base: str) -> DataFrame:
-    return feeds.forecast_wide(feeds.flatten_forecast(read_table(spark, base, "forecasts")))
-
-
 def wide_forecast_bad_day_part(spark: SparkSession, base: str) -> DataFrame:
-    """Wide forecast rows whose day part is neither ``d`` nor ``n``, whole."""
-    return C.day_part_violations(_forecast_wide(spark, base))
+    """Stored wide forecast rows whose day part is neither ``d`` nor ``n``, whole."""
+    return C.day_part_violations(feed_jobs.stored_forecast_wide(spark, base))
 
 
 def wide_forecast_temperature_inverted(spark: SparkSession, base: str) -> DataFrame:
-    """Wide forecast rows whose minimum temperature exceeds the maximum, whole."""
-    return C.temperature_order_violations(_forecast_wide(spark, base))
+    """Stored wide forecast rows whose minimum temperature exceeds the maximum, whole."""
+    return C.temperature_order_violations(feed_jobs.stored_forecast_wide(spark, base))
 
 
 def wide_stars_bad_repository_name(spark: SparkSession, base: str) -> DataFrame:
-    """Wide star rows with an empty repository owner or name, whole."""
-    activity = feeds.star_activity(feeds.flatten_stars(read_table(spark, base, "stargazers")),
-                                   feeds.flatten_branches(read_table(spark, base, "branches")))
-    return C.repository_format_violations(feeds.star_activity_wide(activity))
+    """Stored wide star rows with an empty repository owner or name, whole."""
+    return C.repository_format_violations(feed_jobs.stored_star_activity_wide(spark, base))

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.jobs import shop as shop_jobs
-from quarry.plans import reports, shop, visitors
+from quarry.operators import daysets
+from quarry.plans import dashboard, reports, shop, visitors
 from quarry.schemas import RAW_TABLES, SHOP_TABLES
+from quarry.sources.store import publish_table
 from quarry.sources.tables import read_table
 
 #: The dashboard's saved filter: inclusive date range and exact traffic sources.
@@ -142,3 +144,24 @@ def visitor_cohorts(spark: SparkSession, base: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     orders, sessions = _orders_sessions(spark, base)
     return visitors.revenue_reconciliation(orders, read_table(spark, base, "order_items"), sessions)
+
+
+def active_visitors(spark: SparkSession, base: str) -> DataFrame:
+    """Different visitors per day and over the last 7 and 30 days, from daily visitor sets stored in ``visitor_days``.
+
+    ``daysets.distinct_between`` counts any other range of days from the same stored sets.
+    """
+    sessions = read_table(spark, base, "website_sessions").select(F.to_date("created_at").alias("date"), "user_id")
+    stored = publish_table(daysets.day_sets(sessions, "date", "user_id"), shop_jobs.MARTS, "visitor_days", note=base)
+    return daysets.active_counts(stored, {"visitors_1d": 1, "visitors_7d": 7, "visitors_30d": 30}, "new_visitors")
+
+
+def dashboard_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the summary that the dashboard's cards are read from."""
+    orders, sessions = _orders_sessions(spark, base)
+    return publish_table(dashboard.dashboard_summary(shop.clean_sessions(sessions), orders), shop_jobs.MARTS, "dashboard_summary", note=base)
+
+
+def product_margin_restated(spark: SparkSession, base: str, base_time: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Margin per month, product and category: as sold, at the list prices of the time, and at those of ``base_time``."""
+    return reports.product_margin_restated(read_table(spark, base, "order_items"), read_table(spark, base, "product_prices"), base_time)

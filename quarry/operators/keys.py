@@ -55,3 +55,20 @@ def dense_key(df: DataFrame, name: str, order_by: list[str | Column] | None = No
     keyed = tagged.join(F.broadcast(offsets), _PART)
     ordered = [key, *columns] if first else [*columns, key]
     return keyed.select(*ordered)
+
+
+def extend_keyed(stored: DataFrame | None, load: DataFrame, name: str) -> DataFrame:
+    """The rows of a full load that ``stored`` doesn't have yet, keyed by ``name`` from its highest key on without gaps.
+
+    ``stored`` holds the rows taken in so far with their keys (and maybe more columns), or is None at the first load. Equal rows
+    are told apart by their number only: a row that the load holds three times and ``stored`` once is new twice. Rows
+    that a later load lacks stay stored. Copies are counted before any shuffle, so a row repeated very often is cheap.
+    """
+    columns, first = load.columns, 0
+    counted = load.withColumn(_ROW, F.lit(1))
+    if stored is not None:
+        first = stored.agg(F.max(name)).first()[0] or 0
+        counted = counted.union(stored.select(*columns).withColumn(_ROW, F.lit(-1)))
+    new = (counted.groupBy(*columns).agg(F.sum(_ROW).alias(_ROW)).where(F.col(_ROW) > 0)
+           .withColumn(_ROW, F.explode(F.sequence(F.lit(1), F.col(_ROW).cast("int")))).select(*columns))
+    return dense_key(new, name).withColumn(name, F.col(name) + F.lit(first).cast("bigint"))

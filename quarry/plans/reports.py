@@ -323,3 +323,34 @@ def refund_lag(items: DataFrame, refunds: DataFrame) -> DataFrame:
                      "order_item_id", "inner"))
     return (matched.groupBy("product_id", bucket.alias("lag_bucket"))
             .agg(F.count("*").alias("refunds"), F.sum("refund_amount_usd").alias("refund_amount")))
+
+
+def price_periods(prices: DataFrame) -> DataFrame:
+    """The price list with the time each entry ends (NULL for a product's last); of corrections, the one with the highest id counts."""
+    entry = F.struct("category", "list_price_usd", "unit_cost_usd")
+    valid = (prices.groupBy("product_id", "valid_from").agg(F.max_by(entry, "product_price_id").alias("entry"))
+             .select("product_id", "valid_from", "entry.category", (F.col("entry.list_price_usd") - F.col("entry.unit_cost_usd")).alias("unit_margin")))
+    return valid.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from")))
+
+
+def product_margin_restated(items: DataFrame, prices: DataFrame, base_time: str) -> DataFrame:
+    """Margin per month, product and category: as sold, at the list prices of the time, and at the price list of ``base_time``.
+
+    The category is that of the price entry holding at each sale, NULL without one. Items are totalled per product and moment first, so a
+    popular product meets the price list with few rows.
+    """
+    periods = price_periods(prices)
+    sold = (items.groupBy("product_id", "created_at")
+            .agg(F.count("*").alias("n"), F.sum(F.col("price_usd") - F.col("cogs_usd")).alias("margin")).alias("i"))
+    held = sold.join(periods.alias("p"), (F.col("i.product_id") == F.col("p.product_id")) & (F.col("created_at") >= F.col("valid_from"))
+                     & (F.col("valid_to").isNull() | (F.col("created_at") < F.col("valid_to"))), "left")
+    totals = (held.groupBy(F.trunc(F.to_date("created_at"), "month").alias("month"), F.col("i.product_id").alias("product_id"), "category")
+              .agg(F.sum("n").alias("units_sold"),
+                   F.sum(F.when(F.col("valid_from").isNotNull(), F.col("n")).otherwise(0)).alias("units_listed"),
+                   F.sum("margin").cast("decimal(17,2)").alias("margin_sold"),
+                   F.coalesce(F.sum(F.col("n") * F.col("unit_margin")), F.lit(0)).cast("decimal(17,2)").alias("margin_listed")))
+    moment = F.lit(base_time).cast("timestamp_ntz")
+    then = periods.where((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (moment < F.col("valid_to")))).select("product_id", F.col("unit_margin").alias("then"))
+    return totals.join(then, "product_id", "left").select(
+        "month", "product_id", "category", "units_sold", "units_listed", "margin_sold", "margin_listed",
+        (F.col("units_sold") * F.col("then")).cast("decimal(17,2)").alias("margin_restated"))

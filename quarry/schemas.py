@@ -155,6 +155,19 @@ FEED_TABLES = {
 
 RAW_TABLES = {**SHOP_TABLES, **FEED_TABLES}
 
+#: The shop's price list over time: an entry holds until the product's next one.
+PRODUCT_PRICES = T.StructType([
+    T.StructField("product_price_id", T.LongType()),
+    T.StructField("product_id", T.IntegerType()),
+    T.StructField("valid_from", T.TimestampNTZType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("list_price_usd", T.DecimalType(6, 2)),
+    T.StructField("unit_cost_usd", T.DecimalType(6, 2)),
+])
+
+#: Every table that is read under a declared schema.
+TABLE_SCHEMAS = {**RAW_TABLES, "product_prices": PRODUCT_PRICES}
+
 
 @dataclass(frozen=True)
 class LoadContract:

@@ -262,6 +262,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder was last written, in milliseconds."""
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.getFileStatus(hadoop_path).getModificationTime()
+
+
 def touch_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (and its parent folders) at ``path``."""
     fs, hadoop_path = _file_system(spark, path)

@@ -12,8 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.schemas import RAW_TABLES
-from quarry.sources.store import path_exists, snapshot_at
+from quarry.schemas import TABLE_SCHEMAS
+from quarry.sources.store import modified_at, path_exists, snapshot_at
 
 
 def table_path(spark: SparkSession, base: str, table: str) -> str:
@@ -23,16 +23,22 @@ def table_path(spark: SparkSession, base: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """Read one of the nine raw tables with its declared schema.
+    """Read a raw table with its declared schema.
 
     ``base`` is a folder of Parquet tables, or a namespace of published tables, of which the current version is read.
     """
     published = snapshot_at(spark, base.rstrip("/"))
     if table in published.tables:
-        return published.read(table).select(*RAW_TABLES[table].names)
-    return spark.read.schema(RAW_TABLES[table]).parquet(table_path(spark, base, table))
+        return published.read(table).select(*TABLE_SCHEMAS[table].names)
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(spark, base, table))
 
 
 def read_tables(spark: SparkSession, base: str, *tables: str) -> list[DataFrame]:
     """Read several raw tables, in the order given."""
     return [read_table(spark, base, name) for name in tables]
+
+
+def input_mark(spark: SparkSession, base: str, *tables: str) -> str:
+    """Names the present state of some raw tables: their places and when they were last written."""
+    paths = [table_path(spark, base, name) for name in tables]
+    return " ".join(f"{path}@{modified_at(spark, path)}" for path in paths)

@@ -9,12 +9,12 @@ from collections import Counter
 
 import duckdb
 
-from quarry.schemas import RAW_TABLES
+from quarry.schemas import TABLE_SCHEMAS
 
 
 def duck_connection(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in TABLE_SCHEMAS:
         path = os.path.join(base, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
