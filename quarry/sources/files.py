@@ -78,14 +78,15 @@ def _json_schema(schema: T.StructType, text_fields: tuple[str, ...]) -> T.Struct
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType,
-              text_fields: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+              text_fields: tuple[str, ...] = (), payload: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(parsed rows under ``schema``, rejected lines) of a JSON Lines folder.
 
     Each line is parsed on its own, so a broken line is kept aside with its
     text while every other line lands. Fields named in ``text_fields`` may
     arrive as objects or as JSON-encoded text; both are parsed into the
     declared struct, and a line whose text cannot be parsed is set aside too.
-    Blank lines hold no record and are skipped.
+    Blank lines hold no record and are skipped. ``payload`` names an additional VARIANT column for the whole
+    record as it arrived, with the fields that ``schema`` doesn't declare.
     """
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
@@ -102,7 +103,7 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType,
     parsed = parsed.withColumn("broken", F.coalesce(broken, F.lit(False))).checkpoint()  # parsed once, then split
     good = parsed.where(~F.col("broken")).select(*[
         (F.col(f"nested_{f.name}").dropFields(CORRUPT) if f.name in text_fields else F.col(f"r.{f.name}")).alias(f.name)
-        for f in schema.fields])
+        for f in schema.fields], *([F.try_parse_json("value").alias(payload)] if payload else []))
     return good, parsed.where("broken").select(F.col("value").alias("line"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry import schemas
 from quarry.sources import files, jdbc
+from quarry.sources.store import read_published
 
 from rowcompare import normalized
 
@@ -92,7 +93,7 @@ def test_snapshot_job_overwrites_instead_of_appending(spark, derby_url, tmp_path
     for _ in range(2):
         counts = jdbc.snapshot_tables(spark, url, tables, "raw", partitions=2, properties=props, root=str(tmp_path))
     assert [tuple(r) for r in counts.collect()] == [("website_sessions", 3)]
-    landed = spark.read.parquet(os.path.join(str(tmp_path), "raw", "website_sessions"))
+    landed = read_published(spark, "raw", "website_sessions", str(tmp_path))
     assert normalized(landed.collect()) == normalized(sessions.collect())
 
 
@@ -108,3 +109,31 @@ def test_csv_without_line_breaks_splits_large_files(spark, tmp_path):
         assert normalized(split.collect()) == normalized(df.collect())
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_undeclared_fields_are_reported_and_readable(spark, tmp_path):
+    import json
+    from collections import Counter
+
+    from quarry.jobs.loading import land_feed_payloads
+    from quarry.sources.undeclared import declared_paths
+    from quarry.schemas import FEED_TABLES
+    # Made-up branch payloads with fields that the schema lacks.
+    payloads = [{"repository": "a/b", "name": "main", "commit": {"sha": "1", "url": "u", "author": {"login": "x", "tags": [1, "two", None]}}, "protected": True},
+                {"name": "dev", "stats": [[1, 2], []], "repository": None, "commit": None}, {"stats": 3.5, "name": "x", "ok": False, "none": None},
+                {"commit": {"author": {"tags": []}}, "name": "y"}, {"name": "z"}]
+    (tmp_path / "branches").mkdir()
+    (tmp_path / "branches" / "a.json").write_text("\n".join(map(json.dumps, payloads)) + "\n{broken\n")
+    declared = declared_paths(FEED_TABLES["branches"])
+    names = {dict: "object", list: "array", str: "text", int: "number", float: "number", bool: "boolean", type(None): "null"}
+
+    def paths(value, path=""):
+        inner = ([(f"{path}.{k}" if path else k, v) for k, v in value.items()] if isinstance(value, dict)
+                 else [(f"{path}[]", v) for v in value] if isinstance(value, list) else [])
+        return {(p, names[type(v)]) for p, v in inner if p not in declared} | {x for p, v in inner for x in paths(v, p)}
+    expected = Counter(x for p in payloads for x in paths(p))
+    report = land_feed_payloads(spark, {"branches": str(tmp_path / "branches")}, "undeclared", str(tmp_path))
+    assert {(r["path"], r["json_type"]): r["records"] for r in report.collect()} == expected
+    landed = read_published(spark, "undeclared", "branches", str(tmp_path))
+    read = landed.selectExpr("name", "commit.sha", "variant_get(payload, '$.commit.author.login', 'string') as login").collect()
+    assert sorted((r["name"], r["login"]) for r in read if r["login"]) == [("main", "x")] and len(read) == 5
