@@ -231,8 +231,8 @@ def _register(spark: SparkSession, namespace: str, name: str, folder: str) -> No
                    for part in entry["parts"] if part["partitions"] != []]
         empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
         query = " UNION ALL ".join(selects) or f"SELECT {empty} WHERE false"
-        spark.sql(f"CREATE VIEW IF NOT EXISTS `{namespace}`.`{name}` AS {query}")
-        spark.sql(f"ALTER VIEW `{namespace}`.`{name}` AS {query}")  # CREATE OR REPLACE would drop it first
+        known = spark.catalog.tableExists(f"`{namespace}`.`{name}`")  # CREATE OR REPLACE would drop the view first
+        spark.sql(f"{'ALTER VIEW' if known else 'CREATE VIEW IF NOT EXISTS'} `{namespace}`.`{name}` AS {query}")
         if snapshot_at(spark, folder).tables[name] == entry:  # else another run published it in between
             return
 
