@@ -86,7 +86,7 @@ def shop_models(spark: SparkSession, base: str, marts: dict[str, DataFrame] | No
 def refresh_shop_warehouse(spark: SparkSession, base: str, resume: bool = False,
                            steps: list[str] | None = None, check: bool = True,
                            extract: Callable[[], object] | None = None,
-                           transform: bool = True, namespace: str = MARTS) -> DataFrame | None:
+                           transform: bool = True, namespace: str = MARTS, clean: bool = False) -> DataFrame | None:
     """Refresh the shop warehouse from the raw tables at ``base``; return the check report.
 
     Stages run in order and an exception stops the ones after it:
@@ -95,7 +95,8 @@ def refresh_shop_warehouse(spark: SparkSession, base: str, resume: bool = False,
     ``transform`` publishes the staging views and the four marts; ``check``
     runs the twenty shop checks. ``steps`` limits the run to some of the
     marts (the run then stays open and a later ``resume=True`` run completes
-    it). Marts and report are stored in ``namespace``. The report has one row per check: model, check_name, column_name,
+    it). With ``clean``, the raw tables are held to their load contracts first and only rows that meet them go
+    into staging and marts. Marts and report are stored in ``namespace``. The report has one row per check: model, check_name, column_name,
     failures and passed.
     """
     progress = _progress_folder(spark, base, namespace)
@@ -111,6 +112,9 @@ def refresh_shop_warehouse(spark: SparkSession, base: str, resume: bool = False,
     if extract is not None and "extract" not in finished:
         extract()
         record("extract")
+    if clean:
+        enforce_shop_contracts(spark, base)
+        base = clean_tables_base(spark)
     if "load" not in finished:
         counts = reports.table_row_counts({name: read_table(spark, base, name) for name in SHOP_TABLES})
         publish_table(counts, namespace, "load_row_counts")
@@ -199,9 +203,8 @@ def enforce_shop_contracts(spark: SparkSession, base: str) -> DataFrame:
     """Hold the six landed shop tables to their contracts.
 
     Writes each table's violating rows (with their violations) to
-    ``shop_quarantine.<table>`` and its clean rows to ``shop_clean.<table>``,
-    which staging can read instead of the raw table. Returns one row per
-    violating row and rule.
+    ``shop_quarantine.<table>`` and its clean rows to ``shop_clean.<table>``. The staging
+    views then read the clean tables only. Returns one row per violating row and rule.
     """
     parts = []
     for name, contract in SHOP_CONTRACTS.items():
@@ -211,4 +214,6 @@ def enforce_shop_contracts(spark: SparkSession, base: str) -> DataFrame:
         publish_table(clean, CLEAN, name)
         stored = publish_table(quarantined, QUARANTINE, name)
         parts.append(violation_report(stored, contract))
+    for publish in STAGING_VIEWS.values():
+        publish(spark, clean_tables_base(spark))
     return reduce(DataFrame.unionByName, parts)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.session import checkpoint_root
+from quarry.sources.records import read_records
 from quarry.sources.store import publish_table
 
 #: CSV dialect of the shop exports, shared by reading and writing.
@@ -43,16 +44,15 @@ _NULL_MARK = "\u0000null\u0000"
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Read a CSV export under ``schema``, binding columns by position; malformed lines raise.
 
-    An unquoted empty field is NULL and a quoted ``""`` an empty string.
-    ``multi_line`` lets quoted fields hold line breaks, but then each file is
-    read by one task, so large exports should arrive as many files; exports
-    known to hold no line breaks inside fields can turn it off and be split
-    at ``spark.sql.files.maxPartitionBytes``.
+    An unquoted empty field is NULL and a quoted ``""`` an empty string. Large files are read by many tasks, split
+    at ``spark.sql.files.maxPartitionBytes``. ``multi_line`` lets quoted fields hold line breaks; exports known to hold none load
+    faster without it, since their quotes need no counting.
     """
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
-            .option("multiLine", str(multi_line).lower())
-            .option("enforceSchema", "true").option("nullValue", _NULL_MARK).option("emptyValue", "")
-            .option("mode", "FAILFAST").csv(path))
+    options = {**CSV_OPTIONS, "nullValue": _NULL_MARK, "emptyValue": "", "mode": "FAILFAST"}
+    if not multi_line:
+        return spark.read.schema(schema).options(**options).option("enforceSchema", "true").csv(path)
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    return (read_records(spark, path, CSV_OPTIONS["quote"]).select(F.from_csv("text", fields, options).alias("r")).select("r.*"))
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -81,9 +81,9 @@ def test_snapshot_reads_each_key_once_and_restores_flags(spark, derby_url):
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "preferTimestampNTZ": "true"}
     ranged = jdbc.read_in_ranges(spark, url, "website_sessions", "website_session_id", 3, props)
     assert ranged.rdd.getNumPartitions() == 3
+    assert jdbc.split_points(spark, url, "website_sessions", "website_session_id", 3, props) == [1, 2]
     landed = jdbc.as_raw_table(ranged, schemas.WEBSITE_SESSIONS, ("is_repeat_session",))
     assert normalized(landed.collect()) == normalized(sessions.collect())
-    assert jdbc.key_bounds(spark, url, "website_sessions", "website_session_id", props) == (1, 3)
 
 
 def test_snapshot_job_overwrites_instead_of_appending(spark, derby_url, tmp_path):
@@ -137,3 +137,35 @@ def test_undeclared_fields_are_reported_and_readable(spark, tmp_path):
     landed = read_published(spark, "undeclared", "branches", str(tmp_path))
     read = landed.selectExpr("name", "commit.sha", "variant_get(payload, '$.commit.author.login', 'string') as login").collect()
     assert sorted((r["name"], r["login"]) for r in read if r["login"]) == [("main", "x")] and len(read) == 5
+
+
+@pytest.mark.parametrize("key", ["product_id", "product_name"])
+def test_ranges_are_balanced_whatever_the_keys(spark, key):
+    url, props = f"jdbc:derby:memory:keys{uuid.uuid4().hex[:8]}", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    ids = [*range(1, 400), 2_000_000_000]  # one key far above the rest
+    rows = spark.createDataFrame([(i, None, f"o'name {i % 7} {i}") for i in ids], schemas.PRODUCTS).drop("created_at")
+    rows.write.option("createTableColumnTypes", "product_name VARCHAR(60)").jdbc(url + ";create=true", "products", properties=props)
+    ranged = jdbc.read_in_ranges(spark, url, "products", key, 8, props)
+    sizes = [len(part) for part in ranged.rdd.glom().collect()]
+    assert len(sizes) == 8 and max(sizes) <= 2 * len(ids) / 8
+    assert normalized(ranged.collect()) == normalized(rows.collect())
+
+
+@pytest.mark.parametrize("part_bytes", ["300", "4000", "134217728"])
+def test_large_csv_with_line_breaks_is_read_by_several_tasks(spark, tmp_path, part_bytes):
+    from quarry.sources.records import read_records
+    texts = ["plain", 'a "quoted", word', "two\nlines", "\n\n", '"\n"', "", None, "ends with \r", "long " * 150 + "\n" + "text " * 150, "ñ☃"]
+    rows = [(i, ts("2024-01-01 00:00:00"), texts[i * i % len(texts)] if i % 3 else texts[i % len(texts)]) for i in range(300)]
+    df = spark.createDataFrame(rows, schemas.PRODUCTS)
+    files.write_csv(df.repartition(2), str(tmp_path / "products"))
+    whole = (spark.read.schema(schemas.PRODUCTS).options(**files.CSV_OPTIONS).option("multiLine", "true")
+             .option("nullValue", files._NULL_MARK).option("emptyValue", "").csv(str(tmp_path / "products")))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", part_bytes)
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        split = files.read_csv(spark, str(tmp_path / "products"), schemas.PRODUCTS)
+        assert normalized(split.collect()) == normalized(whole.collect()) == normalized(df.collect())
+        assert read_records(spark, str(tmp_path / "products")).rdd.getNumPartitions() > (8 if part_bytes == "300" else 0)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")

@@ -12,7 +12,7 @@ from quarry.schemas import SHOP_TABLES
 from quarry.sources.tables import read_table
 from quarry.plans.sql import reference_sql
 
-from rowcompare import assert_same_rows
+from rowcompare import assert_same_rows, normalized
 
 MODELS = {
     "clean_sessions": jobs.staged_sessions,
@@ -39,6 +39,9 @@ def test_refresh_runs_on_contract_clean_tables(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     violations = refresh.enforce_shop_contracts(spark, base)
     clean = refresh.clean_tables_base(spark)
+    assert spark.table("stg_orders").count() == read_table(spark, clean, "shop_orders").count()
+    assert normalized(refresh.refresh_shop_warehouse(spark, base, clean=True, namespace="shop_from_clean").collect()) == normalized(
+        refresh.refresh_shop_warehouse(spark, clean, namespace="shop_from_clean").collect())
     report = refresh.shop_warehouse_refresh(spark, clean).collect()
     assert len(report) == 20
     quarantined = {r["table_name"] for r in violations.collect()}
