@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -64,18 +66,31 @@ def strength(literal: str) -> float:
     return min(1.0, bits / 24)
 
 
+_LONG = 1 << 12  # characters of a joined value beyond which it is kept in short
+
+
 def assignments(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
-    """Name, value and the places of the value's literals, for each assignment, in reading order."""
+    """Name, value and the places of the value's literals, for each assignment, in reading order.
+
+    A value joined from many parts may be far longer than the text. Beyond a few thousand characters, its different literals
+    stand for it, each written once and the whole repeated to that length, which keeps its mix of characters.
+    """
     constants: dict[str, tuple[str, list[tuple[int, int]]]] = {}
     name = None
     targets: list[str] = []
     value: list[str] = []
-    places: list[tuple[int, int]] = []
+    places: dict[tuple[int, int], None] = {}  # in order, each once
 
     def close() -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
-        for target in targets if places else ():
-            constants[target] = "".join(value), list(places)
-            yield target, *constants[target]
+        if targets and places:
+            if sum(map(len, value)) > _LONG:
+                whole = "".join(text[a:b] for a, b in places)
+                whole *= max(1, _LONG // max(len(whole), 1))
+            else:
+                whole = "".join(value)
+            for target in targets:
+                constants[target] = whole, list(places)
+                yield target, *constants[target]
 
     want = False  # an operand may follow: right after an assignment or a joining sign
     for token in _TOKEN.finditer(text):
@@ -85,7 +100,7 @@ def assignments(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
                 chained = value == [name]  # a = b = "literal"
                 if not chained:
                     yield from close()
-                targets, name, value, places, want = [*(targets if chained else ()), name], None, [], [], True
+                targets, name, value, places, want = [*(targets if chained else ()), name], None, [], {}, True
             continue
         if kind == "join":
             want = bool(targets and places)
@@ -94,13 +109,13 @@ def assignments(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
             want = False
             if kind == "string":
                 value.append(said[1:-1])
-                places.append((token.start() + 1, token.end() - 1))
+                places[token.start() + 1, token.end() - 1] = None
             elif said in constants:
                 value.append(constants[said][0])
-                places += constants[said][1]
+                places.update(dict.fromkeys(constants[said][1]))
             else:
                 value.append(said)
-                places.append(token.span())
+                places[token.span()] = None
             name = said.strip("\"'`")
             continue
         if kind in ("string", "name"):
@@ -108,7 +123,7 @@ def assignments(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
         elif kind in ("end", "comment"):
             name, want = None, False
         yield from close()
-        targets, value, places = [], [], []
+        targets, value, places = [], [], {}
     yield from close()
 
 
@@ -126,7 +141,14 @@ def find_spans(text: str, threshold: float = 0.5) -> list[tuple[str, int, int]]:
     for name, value, places in assignments(text):
         if sensitivity(name) * strength(value) >= threshold:
             extra.update(places)
-    found += [("literal", a, b) for a, b in extra if b > a and not any(x <= a and b <= y for _, x, y in found)]
+    found.sort(key=lambda x: x[1])
+    starts, ends = [x[1] for x in found], list(accumulate((x[2] for x in found), max))
+
+    def covered(a: int, b: int) -> bool:
+        """Whether a pattern's finding holds all of this span."""
+        before = bisect_right(starts, a)
+        return before > 0 and ends[before - 1] >= b
+    found += [("literal", a, b) for a, b in extra if b > a and not covered(a, b)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
