@@ -89,56 +89,90 @@ class Items:
         return np.repeat(at, count), self.owner[np.repeat(lo, count) + nth]
 
 
+def _sent_items(documents: DataFrame, benchmark: DataFrame, text: str, item: str, least: int) -> Iterator:
+    """The benchmark in parts of bounded size, sent to the tasks.
+
+    Each part is a list of indexes: one for all items of `least` words or more, and one for each length below it, whose items are
+    matched as one whole run.
+    """
+    items = benchmark.select(F.col(item), F.col(text).alias("text")).where(F.length("text") > 0)
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(1, -(-total // ITEM_BYTES))
+    for part in range(parts):
+        by_length: dict[int, tuple[list, list]] = {}
+        for key, words in items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect():
+            count = len(Items([key], [words], least).words[0])
+            if count:
+                ids, texts = by_length.setdefault(min(count, least), ([], []))
+                ids.append(key)
+                texts.append(words)
+        yield documents.sparkSession.sparkContext.broadcast([Items(ids, texts, n) for n, (ids, texts) in by_length.items()])
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
                least: int = 5, coverage: float = 0.5) -> DataFrame:
     """Documents that hold benchmark text: `key`, `item`, `covered` words, `item_words`, `coverage`, `n_tiles`.
 
     One row for each document and item whose tiles of at least `least` words cover at
-    least `coverage` of the item's words. Items of fewer than `least` words, null and
+    least `coverage` of the item's words. Items of fewer than `least` words match where all their words follow one another. Null and
     empty texts match nothing. Repeated documents and items each get their rows. The benchmark is sent
     to the tasks in parts of bounded size, each compared with every document.
     """
-    spark = documents.sparkSession
-    items = benchmark.select(F.col(item), F.col(text).alias("text")).where(F.length("text") > 0)
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, -(-total // ITEM_BYTES))
     kinds = {c: df.schema[c].dataType.simpleString() for c, df in ((key, documents), (item, benchmark))}
     schema = f"`{key}` {kinds[key]}, `{item}` {kinds[item]}, covered int, item_words int, coverage double, n_tiles int"
-    found = []
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        sent = spark.sparkContext.broadcast(Items([r[0] for r in rows], [r[1] for r in rows], least))
-        found.append(documents.select(F.col(key), F.col(text)).mapInArrow(_matcher(sent, coverage, key, item), schema))
-    return reduce(DataFrame.union, found)
+    return reduce(DataFrame.union, [documents.select(F.col(key), F.col(text)).mapInArrow(_matcher(sent, coverage, key, item), schema)
+                                    for sent in _sent_items(documents, benchmark, text, item, least)])
+
+
+def _leaks(items: Items, column: pa.Array, coverage: float) -> tuple[list, list]:
+    """Rows of a text column that hold items, and what they hold: (item, covered words, its words, coverage, tiles)."""
+    data, offsets = textbytes.utf8(column)
+    rows, out = [], []
+    for first, last in textbytes.blocks(offsets) if len(items.runs) else ():
+        at = offsets[first:last + 1]
+        words = textbytes.Words(data[at[0]:at[-1]], at - at[0])
+        runs, run_at = textbytes.shingles(words.hash, words.of_row, items.least)
+        place, which = items.candidates(runs)
+        row = np.searchsorted(run_at, place, "right") - 1
+        for r, k in np.unique(np.stack((row, which), 1), axis=0):
+            found = tiles(items.words[k], words.hash[words.of_row[r]:words.of_row[r + 1]], items.least)
+            covered, size = sum(t[2] for t in found), len(items.words[k])
+            if found and covered >= coverage * size:
+                rows.append(first + r)
+                out.append((items.ids[k], covered, size, covered / size, len(found)))
+    return rows, out
 
 
 def _matcher(sent, coverage: float, key: str, item: str):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = sent.value
         for batch in batches:
-            data, offsets = textbytes.utf8(batch.column(1))
-            rows, out = [], []
-            for first, last in textbytes.blocks(offsets) if len(items.runs) else ():
-                at = offsets[first:last + 1]
-                words = textbytes.Words(data[at[0]:at[-1]], at - at[0])
-                runs, run_at = textbytes.shingles(words.hash, words.of_row, items.least)
-                place, which = items.candidates(runs)
-                row = np.searchsorted(run_at, place, "right") - 1
-                for r, k in np.unique(np.stack((row, which), 1), axis=0):
-                    found = tiles(items.words[k], words.hash[words.of_row[r]:words.of_row[r + 1]], items.least)
-                    covered, size = sum(t[2] for t in found), len(items.words[k])
-                    if found and covered >= coverage * size:
-                        rows.append(first + r)
-                        out.append((items.ids[k], covered, size, covered / size, len(found)))
-            columns = list(zip(*out, strict=True)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(columns[0], pa.int64() if not out else None),
-                 *(pa.array(c, t) for c, t in zip(columns[1:], (pa.int32(), pa.int32(), pa.float64(), pa.int32()), strict=True))],
-                [key, item, "covered", "item_words", "coverage", "n_tiles"])
+            for items in sent.value:
+                rows, out = _leaks(items, batch.column(1), coverage)
+                columns = list(zip(*out, strict=True)) or [[]] * 5
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(columns[0], pa.int64() if not out else None),
+                     *(pa.array(c, t) for c, t in zip(columns[1:], (pa.int32(), pa.int32(), pa.float64(), pa.int32()), strict=True))],
+                    [key, item, "covered", "item_words", "coverage", "n_tiles"])
     return match
 
 
-def without_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents that hold no benchmark item. Documents must have unique keys."""
-    leaks = find_leaks(documents, benchmark, key).select(key).distinct()
-    return documents.join(leaks, key, "left_anti").select(*documents.columns)
+def without_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", least: int = 5,
+                  coverage: float = 0.5) -> DataFrame:
+    """The documents that hold no benchmark item as :func:`find_leaks` finds them.
+
+    Each row is judged by its own text, so ids may be null or repeat.
+    """
+    at = documents.columns.index(text)
+
+    def keeper(sent):
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = np.ones(batch.num_rows, bool)
+                for items in sent.value:
+                    clean[_leaks(items, batch.column(at), coverage)[0]] = False
+                yield batch.filter(pa.array(clean))
+        return keep
+
+    for sent in _sent_items(documents, benchmark, text, item, least):
+        documents = documents.mapInArrow(keeper(sent), documents.schema)
+    return documents
