@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm import textbytes
@@ -197,11 +197,11 @@ def links_between(left: tuple, right: tuple, share: int) -> list[tuple[int, int]
         owner = np.repeat(np.arange(len(ids)), sizes)
         within = np.isin(grams, other)
         overlap = np.bincount(owner[within], minlength=len(ids))  # with the other group's union
-        opened = 100 * overlap >= share * sizes
+        opened = 100 * overlap >= share * sizes.astype(np.int64)
         use = within & opened[owner]
         sides.append((ids, sizes, owner[use], grams[use]))
     tokens = np.intersect1d(sides[0][3], sides[1][3])
-    shared = np.zeros((len(left[0]), len(right[0])), np.float32)
+    shared = np.zeros((len(left[0]), len(right[0])), np.int64)
     for at in range(0, len(tokens), 4096):
         part, marks = tokens[at:at + 4096], []
         for ids, _, owner, grams in sides:
@@ -210,8 +210,8 @@ def links_between(left: tuple, right: tuple, share: int) -> list[tuple[int, int]
             mark = np.zeros((len(ids), len(part)), np.float32)
             mark[owner[hit], place[hit]] = 1
             marks.append(mark)
-        shared += marks[0] @ marks[1].T
-    union = left[1][:, None] + right[1] - shared
+        shared += (marks[0] @ marks[1].T).astype(np.int64)  # at most 4096 at a time, exact in 32-bit floats
+    union = left[1].astype(np.int64)[:, None] + right[1] - shared
     linked = (100 * shared >= share * union) & (shared > 0)
     label = np.minimum.reduce([np.where(linked, right[0], np.iinfo(np.int64).max).min(1, initial=np.iinfo(np.int64).max), left[0]])
     while True:  # spread the smallest id over what hangs together
@@ -291,13 +291,24 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
             .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
 
 
+def _numbered(documents: DataFrame, name: str) -> DataFrame:
+    """The documents with a number for each row that stays the same whenever they are read again.
+
+    It consists of the row's file and its place there, so a stored table needs no copy; anything else is stored first.
+    """
+    if documents._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
+        documents = staged(documents)
+    placed = documents.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    files = staged(placed.select("_file").distinct().withColumn("_nth", F.row_number().over(Window.orderBy("_file")).cast("long")))  # one row per file
+    return placed.join(files, "_file").select(*documents.columns, F.shiftleft("_nth", 40).bitwiseOR(F.col("_place")).alias(name))
+
+
 def one_of_each(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     """One document of each group of similar ones: that with the smallest key.
 
-    Keys may be null or repeat: rows are told apart by a number of their own, which is stored
-    with them so that it stays the same. A null key comes after all others.
+    Keys may be null or repeat: rows are told apart by a number of their own. A null key comes after all others.
     """
-    rows = staged(documents.withColumn("_row", F.monotonically_increasing_id()))
+    rows = _numbered(documents, "_row")
     groups = similar_documents(rows, "_row").join(rows.select("_row", F.col(key).alias("_key")), "_row")
     kept = groups.groupBy("component_id").agg(F.min(F.struct(F.col("_key").isNull(), "_key", "_row"))["_row"].alias("_row"))
     return rows.join(kept, "_row", "left_semi").select(*documents.columns)
