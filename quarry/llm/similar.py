@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import textbytes
 from quarry.llm.components import connected_components
-from quarry.llm.tables import staged
+from quarry.llm.tables import free_shuffles, remove_folder, staged, staged_folder
 
 GROUP_SETS = 256          # sets of a group at most
 GROUP_TOKENS = 200_000    # n-grams of a group at most, unless one set has more
@@ -128,9 +128,11 @@ def _profiles(rows: DataFrame, width: int, share: int, common) -> DataFrame:
 
 def _promising(profiles: DataFrame) -> DataFrame:
     """Sets that have enough of their rarest n-grams in common with other sets: `id`, the most and the least of these n-grams."""
-    shared = (profiles.select("one", F.explode("rare").alias("gram")).groupBy("gram")
-              .agg(F.min("one").alias("least"), F.max("one").alias("most"), F.count("*").alias("holders")).where("least < most"))
-    return (profiles.select("id", "need", F.explode("rare").alias("gram")).join(staged(shared.select("gram", "holders")), "gram")
+    shared = staged(profiles.select("one", F.explode("rare").alias("gram")).groupBy("gram")
+                    .agg(F.min("one").alias("least"), F.max("one").alias("most"), F.count("*").alias("holders"))
+                    .where("least < most").select("gram", "holders"))
+    free_shuffles(profiles.sparkSession)
+    return (profiles.select("id", "need", F.explode("rare").alias("gram")).join(shared, "gram")
             .groupBy("id", "need").agg(F.count("*").alias("held"), F.max(F.struct("holders", "gram"))["gram"].alias("home"), F.min("gram").alias("near"))
             .where("held >= need").select("id", "home", "near"))
 
@@ -276,12 +278,18 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     classes = staged(profiles.where("n > 0").groupBy(*digest).agg(F.min("id").alias("first"), F.count("*").alias("copies")))
 
     likely = staged(_promising(profiles).join(classes.select(F.col("first").alias("id")), "id", "left_semi").select("id"))
-    sets = staged(_grams(rows.join(likely, "id"), width))
+    free_shuffles(spark)
+    sets, first_sets = staged_folder(_grams(rows.join(likely, "id"), width))
     # The survey misses n-grams of middling frequency. Among the few sets left, all are counted, and the test is made again.
     held = sets.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("n")).where("n > 2")
     common = spark.sparkContext.broadcast(_most_held(held))
-    sets = staged(sets.join(staged(_promising(staged(_ranked(sets, share, common)))), "id"))
+    ranked, ranks = staged_folder(_ranked(sets, share, common))
+    sets, last_sets = staged_folder(sets.join(staged(_promising(ranked)), "id"))
+    for folder in (first_sets, ranks):
+        remove_folder(spark, folder)
     groups = staged(_groups(sets, share, common))
+    remove_folder(spark, last_sets)
+    free_shuffles(spark)
     pairs = groups.where(F.size("ids") > 1).select(F.col("group").alias("left"), F.col("group").alias("right")).union(_earlier(groups))
     found = staged(connected_components(staged(_open(groups, pairs, share))))
     found = connected_components(found.union(staged(_open(groups, _qualifying(groups, found), share))))
