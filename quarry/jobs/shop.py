@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators.clustering import clustered
 from quarry.plans import shop, visitors
 from quarry.sources.store import open_snapshot, publish_table, publish_view
 from quarry.sources.tables import read_table
@@ -83,8 +84,14 @@ def build_orders_enriched(spark: SparkSession, base: str, namespace: str = MARTS
 
 
 def build_session_journeys(spark: SparkSession, base: str, namespace: str = MARTS) -> DataFrame:
-    """Publish the journey table: one row per session with its pages and orders."""
-    journeys = visitors.session_journeys(read_table(spark, base, "website_sessions"),
+    """Publish the journey table: one row per session with its pages and orders.
+
+    Its files are clustered by session date and traffic source, so that the dashboard's filters on either skip most of them.
+    """
+    sessions = read_table(spark, base, "website_sessions")
+    journeys = visitors.session_journeys(sessions,
                                          read_table(spark, base, "website_pageviews"),
                                          read_table(spark, base, "shop_orders"))
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    journeys = clustered(journeys, ["session_date", "utm_source"], files, limits_from=shop.clean_sessions(sessions))
     return publish_table(journeys, namespace, "session_journeys", note=base)
