@@ -11,8 +11,9 @@ words' counts travel to the tasks; the others are joined by a shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,119 +27,177 @@ from quarry.llm.pieces import MARKER, Pieces, default_model, ragged
 from quarry.llm.samples import excerpts
 from quarry.llm.tables import staged
 
-WINDOW, NEW = 32, 24          # pieces of a window, and how many of them it scores (the first window: all)
-CLASSES = 254                 # frequent pieces with an output of their own
+WINDOW, NEW = 32, 24          # places of a window, and how many of them, the last ones, it scores
+GROUPS = 32                   # of outputs, with as many outputs in each
+CLASSES = GROUPS ** 2 - 2     # frequent pieces with an output of their own; the last two: any other piece, and the end
+SHARED = 256                  # input vectors that rare pieces combine, two for each piece
 FREQUENT_WORDS = 1 << 18      # words whose counts are sent to the tasks at most
 END = 1                       # stands for the hash of the end of a text
-_FAR = np.float32(-1e9)
 
 
 @dataclass
 class Network:
-    """A one-layer causal attention network over piece classes. The last two classes: any other piece, and the end."""
+    """A one-layer causal attention network over pieces, numbered as in the vocabulary; then come the end and the start of a text.
+
+    An output is found in two steps, first its group and then its place in there. Every piece has an input of its own:
+    frequent ones a vector, the others a sum of two vectors that no other piece adds up.
+    """
 
     weights: list[np.ndarray]
-    class_of: np.ndarray
-    within: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    output: np.ndarray
+    inputs: np.ndarray
+    within: np.ndarray
 
     @classmethod
     def fresh(cls, counts: np.ndarray, size: int = 16, seed: int = 7) -> Network:
-        """`counts`: how often each piece occurs; they fix the classes and a rare piece's share of its class."""
-        top = np.argsort(-counts, kind="stable")[:CLASSES]
-        class_of = np.full(len(counts), CLASSES, np.int64)
-        class_of[top] = np.arange(len(top))
-        rest = np.where(class_of == CLASSES, counts + 0.5, 0)
-        within = np.where(class_of == CLASSES, np.log(np.maximum(rest, 0.5) / max(rest.sum(), 1)), 0)
+        """`counts`: how often each piece occurs; they fix the outputs and a rare piece's share of its output."""
+        order = np.argsort(-counts, kind="stable")
+        rank = np.empty(len(counts), np.int64)
+        rank[order] = np.arange(len(order))
+        rare = np.maximum(rank - CLASSES, 0)
+        shared = SHARED + rare.max(initial=0) // SHARED + 1
+        own = CLASSES + 3
+        output = np.append(np.minimum(rank, CLASSES), [CLASSES + 1, CLASSES + 1])
+        inputs = np.stack((np.append(np.where(rank < CLASSES, rank, own + rare % SHARED), [CLASSES, CLASSES + 1]),
+                           np.append(np.where(rank < CLASSES, CLASSES + 2, own + SHARED + rare // SHARED), [CLASSES + 2] * 2)))
+        rest = np.where(rank >= CLASSES, counts + 0.5, 0)
+        within = np.append(np.where(rank >= CLASSES, np.log(np.maximum(rest, 0.5) / max(rest.sum(), 1)), 0), [0, 0])
         draw = np.random.default_rng(seed)
-        shapes = [(CLASSES + 3, size), (WINDOW, size), *[(size, size)] * 4, (size, 2 * size), (2 * size, size), (size, CLASSES + 2), (CLASSES + 2,)]
-        return cls([(draw.standard_normal(s) * (0.3 if k < 2 else 0.0 if len(s) == 1 else s[0] ** -0.5)).astype(np.float32)
-                    for k, s in enumerate(shapes)], class_of, within)
+        shapes = [(own + shared, size), (WINDOW, size), (size, size), (size, 2 * size), (size, size), (size, 2 * size), (2 * size, size), (GROUPS + 1, size + 1, GROUPS)]
+        weights = [(draw.standard_normal(s) * (0.3 if k < 2 else s[-2] ** -0.5)).astype(np.float32) for k, s in enumerate(shapes)]
+        return cls(weights, output, inputs, within)
 
 
-_HIDDEN = np.triu(np.full((WINDOW, WINDOW), _FAR), 1)
+_SEEN = np.tril(np.ones((NEW, WINDOW), np.float32), WINDOW - NEW)
 
 
 def _read(net: Network, given: np.ndarray) -> tuple[np.ndarray, ...]:
-    """State at each place of each window; a place sees itself and earlier ones."""
-    vector, place, query, key, value, out, up, down = net.weights[:8]
-    x = vector[given] + place
-    q, k, v = x @ query, x @ key, x @ value
-    look = q @ k.transpose(0, 2, 1)
-    look *= np.float32(query.shape[0] ** -0.5)
-    np.minimum(look, 60, out=look)  # e**60 is far inside the range of the numbers used
-    look += _HIDDEN
+    """State at the scored places of each window, one row for each place; a place sees itself and earlier ones."""
+    vector, place, ask, tell, out, up, down = net.weights[:7]
+    size = place.shape[1]
+    first, second = net.inputs[0].take(given), net.inputs[1].take(given)
+    x = vector.take(first, 0)
+    x += vector.take(second, 0)
+    x += place
+    new = x[:, -NEW:].reshape(-1, size)
+    q, told = (new @ ask).reshape(-1, NEW, size), (x.reshape(-1, size) @ tell).reshape(-1, WINDOW, 2 * size)
+    look = q @ told[..., :size].transpose(0, 2, 1)
+    look *= np.float32(size ** -0.5)
+    np.clip(look, -40, 40, out=look)  # e**40 is far inside the range of the numbers used
     np.exp(look, out=look)
+    look *= _SEEN
     look /= look @ np.ones((WINDOW, 1), look.dtype)
-    seen = look @ v
-    mid = x + seen @ out
-    wide = np.maximum(mid @ up, 0)
-    return mid + wide @ down, wide, mid, seen, look, q, k, v, x
+    seen = (look @ told[..., size:]).reshape(-1, size)
+    mid = seen @ out
+    mid += new
+    wide = mid @ up
+    np.maximum(wide, 0, out=wide)
+    state = wide @ down
+    state += mid
+    return state, wide, mid, seen, look, q, told, new, x, first, second
+
+
+def _choose(last: np.ndarray, state: np.ndarray, output: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For states in the order of their outputs' groups: log probability of each output, both steps' probabilities, and the groups' edges."""
+    group, place = np.divmod(output, GROUPS)
+    edges = np.searchsorted(group, np.arange(GROUPS + 1))
+    scores = np.empty((2, len(state), GROUPS), state.dtype)
+    np.matmul(state, last[GROUPS], out=scores[0])
+    for g in np.flatnonzero(np.diff(edges)):
+        np.matmul(state[edges[g]:edges[g + 1]], last[g], out=scores[1, edges[g]:edges[g + 1]])
+    np.clip(scores, -40, 40, out=scores)
+    rows = np.arange(len(state))
+    own = scores[0, rows, group] + scores[1, rows, place]
+    np.exp(scores, out=scores)
+    total = scores @ np.ones((GROUPS, 1), scores.dtype)
+    return own - np.log(total[0] * total[1])[:, 0], scores, total, edges
+
+
+def _by_group(state: np.ndarray, output: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order by output group, and the states (with a constant for the bias) and outputs in that order."""
+    order = np.argsort((output // GROUPS).astype(np.uint8), kind="stable")
+    ordered = np.ones((len(order), state.shape[1] + 1), state.dtype)
+    ordered[:, :-1] = state[order]
+    return order, ordered, output[order]
+
+
+def _sum_rows(into: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row at its place of `into`; places may repeat."""
+    order = np.argsort(at.astype(np.uint16), kind="stable")
+    at = at[order]
+    starts = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
+    into[at[starts]] += np.add.reduceat(rows[order], starts, axis=0)
 
 
 def gradients(net: Network, given: np.ndarray, wanted: np.ndarray, used: np.ndarray) -> tuple[float, list[np.ndarray]]:
-    """Mean cross-entropy over the used places, and its gradients."""
-    vector, place, query, key, value, out, up, down, last, bias = net.weights
-    state, wide, mid, seen, look, q, k, v, x = _read(net, given)
-    weight = (used / used.sum()).astype(state.dtype)
-    rows = np.ogrid[:wanted.shape[0], :wanted.shape[1]]
-    slope = state.reshape(-1, state.shape[-1]) @ last
-    slope += bias
-    slope -= slope.max(-1, keepdims=True)
-    slope = slope.reshape(*wanted.shape, -1)
-    own = slope[rows[0], rows[1], wanted]
-    np.exp(slope, out=slope)
-    total = slope @ np.ones(slope.shape[-1], slope.dtype)
-    loss = -float(((own - np.log(total)) * weight).sum())
-    slope *= (weight / total)[..., None]
-    slope[rows[0], rows[1], wanted] -= weight
-    flat = lambda a: a.reshape(-1, a.shape[-1])
-    d_last, d_bias = flat(state).T @ flat(slope), flat(slope).sum(0)
-    d_state = slope @ last.T
+    """Mean cross-entropy of the outputs over the used places, and its gradients."""
+    vector, place, ask, tell, out, up, down, last = net.weights
+    state, wide, mid, seen, look, q, told, new, x, first, second = _read(net, given)
+    size = place.shape[1]
+    at = np.flatnonzero(used)
+    order, ordered, output = _by_group(state[at], net.output[wanted.ravel()[at]])
+    logs, slope, total, edges = _choose(last, ordered, output)
+    slope /= total
+    rows = np.arange(len(at))
+    slope[0, rows, output // GROUPS] -= 1
+    slope[1, rows, output % GROUPS] -= 1
+    slope *= np.float32(1 / len(at))
+    d_last = np.zeros_like(last)
+    d_last[GROUPS] = ordered.T @ slope[0]
+    d_ordered = slope[0] @ last[GROUPS, :-1].T
+    for g in np.flatnonzero(np.diff(edges)):
+        part = slice(edges[g], edges[g + 1])
+        d_last[g] = ordered[part].T @ slope[1, part]
+        d_ordered[part] += slope[1, part] @ last[g, :-1].T
+    d_state = np.zeros_like(state)
+    d_state[at[order]] = d_ordered
     d_wide = (d_state @ down.T) * (wide > 0)
     d_mid = d_state + d_wide @ up.T
-    d_seen = d_mid @ out.T
-    d_look = look * ((g := d_seen @ v.transpose(0, 2, 1)) - (g * look).sum(2, keepdims=True)) * np.float32(query.shape[0] ** -0.5)
-    d_q, d_k, d_v = d_look @ k, d_look.transpose(0, 2, 1) @ q, look.transpose(0, 2, 1) @ d_seen
-    d_x = d_mid + d_q @ query.T + d_k @ key.T + d_v @ value.T
+    d_seen = (d_mid @ out.T).reshape(q.shape)
+    d_look = d_seen @ told[..., size:].transpose(0, 2, 1)
+    d_look -= (d_look * look) @ np.ones((WINDOW, 1), look.dtype)
+    d_look *= look
+    d_look *= np.float32(size ** -0.5)
+    d_q, d_told = (d_look @ told[..., :size]).reshape(-1, size), np.empty_like(told)
+    np.matmul(d_look.transpose(0, 2, 1), q, out=d_told[..., :size])
+    np.matmul(look.transpose(0, 2, 1), d_seen, out=d_told[..., size:])
+    d_told = d_told.reshape(-1, 2 * size)
+    d_x = (d_told @ tell.T).reshape(x.shape)
+    d_x[:, -NEW:] += (d_mid + d_q @ ask.T).reshape(q.shape)
     d_vector = np.zeros_like(vector)
-    np.add.at(d_vector, given, d_x)
-    return loss, [d_vector, d_x.sum(0), flat(x).T @ flat(d_q), flat(x).T @ flat(d_k), flat(x).T @ flat(d_v), flat(seen).T @ flat(d_mid),
-                  flat(mid).T @ flat(d_wide), flat(wide).T @ flat(d_state), d_last, d_bias]
+    rows = d_x.reshape(-1, size)
+    _sum_rows(d_vector, first.ravel(), rows)
+    rare = np.flatnonzero(second.ravel() != CLASSES + 2)
+    if len(rare):
+        _sum_rows(d_vector, second.ravel()[rare], rows[rare])
+    return -float(logs.mean()), [d_vector, d_x.sum(0), new.T @ d_q, x.reshape(-1, size).T @ d_told, seen.T @ d_mid, mid.T @ d_wide,
+                                  wide.T @ d_state, d_last]
+
 
+def windows(pieces: np.ndarray, offsets: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts into overlapping windows: the piece before each place, and for the scored places theirs, whether they exist, and where.
 
-def windows(classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Cut texts into overlapping windows: classes before each place, classes at it, which places count, and where they are."""
-    lengths = np.diff(offsets)
-    per_row = np.where(lengths > 0, 1 + np.maximum(0, -(-(lengths - WINDOW) // NEW)), 0)
-    owner = np.repeat(np.arange(len(lengths)), per_row)
+    `start` stands before a text's first piece.
+    """
+    per_row = -(-np.diff(offsets) // NEW)
+    owner = np.repeat(np.arange(len(per_row)), per_row)
     nth = np.arange(len(owner)) - np.repeat(np.cumsum(per_row) - per_row, per_row)
-    at = (offsets[:-1][owner] + nth * NEW)[:, None] + np.arange(WINDOW)
-    inside = at < offsets[1:][owner][:, None]
-    used = inside & ((nth == 0)[:, None] | (np.arange(WINDOW) >= WINDOW - NEW))
-    safe = np.minimum(at, max(len(classes) - 1, 0))
-    before = np.where(at > offsets[:-1][owner][:, None], classes[np.maximum(safe - 1, 0)], CLASSES + 2)
-    return np.where(inside, before, CLASSES + 2), classes[safe], used, at
-
-
-def class_logs(net: Network, classes: np.ndarray, offsets: np.ndarray, lanes: int = 256) -> np.ndarray:
-    """Natural log probability of each class given those before it in its text."""
-    given, wanted, used, at = windows(classes, offsets)
-    out = np.zeros(len(classes))
-    last = np.vstack((net.weights[8], net.weights[9]))  # the bias as weights of a constant input
-    steepest, ones = np.sqrt((last * last).sum(0).max()), np.ones((last.shape[1], 1), np.float32)
+    at = (offsets[:-1][owner] + nth * NEW)[:, None] + np.arange(NEW - WINDOW, NEW)
+    used = at[:, -NEW:] < offsets[1:][owner][:, None]
+    safe = np.clip(at, 0, max(len(pieces) - 1, 0))
+    before = np.where(at > offsets[:-1][owner][:, None], pieces[np.maximum(safe - 1, 0)], start)
+    return before, pieces[safe[:, -NEW:]], used, at[:, -NEW:]
+
+
+def piece_logs(net: Network, pieces: np.ndarray, offsets: np.ndarray, lanes: int = 256) -> np.ndarray:
+    """Natural log probability of each piece given those before it in its text."""
+    given, wanted, used, at = windows(pieces, offsets, len(net.output) - 1)
+    out = net.within[pieces]
     for k in range(0, len(given), lanes):
         part = slice(k, k + lanes)
-        state = _read(net, given[part])[0][used[part]]
-        state = np.concatenate((state, np.ones((len(state), 1), state.dtype)), 1)
-        bounded = steepest * np.sqrt(np.einsum("ij,ij->i", state, state).max(initial=0)) < 80  # no score can be larger
-        target, places = wanted[part][used[part]], at[part][used[part]]
-        for j in range(0, len(state), 1024):  # small enough to stay in the processor's cache
-            scores = state[j:j + 1024] @ last
-            own = scores[np.arange(len(scores)), target[j:j + 1024]]
-            if not bounded:
-                np.minimum(scores, 80, out=scores)
-            np.exp(scores, out=scores)
-            out[places[j:j + 1024]] = np.minimum(own, 80) - np.log((scores @ ones)[:, 0])
+        counted = np.flatnonzero(used[part])
+        order, ordered, output = _by_group(_read(net, given[part])[0][counted], net.output[wanted[part].ravel()[counted]])
+        out[at[part].ravel()[counted[order]]] += _choose(net.weights[7], ordered, output)[0]
     return out
 
 
@@ -189,8 +248,8 @@ def look_up(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return place, known[place] == wanted
 
 
-def with_ends(net: Network, words: textbytes.Words, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Classes of each text's pieces and its end, row offsets, each class's token, and the tokens' hashes and row offsets.
+def with_ends(words: textbytes.Words, ids: np.ndarray, at: np.ndarray, end: int) -> tuple[np.ndarray, ...]:
+    """Each text's pieces with `end` behind them, row offsets, each piece's token, and the tokens' hashes and row offsets.
 
     A text's tokens are its words and one end.
     """
@@ -202,21 +261,20 @@ def with_ends(net: Network, words: textbytes.Words, ids: np.ndarray, at: np.ndar
     tokens[is_word] = words.hash
     sizes = np.ones(len(tokens), np.int64)
     sizes[is_word] = np.diff(at)
-    of_token = np.repeat(np.arange(len(tokens)), sizes)
-    classes = np.full(len(of_token), CLASSES + 1)
-    classes[is_word[of_token]] = net.class_of[ids]
-    rare = np.zeros(len(of_token))
-    rare[is_word[of_token]] = net.within[ids]
-    piece_at = np.concatenate(([0], np.cumsum(sizes)))[token_at]
-    return classes, piece_at, of_token, rare, tokens, token_at
+    starts = np.concatenate(([0], np.cumsum(sizes)))
+    pieces = np.full(starts[-1], end)
+    of_word = np.ones(len(pieces), bool)
+    of_word[starts[token_at[1:] - 1]] = False
+    pieces[of_word] = ids
+    return pieces, starts[token_at], np.repeat(np.arange(len(tokens)), sizes), tokens, token_at
 
 
 def train(texts: list[str], pieces: Pieces, counts: np.ndarray, steps: int = 700, lanes: int = 48, rate: float = 0.01, seed: int = 7) -> Network:
     """Fit a network to some texts. `counts`: how often each piece occurs in all training text."""
     data, offsets = textbytes.utf8(pa.array(texts, pa.large_string()))
     net = Network.fresh(counts, seed=seed)
-    classes, piece_at, *_ = with_ends(net, *Reader(pieces).read(data, offsets))
-    given, wanted, used, _ = windows(classes, piece_at)
+    read, piece_at, *_ = with_ends(*Reader(pieces).read(data, offsets), len(counts))
+    given, wanted, used, _ = windows(read, piece_at, len(counts) + 1)
     memory, draw = {}, np.random.default_rng(seed)
     for step in range(steps if len(texts) else 0):
         picked = draw.integers(0, len(given), lanes)
@@ -227,11 +285,12 @@ def train(texts: list[str], pieces: Pieces, counts: np.ndarray, steps: int = 700
 
 def train_on_all(net: Network, training: DataFrame, pieces: Broadcast, text: str = "text", rounds: int = 4, lanes: int = 192,
                  rate: float = 0.002) -> Network:
-    """Go on training a network with every text of `training`, each in one of the rounds.
+    """Go on training a network with every text of `training`, each in one of the rounds and each of its pieces once.
 
     In a round, each task starts from the same weights and learns from its texts. The
     next round starts from the mean of the tasks' weights, by the number of pieces they read.
     """
+    end = len(net.output) - 2
     for turn in range(rounds):
         sent = training.sparkSession.sparkContext.broadcast(net)
 
@@ -242,8 +301,8 @@ def train_on_all(net: Network, training: DataFrame, pieces: Broadcast, text: str
                 data, offsets = textbytes.utf8(batch.column(0))
                 for first, last in textbytes.blocks(offsets):
                     at = offsets[first:last + 1]
-                    classes, piece_at, *_ = with_ends(own, *reader.read(data[at[0]:at[-1]], at - at[0]))
-                    given, wanted, used, _ = windows(classes, piece_at)
+                    read, piece_at, *_ = with_ends(*reader.read(data[at[0]:at[-1]], at - at[0]), end)
+                    given, wanted, used, _ = windows(read, piece_at, end + 1)
                     order = np.random.default_rng(len(given)).permutation(len(given))
                     for part in np.array_split(order, -(-len(order) // lanes)):
                         adam(own.weights, gradients(own, given[part], wanted[part], used[part])[1], memory, pace)
@@ -304,10 +363,11 @@ def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id",
 
     Returns `key`, `n_tokens` (words and one end), `n_known` (tokens seen in training), `train_tokens`,
     `base_score` (word frequencies with half a count added) and `score` (the model: `share` of the
-    attention network, the rest word frequencies, for each word). Counts of words and pieces come from
+    attention network, the rest word frequencies, for each word). In the model, the words that training never
+    saw share one half count, by how frequent the pieces are that spell them. Counts of words and pieces come from
     all of `training`. The network learns from all of it too, after a start on about `sample` texts. Null, empty and
-    blank texts consist of their end. Keys must be unique and not null. Without training rows every
-    token is unknown.
+    blank texts consist of their end. Each row is scored by itself, so keys may be null or repeat. Without
+    training rows every token is unknown.
     """
     spark = documents.sparkSession
     pieces = Pieces.load(model or default_model())
@@ -323,24 +383,28 @@ def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id",
     drawn = training.where(draw & (F.length(text) > 0)).select(excerpts(text, 600, 2).alias("parts")).collect()
     net = train([part for row in drawn for part in row["parts"]], pieces, piece_counts)
     net = train_on_all(net, training, sent_pieces, text)
-    sent = spark.sparkContext.broadcast((net, pieces, *_frequent(counts)))
+    spelled = np.append(np.log10((piece_counts + 0.5) / (piece_counts + 0.5).sum()), 0)  # the end takes no spelling
+    sent = spark.sparkContext.broadcast((net, pieces, spelled, *_frequent(counts)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net, pieces, known, n = sent.value
+        net, pieces, spelled, known, n = sent.value
         reader = Reader(pieces)
         for batch in batches:
             data, offsets = textbytes.utf8(batch.column(1))
             for first, last in textbytes.blocks(offsets, 2 * textbytes.BLOCK_BYTES):
                 at = offsets[first:last + 1]
-                classes, piece_at, of_token, rare, token, token_at = with_ends(net, *reader.read(data[at[0]:at[-1]], at - at[0]))
-                logs = (np.bincount(of_token, class_logs(net, classes, piece_at) + rare, len(token))) / np.log(10)
+                read, piece_at, of_token, token, token_at = with_ends(*reader.read(data[at[0]:at[-1]], at - at[0]), len(spelled) - 1)
+                logs = np.bincount(of_token, piece_logs(net, read, piece_at), len(token)) / np.log(10)
                 place, found = look_up(known, token)
                 usual = np.where(found, (n[place] if len(known) else 0) + 0.5, 1) / scale
                 mixed = np.where(found, np.log10(share * 10 ** logs + (1 - share) * usual), 0)
                 row = np.repeat(np.arange(last - first), np.diff(token_at))
                 add = lambda values: pa.array(np.bincount(row, values, last - first))
                 left = np.concatenate(([0], np.cumsum(np.bincount(row[~found], minlength=last - first)))).astype(np.int32)
-                others = pa.StructArray.from_arrays([pa.array(token[~found].view(np.int64)), pa.array(logs[~found].astype(np.float32))], ["word", "log"])
+                new = ~found[of_token]
+                spelling = np.bincount(of_token[new], spelled[read[new]], len(token))[~found]
+                others = pa.StructArray.from_arrays([pa.array(token[~found].view(np.int64)), pa.array(logs[~found].astype(np.float32)),
+                                                     pa.array(spelling.astype(np.float32))], ["word", "log", "spelling"])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[first:last], pa.array(np.diff(token_at)), pa.array(np.bincount(row[found], minlength=last - first)),
                      add(np.where(found, np.log10(usual), 0)), add(mixed), pa.ListArray.from_arrays(pa.array(left), others)],
@@ -348,12 +412,15 @@ def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id",
 
     kind = documents.schema[key].dataType.simpleString()
     scored = staged(documents.select(F.col(key), F.col(text)).mapInArrow(
-        score, f"`{key}` {kind}, n_tokens long, n_known long, base_score double, score double, others array<struct<word: long, log: float>>"))
-    usual = (F.coalesce("n", F.lit(0)) + 0.5) / F.lit(scale)
-    others = (scored.select(key, F.explode("others").alias("o")).select(key, "o.word", "o.log").join(counts, "word", "left")
-              .groupBy(key).agg(F.count("n").alias("more_known"), F.sum(F.log10(usual)).alias("more_base"),
-                                F.sum(F.log10(share * F.pow(F.lit(10.0), F.col("log").cast("double")) + (1 - share) * usual)).alias("more_score")))
+        score, f"`{key}` {kind}, n_tokens long, n_known long, base_score double, score double, "
+               "others array<struct<word: long, log: float, spelling: float>>").withColumn("_row", F.monotonically_increasing_id()))
+    usual = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(scale))
+    parts = [F.col("log").cast("double") + math.log10(share), usual + F.when(F.col("n").isNull(), F.col("spelling")).otherwise(0) + math.log10(1 - share)]
+    larger, smaller = F.greatest(*parts), F.least(*parts)
+    others = (scored.select("_row", F.explode("others").alias("o")).select("_row", "o.*").join(counts, "word", "left")
+              .groupBy("_row").agg(F.count("n").alias("more_known"), F.sum(usual).alias("more_base"),
+                                   F.sum(larger + F.log10(1 + F.pow(F.lit(10.0), smaller - larger))).alias("more_score")))
     plus = lambda a, b: (F.col(a) + F.coalesce(F.col(b), F.lit(0))).alias(a)
-    return (scored.drop("others").join(others, key, "left")
+    return (scored.drop("others").join(others, "_row", "left")
             .select(key, "n_tokens", plus("n_known", "more_known"), F.lit(tokens).cast("long").alias("train_tokens"),
                     plus("base_score", "more_base"), plus("score", "more_score")))

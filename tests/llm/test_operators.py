@@ -175,7 +175,7 @@ def test_model_counts_all_pieces_and_learns_from_all_texts(spark):
     found = {r["word"]: r["n"] for r in language_model.token_counts(docs, sent).where("is_piece").collect()}
     assert found == {int(k): int(counts[k]) for k in np.flatnonzero(counts)}
     start = language_model.Network.fresh(counts.astype(float))
-    mean = lambda net: language_model.class_logs(net, *language_model.with_ends(net, words, ids, at)[:2]).mean()
+    mean = lambda net: language_model.piece_logs(net, *language_model.with_ends(words, ids, at, len(counts))[:2]).mean()
     assert mean(language_model.train_on_all(start, docs, sent, lanes=8, rate=0.01)) > mean(start) + 1
 
 
