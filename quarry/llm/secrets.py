@@ -36,8 +36,15 @@ SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "sec
 PLACEHOLDER = re.compile(r"(?i)(none|null|true|false|undefined|changeme|example|your[-_ ].*|x{3,}|\*+|<.*>|\$?\{.*\}|%.*%)\Z")
 
 #: Only texts with one of these can hold a finding; checked on a whole column at once.
-_POSSIBLE = (r"(?i:pass|pwd|secret|token|key|cred|auth|bearer)[A-Za-z0-9_.\-]*[\"'`\]]?[ \t]*[:=]"
-             r"|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
+_WORDS = r"(?i:pass|pwd|secret|token|key|cred|auth|bearer)"
+_POSSIBLE = (_WORDS + r"[A-Za-z0-9_.\-]*(?:[\"'`\]]?|\[[^\[\]\n]*\])[ \t]*[:=]"
+             r"|AKIA[A-Z0-9]{16}|[0-9a-f]{24}|://[^\s/:@]*:[^\s/@]+@|<[^<>]*" + _WORDS + r"[^<>]*>[^<>\s]+</")
+
+#: An address's user and password, and a markup element that holds one word.
+_LOGIN = re.compile(r"""://[^\s/:@"'`]*:([^\s/@"'`<>]+)@""")
+_ELEMENT = re.compile(r"<([A-Za-z_][\w.-]*+)(?:\s[^<>]*+)?>([^<>\s]++)</")
+#: What an unquoted value may go on with behind its first name.
+_REST = re.compile(r"""[^\s"'`=:;,+()\[\]{}<>]*""")
 
 _TOKEN = re.compile(r"""
       (?P<address>[A-Za-z][A-Za-z0-9+.-]*://[^\s"'`;,{}<>]+)
@@ -54,6 +61,8 @@ def sensitivity(name: str) -> float:
     """0 to 1: how likely a variable or setting of this name holds a secret."""
     words = re.findall(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+", name)
     words = [w.lower() for w in words]
+    if len(words) > 1 and "pass" in words:  # DB_PASS, but not the word by itself
+        return 1.0
     return max([SENSITIVE.get(w, 0.0) for w in [*words, *map("".join, zip(words, words[1:], strict=False))]], default=0.0)
 
 
@@ -70,13 +79,20 @@ _LONG = 1 << 12  # characters of a joined value beyond which it is kept in short
 
 
 def assignments(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
-    """Name, value and the places of the value's literals, for each assignment, in reading order.
+    """Name, value and the places of the value's literals, for each assignment.
+
+    Passwords in addresses and words in markup elements come first, then all others in reading order. An indexed name is joined with its
+    index. In an authorization header, the scheme names the value behind it.
 
     A value joined from many parts may be far longer than the text. Beyond a few thousand characters, its different literals
     stand for it, each written once and the whole repeated to that length, which keeps its mix of characters.
     """
+    for found in _LOGIN.finditer(text):
+        yield "password", found[1], [found.span(1)]
+    for found in _ELEMENT.finditer(text):
+        yield found[1], found[2], [found.span(2)]
     constants: dict[str, tuple[str, list[tuple[int, int]]]] = {}
-    name = None
+    name, name_end, done = None, -1, 0  # the last name and its end, and the end of what was read ahead
     targets: list[str] = []
     value: list[str] = []
     places: dict[tuple[int, int], None] = {}  # in order, each once
@@ -94,6 +110,8 @@ def assignments(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
 
     want = False  # an operand may follow: right after an assignment or a joining sign
     for token in _TOKEN.finditer(text):
+        if token.start() < done:
+            continue
         kind, said = token.lastgroup, token.group()
         if kind == "assign":
             if name:
@@ -105,6 +123,9 @@ def assignments(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
         if kind == "join":
             want = bool(targets and places)
             continue
+        if want and said.lower() in ("bearer", "basic") and any("authorization" in t.lower() for t in targets):
+            targets.append("bearer")
+            continue
         if want and kind in ("string", "name", "bare", "address"):
             want = False
             if kind == "string":
@@ -114,12 +135,15 @@ def assignments(text: str) -> Iterator[tuple[str, str, list[tuple[int, int]]]]:
                 value.append(constants[said][0])
                 places.update(dict.fromkeys(constants[said][1]))
             else:
+                done = _REST.match(text, token.end()).end()
+                said = text[token.start():done]
                 value.append(said)
-                places[token.span()] = None
+                places[token.start(), done] = None
             name = said.strip("\"'`")
             continue
         if kind in ("string", "name"):
-            name = said.strip("\"'`")
+            index = name and token.start() == name_end + 1 and text[name_end] == "["
+            name, name_end = (f"{name}." if index else "") + said.strip("\"'`"), token.end()
         elif kind in ("end", "comment"):
             name, want = None, False
         yield from close()
