@@ -30,6 +30,7 @@ from quarry.llm.tables import staged
 WINDOW, NEW = 32, 24          # places of a window, and how many of them, the last ones, it scores
 GROUPS = 32                   # of outputs, with as many outputs in each
 CLASSES = GROUPS ** 2 - 2     # frequent pieces with an output of their own; the last two: any other piece, and the end
+LANES = 64                    # windows worked on together; their arrays fit the processor's cache
 SHARED = 256                  # input vectors that rare pieces combine, two for each piece
 FREQUENT_WORDS = 1 << 18      # words whose counts are sent to the tasks at most
 END = 1                       # stands for the hash of the end of a text
@@ -71,54 +72,64 @@ class Network:
 _SEEN = np.tril(np.ones((NEW, WINDOW), np.float32), WINDOW - NEW)
 
 
+def _merged(net: Network) -> tuple[np.ndarray, np.ndarray]:
+    """The attention's matrices multiplied out: what a place asks of each other one's input, and what it adds to its own from them."""
+    ask, tell, out = net.weights[2:5]
+    size = len(ask)
+    return ask @ tell[:, :size].T * np.float32(size ** -0.5), tell[:, size:] @ out
+
+
 def _read(net: Network, given: np.ndarray) -> tuple[np.ndarray, ...]:
     """State at the scored places of each window, one row for each place; a place sees itself and earlier ones."""
-    vector, place, ask, tell, out, up, down = net.weights[:7]
+    vector, place, _, _, _, up, down, _ = net.weights
     size = place.shape[1]
+    asked, added = _merged(net)
     first, second = net.inputs[0].take(given), net.inputs[1].take(given)
     x = vector.take(first, 0)
     x += vector.take(second, 0)
     x += place
     new = x[:, -NEW:].reshape(-1, size)
-    q, told = (new @ ask).reshape(-1, NEW, size), (x.reshape(-1, size) @ tell).reshape(-1, WINDOW, 2 * size)
-    look = q @ told[..., :size].transpose(0, 2, 1)
-    look *= np.float32(size ** -0.5)
+    q = (new @ asked).reshape(-1, NEW, size)
+    look = q @ x.transpose(0, 2, 1)
     np.clip(look, -40, 40, out=look)  # e**40 is far inside the range of the numbers used
     np.exp(look, out=look)
     look *= _SEEN
-    look /= look @ np.ones((WINDOW, 1), look.dtype)
-    seen = (look @ told[..., size:]).reshape(-1, size)
-    mid = seen @ out
+    look *= 1 / (look @ np.ones((WINDOW, 1), look.dtype))
+    seen = (look @ x).reshape(-1, size)
+    mid = seen @ added
     mid += new
     wide = mid @ up
     np.maximum(wide, 0, out=wide)
     state = wide @ down
     state += mid
-    return state, wide, mid, seen, look, q, told, new, x, first, second
+    return state, wide, mid, seen, look, q, new, x, first, second
 
 
 def _choose(last: np.ndarray, state: np.ndarray, output: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For states in the order of their outputs' groups: log probability of each output, both steps' probabilities, and the groups' edges."""
-    group, place = np.divmod(output, GROUPS)
+    """For states in the order of their outputs' groups: log probability of each output, both steps' exponentials and their
+    sums, where the output's own stand in them, and the groups' edges."""
+    group = output // GROUPS
     edges = np.searchsorted(group, np.arange(GROUPS + 1))
     scores = np.empty((2, len(state), GROUPS), state.dtype)
     np.matmul(state, last[GROUPS], out=scores[0])
     for g in np.flatnonzero(np.diff(edges)):
         np.matmul(state[edges[g]:edges[g + 1]], last[g], out=scores[1, edges[g]:edges[g + 1]])
     np.clip(scores, -40, 40, out=scores)
-    rows = np.arange(len(state))
-    own = scores[0, rows, group] + scores[1, rows, place]
+    rows = np.arange(0, scores[0].size, GROUPS)
+    own = np.concatenate((rows + group, rows + (scores[0].size + output % GROUPS)))
+    logs = scores.ravel().take(own).reshape(2, -1).sum(0)
     np.exp(scores, out=scores)
     total = scores @ np.ones((GROUPS, 1), scores.dtype)
-    return own - np.log(total[0] * total[1])[:, 0], scores, total, edges
+    return logs - np.log(total[0] * total[1])[:, 0], scores, total, own, edges
 
 
-def _by_group(state: np.ndarray, output: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """An order by output group, and the states (with a constant for the bias) and outputs in that order."""
+def _by_group(state: np.ndarray, at: np.ndarray, output: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places `at` ordered by the groups of their outputs, and the states (with a constant for the bias) and outputs in that order."""
     order = np.argsort((output // GROUPS).astype(np.uint8), kind="stable")
+    at = at[order]
     ordered = np.ones((len(order), state.shape[1] + 1), state.dtype)
-    ordered[:, :-1] = state[order]
-    return order, ordered, output[order]
+    ordered[:, :-1] = state.take(at, 0)
+    return at, ordered, output[order]
 
 
 def _sum_rows(into: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
@@ -132,46 +143,63 @@ def _sum_rows(into: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
 def gradients(net: Network, given: np.ndarray, wanted: np.ndarray, used: np.ndarray) -> tuple[float, list[np.ndarray]]:
     """Mean cross-entropy of the outputs over the used places, and its gradients."""
     vector, place, ask, tell, out, up, down, last = net.weights
-    state, wide, mid, seen, look, q, told, new, x, first, second = _read(net, given)
-    size = place.shape[1]
+    slopes = [np.zeros_like(w) for w in net.weights]
+    parts = [slice(k, k + LANES) for k in range(0, len(given), LANES)]
+    read = [_read(net, given[part]) for part in parts]
+    states = np.concatenate([r[0] for r in read])
     at = np.flatnonzero(used)
-    order, ordered, output = _by_group(state[at], net.output[wanted.ravel()[at]])
-    logs, slope, total, edges = _choose(last, ordered, output)
-    slope /= total
-    rows = np.arange(len(at))
-    slope[0, rows, output // GROUPS] -= 1
-    slope[1, rows, output % GROUPS] -= 1
-    slope *= np.float32(1 / len(at))
-    d_last = np.zeros_like(last)
+    share = np.float32(1 / len(at))
+    at, ordered, output = _by_group(states, at, net.output[wanted.ravel()[at]])
+    logs, slope, total, own, edges = _choose(last, ordered, output)
+    slope *= share / total
+    slope.reshape(-1)[own] -= share
+    d_last = slopes[7]
     d_last[GROUPS] = ordered.T @ slope[0]
     d_ordered = slope[0] @ last[GROUPS, :-1].T
     for g in np.flatnonzero(np.diff(edges)):
         part = slice(edges[g], edges[g + 1])
         d_last[g] = ordered[part].T @ slope[1, part]
         d_ordered[part] += slope[1, part] @ last[g, :-1].T
-    d_state = np.zeros_like(state)
-    d_state[at[order]] = d_ordered
-    d_wide = (d_state @ down.T) * (wide > 0)
-    d_mid = d_state + d_wide @ up.T
-    d_seen = (d_mid @ out.T).reshape(q.shape)
-    d_look = d_seen @ told[..., size:].transpose(0, 2, 1)
-    d_look -= (d_look * look) @ np.ones((WINDOW, 1), look.dtype)
+    d_states = np.zeros_like(states)
+    d_states[at] = d_ordered
+    for part, r in zip(parts, read, strict=True):
+        _read_back(net, r, d_states[part.start * NEW:part.stop * NEW], slopes)
+    return -float(logs.mean()), slopes
+
+
+def _read_back(net: Network, read: tuple[np.ndarray, ...], d_state: np.ndarray, slopes: list[np.ndarray]) -> None:
+    """Add to `slopes` what the slopes of some windows' states make of the weights that :func:`_read` uses."""
+    _, _, ask, tell, out, up, down, _ = net.weights
+    d_vector, d_place, d_ask, d_tell, d_out, d_up, d_down, _ = slopes
+    state, wide, mid, seen, look, q, new, x, first, second = read
+    size, (asked, added) = len(ask), _merged(net)
+    d_wide = d_state @ down.T
+    d_wide *= wide > 0
+    d_mid = d_wide @ up.T
+    d_mid += d_state
+    d_seen = d_mid @ added.T
+    shared = (d_seen * seen) @ np.ones((size, 1), seen.dtype)
+    d_seen = d_seen.reshape(q.shape)
+    d_look = d_seen @ x.transpose(0, 2, 1)
+    d_look -= shared.reshape(-1, NEW, 1)
     d_look *= look
-    d_look *= np.float32(size ** -0.5)
-    d_q, d_told = (d_look @ told[..., :size]).reshape(-1, size), np.empty_like(told)
-    np.matmul(d_look.transpose(0, 2, 1), q, out=d_told[..., :size])
-    np.matmul(look.transpose(0, 2, 1), d_seen, out=d_told[..., size:])
-    d_told = d_told.reshape(-1, 2 * size)
-    d_x = (d_told @ tell.T).reshape(x.shape)
-    d_x[:, -NEW:] += (d_mid + d_q @ ask.T).reshape(q.shape)
-    d_vector = np.zeros_like(vector)
+    d_q = (d_look @ x).reshape(-1, size)
+    d_x = d_look.transpose(0, 2, 1) @ q
+    d_x += look.transpose(0, 2, 1) @ d_seen
+    d_x[:, -NEW:] += (d_mid + d_q @ asked.T).reshape(q.shape)
     rows = d_x.reshape(-1, size)
     _sum_rows(d_vector, first.ravel(), rows)
     rare = np.flatnonzero(second.ravel() != CLASSES + 2)
     if len(rare):
         _sum_rows(d_vector, second.ravel()[rare], rows[rare])
-    return -float(logs.mean()), [d_vector, d_x.sum(0), new.T @ d_q, x.reshape(-1, size).T @ d_told, seen.T @ d_mid, mid.T @ d_wide,
-                                  wide.T @ d_state, d_last]
+    d_place += d_x.sum(0)
+    d_asked, d_added = new.T @ d_q * np.float32(size ** -0.5), seen.T @ d_mid
+    d_ask += d_asked @ tell[:, :size]
+    d_tell[:, :size] += d_asked.T @ ask
+    d_tell[:, size:] += d_added @ out.T
+    d_out += tell[:, size:].T @ d_added
+    d_up += mid.T @ d_wide
+    d_down += wide.T @ d_state
 
 
 def windows(pieces: np.ndarray, offsets: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -189,15 +217,16 @@ def windows(pieces: np.ndarray, offsets: np.ndarray, start: int) -> tuple[np.nda
     return before, pieces[safe[:, -NEW:]], used, at[:, -NEW:]
 
 
-def piece_logs(net: Network, pieces: np.ndarray, offsets: np.ndarray, lanes: int = 256) -> np.ndarray:
+def piece_logs(net: Network, pieces: np.ndarray, offsets: np.ndarray, lanes: int = 4 * LANES) -> np.ndarray:
     """Natural log probability of each piece given those before it in its text."""
     given, wanted, used, at = windows(pieces, offsets, len(net.output) - 1)
     out = net.within[pieces]
     for k in range(0, len(given), lanes):
         part = slice(k, k + lanes)
         counted = np.flatnonzero(used[part])
-        order, ordered, output = _by_group(_read(net, given[part])[0][counted], net.output[wanted[part].ravel()[counted]])
-        out[at[part].ravel()[counted[order]]] += _choose(net.weights[7], ordered, output)[0]
+        states = np.concatenate([_read(net, given[part][j:j + LANES])[0] for j in range(0, lanes, LANES) if k + j < len(given)])
+        counted, ordered, output = _by_group(states, counted, net.output[wanted[part].ravel()[counted]])
+        out[at[part].ravel()[counted]] += _choose(net.weights[7], ordered, output)[0]
     return out
 
 
@@ -210,6 +239,13 @@ class Reader:
         self.pieces = pieces
         self.forget()
 
+    @classmethod
+    def of_worker(cls, pieces: Pieces) -> Reader:
+        """The reader kept with a broadcast vocabulary: a Python worker's later tasks know the words of its earlier ones."""
+        if not hasattr(pieces, "reader"):
+            pieces.reader = cls(pieces)
+        return pieces.reader
+
     def forget(self) -> None:
         self.known, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.at = np.zeros(0, np.int32), np.zeros(1, np.int64)
@@ -296,7 +332,7 @@ def train_on_all(net: Network, training: DataFrame, pieces: Broadcast, text: str
 
         def learn(batches: Iterator[pa.RecordBatch], sent=sent, pace=rate / (turn + 1)) -> Iterator[pa.RecordBatch]:
             own = replace(sent.value, weights=[w.copy() for w in sent.value.weights])
-            reader, memory, seen = Reader(pieces.value), {}, 0
+            reader, memory, seen = Reader.of_worker(pieces.value), {}, 0
             for batch in batches:
                 data, offsets = textbytes.utf8(batch.column(0))
                 for first, last in textbytes.blocks(offsets):
@@ -323,7 +359,7 @@ def train_on_all(net: Network, training: DataFrame, pieces: Broadcast, text: str
 def token_counts(documents: DataFrame, pieces: Broadcast, text: str = "text") -> DataFrame:
     """How often each word (by hash), the end of a text and each piece occur in all documents: (`is_piece`, `word`, `n`)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, held = Reader(pieces.value), np.zeros(len(pieces.value.score), np.int64)
+        reader, held = Reader.of_worker(pieces.value), np.zeros(len(pieces.value.score), np.int64)
         rows = lambda is_piece, word, n: pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(word), is_piece)), pa.array(word.view(np.int64)), pa.array(n)], ["is_piece", "word", "n"])
         for batch in batches:
@@ -384,14 +420,14 @@ def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id",
     net = train([part for row in drawn for part in row["parts"]], pieces, piece_counts)
     net = train_on_all(net, training, sent_pieces, text)
     spelled = np.append(np.log10((piece_counts + 0.5) / (piece_counts + 0.5).sum()), 0)  # the end takes no spelling
-    sent = spark.sparkContext.broadcast((net, pieces, spelled, *_frequent(counts)))
+    sent = spark.sparkContext.broadcast((net, spelled, *_frequent(counts)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net, pieces, spelled, known, n = sent.value
-        reader = Reader(pieces)
+        net, spelled, known, n = sent.value
+        reader = Reader.of_worker(sent_pieces.value)
         for batch in batches:
             data, offsets = textbytes.utf8(batch.column(1))
-            for first, last in textbytes.blocks(offsets, 2 * textbytes.BLOCK_BYTES):
+            for first, last in textbytes.blocks(offsets):
                 at = offsets[first:last + 1]
                 read, piece_at, of_token, token, token_at = with_ends(*reader.read(data[at[0]:at[-1]], at - at[0]), len(spelled) - 1)
                 logs = np.bincount(of_token, piece_logs(net, read, piece_at), len(token)) / np.log(10)

@@ -1,9 +1,12 @@
 """Text scoring against plain loops, finite differences and rows that repeat."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import language_model as lm
+from quarry.llm import textbytes
+from quarry.llm.pieces import Pieces
 
 
 def small_network(pieces=1500, seed=3):
@@ -63,6 +66,28 @@ def test_gradients_match_finite_differences():
         assert slope[at] == pytest.approx((sides[0] - sides[1]) / 2e-5, rel=1e-4)
 
 
+def test_gradients_do_not_depend_on_the_windows_worked_on_together(monkeypatch):
+    net, counts = small_network()
+    pieces = np.random.default_rng(4).integers(0, len(counts) + 1, 300)
+    given, wanted, used, _ = lm.windows(pieces, np.array([0, 130, 300]), len(counts) + 1)
+    loss, slopes = lm.gradients(net, given, wanted, used)
+    monkeypatch.setattr(lm, "LANES", 3)
+    other_loss, others = lm.gradients(net, given, wanted, used)
+    assert other_loss == pytest.approx(loss)
+    for slope, other in zip(slopes, others, strict=True):
+        assert other == pytest.approx(slope, abs=1e-12)
+
+
+def test_later_tasks_know_the_words_of_earlier_ones(monkeypatch):
+    vocabulary = Pieces(["\u2581", "a", "b", *[f"<0x{b:02X}>" for b in range(256)]], [-1.0] * 259, list(range(3, 259)), [True] * 3 + [False] * 256)
+    cut, encode = [], Pieces.encode_words
+    monkeypatch.setattr(Pieces, "encode_words", lambda self, data, at: cut.append(len(at) - 1) or encode(self, data, at))
+    read = lambda text: lm.Reader.of_worker(vocabulary).read(*textbytes.utf8(pa.array([text])))[1].tolist()
+    first = read("ab ba ab")
+    assert read("ab ba ab") == first == [0, 1, 2, 0, 2, 1, 0, 1, 2]
+    assert read("ba aa") == [0, 2, 1, 0, 1, 1] and cut == [2, 1]
+
+
 def test_repeated_and_null_keys_are_scored_row_by_row(spark, monkeypatch):
     monkeypatch.setattr(lm, "FREQUENT_WORDS", 1)  # so that words are looked up by the join
     rows = [(1, "river stone unseen"), (1, "river stone unseen"), (None, "river stone unseen"), (2, "river stone"), (3, "q" * 4000)]
