channel_attribution: follow only visits that can earn revenue

Symptom: All visits went through the running totals, though most visitors never buy. Shuffles came to many times the size of the input.
Evidence: Tool, 0.03 GB: 602 MB of shuffle, 3184 task seconds a GB, 4,708,208 rows read, 0.47 GB of disk.
Fix: A semi-join keeps only visits of users who bought, up to their last order. These are stored once, since the totals use them twice; all later shuffles carry only them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 973 -> 315 s, shuffle 6.19 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.36 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 638 -> 243 MB; at 6 GB of input CPU 4009 -> 683 s, shuffle 37.35 -> 7.69 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.14 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 805 -> 537 MB; with hot keys, at 1 GB of input CPU 734 -> 258 s, shuffle 6.19 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.36 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 638 -> 243 MB.

@@ -96,7 +96,13 @@ def channel_attribution(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     a NULL source. Each of the three columns adds up to the revenue of all orders.
     """
     nothing = lambda kind: F.lit(None).cast(kind)
-    visits = sessions.where(F.col("user_id").isNotNull()).select(
+    # Most visitors never buy. Only visits up to their user's last order can earn anything.
+    buyers = orders.groupBy("user_id").agg(F.max("created_at").alias("last_order"))
+    in_time = F.col("created_at").isNull() | (F.col("created_at") <= F.col("last_order"))
+    checkpoint_root(sessions.sparkSession)
+    earning = (sessions.join(buyers, (sessions["user_id"] == buyers["user_id"]) & in_time, "left_semi")
+               .select("user_id", "created_at", "website_session_id", "utm_source").checkpoint())
+    visits = earning.select(
         "user_id", "created_at", F.lit(0).alias("kind"), F.col("website_session_id").alias("id"),
         F.coalesce("utm_source", F.lit(DEFAULT_SOURCE)).alias("source"), nothing("decimal(6,2)").alias("price"))
     bought = orders.select("user_id", "created_at", F.lit(1).alias("kind"), F.col("order_id").alias("id"),
@@ -107,7 +113,6 @@ def channel_attribution(orders: DataFrame, sessions: DataFrame) -> DataFrame:
         "last": F.when(F.col("kind") == 0, F.struct("created_at", "id", "source"))})
     order = ["created_at", "kind", "id"]  # a visit at the very time of an order counts for it
     known = events.where(F.col("user_id").isNotNull())
-    checkpoint_root(events.sparkSession)
     seen = running(known, "user_id", "day", order, {"visits": F.sum, "last": F.max}).checkpoint()
 
     touched = (F.col("kind") == 1) & (F.col("visits") > 0)

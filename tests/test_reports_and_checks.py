@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.jobs import feeds, quality, shop
 from quarry.jobs import reports as jobs
@@ -107,3 +109,22 @@ def test_check_reports_match_reference_sql(spark, data_dir, name, scale):
              "star_feed_build": feeds.star_feed_build}[name]
     base = os.path.join(data_dir, scale)
     assert assert_same_rows(build(spark, base), reference_sql(name), base) in (15, 19, 20)
+
+
+def test_attribution_follows_buyers_only_and_keeps_odd_rows(spark, monkeypatch):
+    from quarry.plans import visitors
+    day = lambda n: dt.datetime(2024, 1, n, 12)
+    # Made-up visits: user 1 buys twice, 2 and 5 once, 3 never. Some rows have no time or no user, and visit 12 comes twice.
+    sessions = spark.createDataFrame([
+        (10, None, 1, "0", "old"), (11, day(2), 1, "0", "a"), (12, day(3), 1, "0", "b"), (12, day(3), 1, "0", "b"), (13, day(4), 1, "0", None),
+        (14, day(9), 1, "0", "late"), (20, day(5), 2, "0", "a"), (30, day(1), 3, "0", "a"), (31, day(2), 3, "0", "b"), (40, day(1), None, "0", "a"),
+        (50, None, 5, "0", "old")], "website_session_id long, created_at timestamp_ntz, user_id long, is_repeat_session string, utm_source string")
+    orders = spark.createDataFrame([
+        (1, day(3), 1, 12), (2, day(4), 1, 20), (3, day(5), 2, 8), (4, day(6), None, 5), (5, day(6), 4, 7), (6, None, 2, 9), (7, day(7), 5, 3)],
+        "order_id long, created_at timestamp_ntz, user_id long, price_usd int").withColumn("price_usd", F.col("price_usd").cast("decimal(6,2)"))
+    followed, running = [], visitors.running
+    monkeypatch.setattr(visitors, "running", lambda rows, *a, **k: followed.append(rows) or running(rows, *a, **k))
+    found = {r[0]: tuple(map(float, r[1:])) for r in visitors.channel_attribution(orders, sessions).collect()}
+    assert found == {"direct": (1, 0, 20, 4), "b": (2, 0, 12, 14), "a": (3, 40, 8, 15), "old": (0, 0, 3, 0), None: (2, 12, 12, 12)}
+    visits = followed[0].where("kind = 0").select("id").collect()
+    assert sorted(r["id"] for r in visits) == [10, 11, 12, 12, 13, 20, 50]
