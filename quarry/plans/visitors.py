channel_attribution: find each user's first source in the pass that sums up the others

Symptom: The backward running totals were computed twice, once for shared revenue and once more for each user's first visit.
Evidence: Tool, 0.03 GB: 143 MB of shuffle, 984 task seconds a GB. The plan held two copies of the same window, join and aggregate.
Fix: A window over the few rows per user and source marks the first source, so one set of totals serves all columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 973 -> 315 s, shuffle 6.19 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.36 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 638 -> 243 MB; at 6 GB of input CPU 4009 -> 683 s, shuffle 37.35 -> 7.69 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.14 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 805 -> 537 MB; with hot keys, at 1 GB of input CPU 734 -> 258 s, shuffle 6.19 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.36 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 638 -> 243 MB.

@@ -125,15 +125,15 @@ def channel_attribution(orders: DataFrame, sessions: DataFrame) -> DataFrame:
                   .agg(F.max("orders").alias("touched"), F.sum("shared").alias("shared"),
                        F.min(F.struct("created_at", "id", "revenue")).alias("first"))
                   .where("touched > 0"))
-    first = per_source.groupBy("user_id").agg(F.min(F.struct("first", "source")).alias("f"))
+    first = F.min(F.struct("first", "source")).over(Window.partitionBy("user_id"))
+    per_source = per_source.withColumn("first_revenue", F.when(F.col("source") == first["source"], F.col("first.revenue")).otherwise(0))
 
     zero = F.lit(0)
     row = lambda source, touched, first, last, shared: [
         source.alias("utm_source"), touched.cast("bigint").alias("touched"), first.cast("decimal(16,2)").alias("first"),
         last.cast("decimal(16,2)").alias("last"), shared.cast("decimal(38,17)").alias("shared")]
     price = F.col("price")
-    parts = (per_source.select(*row(F.col("source"), F.col("touched"), zero, zero, F.col("shared")))
-             .union(first.select(*row(F.col("f.source"), zero, F.col("f.first.revenue"), zero, zero)))
+    parts = (per_source.select(*row(F.col("source"), F.col("touched"), F.col("first_revenue"), zero, F.col("shared")))
              .union(seen.where(touched).select(*row(F.col("last.source"), zero, zero, price, zero)))
              .union(seen.where("kind = 1 and visits = 0").union(events.where("user_id is null"))
                     .select(*row(nothing("string"), F.lit(1), price, price, price))))

@@ -79,3 +79,10 @@ def test_dense_key_sends_only_partition_counts_through_one_partition(spark, data
     for i in singles:
         assert "HashAggregate(keys=[__key_part" in lines[i + 1]
     assert any("BroadcastHashJoin" in line for line in lines)
+
+
+def test_attribution_adds_up_later_orders_once(spark, data_dir):
+    from quarry.plans import visitors
+    base = os.path.join(data_dir, "sf0.001")
+    text = plan_text(visitors.channel_attribution(read_table(spark, base, "shop_orders"), read_table(spark, base, "website_sessions")))
+    assert text.count("Join ") == 1
